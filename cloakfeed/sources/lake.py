@@ -38,7 +38,7 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
 
 
 def lake_files(spark: SparkSession, path: str, hours: tuple[datetime, datetime] | None = None) -> DataFrame:
-    """``folder``, ``file_name``, ``file_bytes`` and ``content`` of the visible files.
+    """``folder``, ``file_name``, ``file_bytes`` and ``content`` of the visible files that are not empty.
 
     With ``hours``, only the folders from the first hour up to but excluding the second are even listed.
     """

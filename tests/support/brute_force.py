@@ -131,7 +131,8 @@ class Verdict:
 
     def _read_whole_number(self, value, bits: int):
         if isinstance(value, Number) or (isinstance(value, str) and re.fullmatch(r"-?\d+", value, re.ASCII)):
-            whole = int(Fraction(getattr(value, "spelling", value)))
+            spelling = getattr(value, "spelling", value)
+            whole = int(Fraction(spelling)) if abs(float(spelling)) < 1e20 else 2**64
             if whole in range(-(2 ** (bits - 1)), 2 ** (bits - 1)):
                 return whole
         return self._misfit(value) or 0
