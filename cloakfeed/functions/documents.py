@@ -18,9 +18,9 @@ def parse_object(text: Column) -> Column:
     mark = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
     return with_value(
-        elements(pair),
-        lambda items: F.when(
-            (F.size(items) == 2) & (F.get(items, 1).try_cast("long") == mark), members(F.get(items, 0))
+        pair,
+        lambda both: F.when(
+            F.try_variant_get(both, "$[1]", "bigint") == mark, F.try_variant_get(both, "$[0]", "map<string,variant>")
         ),
     )
 
@@ -62,6 +62,18 @@ def or_empty(items: Column) -> Column:
     return F.coalesce(items, F.array())
 
 
+def shape(text: Column) -> Column:
+    """A JSON object with its strings emptied and its digits zeroed, or null for any other text.
+
+    It has the same paths and types as the document. Very many documents share a shape, so counting shapes
+    first leaves few to walk. Numbers too long for a ``bigint`` stay as they are, to keep their type.
+    """
+    content = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+    without_strings = F.regexp_replace(text, rf'("{content}"\s*+:)|("){content}(")', "$1$2$3")
+    without_numbers = F.regexp_replace(without_strings, rf'\G((?:"{content}"|[^"\d]++|\d{{19,}}+)*+)\d++', r"$1\0")
+    return F.when(parse_object(text).isNotNull(), without_numbers)
+
+
 def nested_values(text: Column, into_arrays: bool = True, spell_key: Callable[[Column], Column] | None = None) -> Column:
     """Every value below the root of a JSON object, as ``array<struct<path, json_type, value>>``.
 

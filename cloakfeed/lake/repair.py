@@ -9,7 +9,7 @@ from cloakfeed.operators.envelopes import POSITION, decode, encode, event_payloa
 from cloakfeed.operators.masking import mask_column
 from cloakfeed.operators.skew import broadcast_if_small
 from cloakfeed.service import Client
-from cloakfeed.session import materialize
+from cloakfeed.session import materialize, persisted
 from cloakfeed.sinks.lake import Lake
 from cloakfeed.sources.lake import records
 
@@ -46,7 +46,8 @@ def repair(lake: Lake, events: DataFrame, client: Client) -> DataFrame:
     mended_envelopes = replace_document(decode(mended), F.col("after_doc"))
     mended_lines = mended_envelopes.select("folder", encode(F.col("payload"), F.col("schema")))
     inserted_lines = inserted.select("folder", encode(event_payload()))
-    lake.write(unharmed_lines.union(mended_lines).union(inserted_lines), replaces=affected)
+    with persisted(unharmed_lines.union(mended_lines).union(inserted_lines)) as lines:
+        lake.write(lines, replaces=affected)
 
     columns = ("folder", *POSITION, "after_doc")
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakfeed.functions.documents import nested_values, parse_object, with_value
+from cloakfeed.functions.documents import nested_values, shape, with_value
 from cloakfeed.functions.times import utc_date
 
 # The two halves of an e-mail address.
@@ -19,16 +19,17 @@ _SKETCH_BITS = 14
 
 def path_profile(events: DataFrame) -> DataFrame:
     """Per collection, each path and JSON type in its documents: how often it occurs, and in how many events."""
-    text = F.col("after_doc")
-    values = F.transform(nested_values(text), lambda found: found.dropFields("value"))
+    kinds = F.transform(nested_values(F.col("shape")), lambda found: found.dropFields("value"))
 
-    def weighted(found: Column, occurrences: int, in_event: int) -> Column:
-        return F.transform(found, lambda value: F.struct(value.path, value.json_type, F.lit(occurrences), F.lit(in_event)))
+    def tally(found: Column, occurrences: Column, in_events: Column) -> Column:
+        return F.transform(found, lambda kind: kind.withField("occurrences", occurrences).withField("events", in_events))
 
-    tallies = with_value(values, lambda found: F.concat(weighted(found, 1, 0), weighted(F.array_distinct(found), 0, 1)))
+    alike, none = F.col("count"), F.lit(0).cast("long")
+    tallies = with_value(kinds, lambda found: F.concat(tally(found, alike, none), tally(F.array_distinct(found), none, alike)))
     return (
-        events.where(text.isNotNull())
-        .select("db", "coll", F.inline(tallies).alias("path", "json_type", "occurrences", "events"))
+        events.groupBy("db", "coll", shape(F.col("after_doc")).alias("shape"))
+        .count()
+        .select("db", "coll", F.inline(tallies))
         .groupBy("db", "coll", "path", "json_type")
         .agg(F.sum("occurrences").alias("occurrences"), F.sum("events").alias("events"))
     )

@@ -25,6 +25,7 @@ DEFAULT_TIMEOUT_S = 60
 CONNECTIONS_PER_LOOKUP = 2
 TIMEOUTS_PER_DEADLINE = 2
 
+_TOO_SHORT_TO_SHRINK = 256
 _JSON_HEADERS = {"Content-Type": "application/json"}
 _GZIP_HEADERS = {**_JSON_HEADERS, "Content-Encoding": "gzip"}
 
@@ -236,7 +237,8 @@ async def _attempt(service: Service, request: Request) -> Reply:
 
 
 def _gzip(data: bytes) -> bytes:
-    """A complete gzip stream. Tables sized to the text save most of the set-up cost for small documents."""
+    """A complete gzip stream, made with little effort: tables are sized to the text, and a tiny one is only framed."""
     window_bits = min(max(len(data).bit_length() + 1, 9), zlib.MAX_WBITS)
-    compressor = zlib.compressobj(wbits=16 + window_bits, memLevel=window_bits - 7)
+    level = zlib.Z_NO_COMPRESSION if len(data) < _TOO_SHORT_TO_SHRINK else zlib.Z_BEST_SPEED
+    compressor = zlib.compressobj(level, zlib.DEFLATED, 16 + window_bits, window_bits - 7)
     return compressor.compress(data) + compressor.flush()

@@ -10,15 +10,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cloakfeed.functions.documents import nested_values, with_value
+from cloakfeed.functions.documents import members, nested_values, parse_object, shape, with_value
 from cloakfeed.functions.text import folder_name
 from cloakfeed.operators.changes import newest_per_key
 from cloakfeed.sinks.table import BatchTable
 from cloakfeed.storage import Folder
 
+_COLLECTION = ["db", "coll"]
 _CHANGE_COLUMNS = ("event_id", "doc_id", "op", "source_ts_ms", "ord")
-_OTHER_VALUES = "other_values"
-_UNPARSED = "unparsed_doc"
+_LEFTOVER_COLUMNS = ("other_values", "unparsed_doc")
 _LOADS = """
     db string, coll string, batch_id bigint, folder string,
     columns array<struct<column_name: string, path: string, column_type: string, filled_rows: bigint>>
@@ -40,7 +40,7 @@ class CollectionTables:
     that has held ``bigint`` and ``double`` becomes ``double``; any other conflict makes it ``variant``.
     Earlier loads are never rewritten: they are widened as they are read.
 
-    Nothing is dropped. Past ``max_columns``, the rarest paths go into the map ``other_values``, and a
+    No value is dropped. Past ``max_columns``, the rarest paths go into the map ``other_values``, and a
     text that is not a JSON object goes into ``unparsed_doc``.
     """
 
@@ -52,7 +52,7 @@ class CollectionTables:
 
     def columns(self) -> DataFrame:
         """Each collection's columns as they are now, with their paths, types and non-null counts."""
-        return self._latest_loads().select("db", "coll", F.inline("columns"))
+        return self._latest_columns().select(*_COLLECTION, F.inline("columns"))
 
     def read(self, db: str, coll: str) -> DataFrame:
         """All rows of one collection, under its current columns."""
@@ -60,13 +60,13 @@ class CollectionTables:
         if not loads:
             raise KeyError(f"no documents of {db}.{coll} were loaded")
         parts = []
-        for types, alike in itertools.groupby(loads, key=lambda load: {c.column_name: c.column_type for c in load.columns}):
+        for types, alike in itertools.groupby(loads, lambda load: {name: kind for name, _, kind, _ in load.columns}):
             stored = self._spark.read.parquet(*(self._root.uri_of(load.folder) for load in alike))
             widened = (
                 (F.col(name) if name in types else F.lit(None)).cast(column_type).alias(name)
                 for name, _, column_type, _ in loads[-1].columns
             )
-            parts.append(stored.select(*_CHANGE_COLUMNS, *widened, _OTHER_VALUES, _UNPARSED))
+            parts.append(stored.select(*_CHANGE_COLUMNS, *widened, *_LEFTOVER_COLUMNS))
         return reduce(DataFrame.union, parts)
 
     def load(self, events: DataFrame, batch_id: int) -> None:
@@ -75,72 +75,73 @@ class CollectionTables:
             return
         run = f"batch-{batch_id}-{uuid.uuid4().hex}"
         staging = f"_staging/{run}"
-        cells = _cells(events)
-        cells.write.partitionBy("table").parquet(self._root.uri_of(staging))
-        staged = self._spark.read.schema(cells.schema).parquet(self._root.uri_of(staging))
+
+        # Each table needs a write of its own. Sorting the batch into folders first lets it read only its share.
+        table = F.concat_ws(".", folder_name(F.col("db")), folder_name(F.col("coll"))).alias("table")
+        documents = events.where(F.col("after_doc").isNotNull()).select(table, *_COLLECTION, *_CHANGE_COLUMNS, "after_doc")
+        documents.write.partitionBy("table").parquet(self._root.uri_of(staging))
+        staged = self._spark.read.schema(documents.schema).parquet(self._root.uri_of(staging))
 
         def write_table(collection: Row) -> tuple:
-            columns = self._widen([_Column(*known) for known in collection.columns or ()], collection.paths or ())
+            columns = self._widen([_Column(*known) for known in collection.columns or ()], collection.paths or [])
             folder = f"{collection.table}/{run}"
-            _typed_rows(staged.where(F.col("table") == collection.table), columns).write.parquet(self._root.uri_of(folder))
+            own = staged.where(F.col("table") == collection.table)
+            _typed_rows(own, columns, len(columns) >= self._max_columns).write.parquet(self._root.uri_of(folder))
             return collection.db, collection.coll, batch_id, folder, columns
 
         with ThreadPoolExecutor(_TABLES_AT_ONCE) as threads:
-            loads = list(threads.map(write_table, self._paths_by_collection(staged).collect()))
+            loads = list(threads.map(write_table, self._tables_to_write(staged).collect()))
         self._loads.add(self._spark.createDataFrame(loads, _LOADS).repartition(1), batch_id)
         self._root.discard_scratch(staging)
 
-    def _latest_loads(self) -> DataFrame:
-        return newest_per_key(self._loads.read(), ["db", "coll"], ["batch_id"])
-
-    def _paths_by_collection(self, staged: DataFrame) -> DataFrame:
-        """One row per table to write: its known ``columns``, and the batch's ``paths`` that can be columns."""
-        keys = ["db", "coll"]
-        known = self.columns().select(*keys, "path", F.lit(True).alias("is_known"))
-        by_claim = Window.partitionBy(*keys).orderBy(F.desc("is_known"), F.desc("filled_rows"), "path")
-        paths = (
-            staged.select(*keys, F.explode("cells").alias("path", "value"))
-            .groupBy(*keys, "path", _column_type(F.col("value")).alias("type"))
-            .count()
-            .groupBy(*keys, "path")
-            .agg(F.collect_set("type").alias("types"), F.sum("count").alias("filled_rows"))
-            .join(known, [*keys, "path"], "left")
+    def _latest_columns(self) -> DataFrame:
+        return newest_per_key(self._loads.read(), _COLLECTION, ["batch_id"]).select(*_COLLECTION, "columns")
+
+    def _tables_to_write(self, staged: DataFrame) -> DataFrame:
+        """One row per table: its known ``columns``, and at most ``max_columns`` of the batch's ``paths``."""
+        shapes = staged.groupBy("table", *_COLLECTION, shape(F.col("after_doc")).alias("shape")).count()
+        known = self.columns().select(*_COLLECTION, "path", F.lit(True).alias("is_known"))
+        by_claim = Window.partitionBy("table").orderBy(F.isnull("path"), F.desc("is_known"), F.desc("filled"), "path")
+        candidate = F.when(F.col("path").isNotNull(), F.struct("claim", "path", "types", "filled"))
+        return (
+            shapes.select("table", *_COLLECTION, "count", F.explode_outer(_leaves(F.col("shape"))).alias("path", "value"))
+            .groupBy("table", *_COLLECTION, "path")
+            .agg(F.collect_set(_column_type(F.col("value"))).alias("types"), F.sum("count").alias("filled"))
+            .join(known, [*_COLLECTION, "path"], "left")
             .withColumn("claim", F.row_number().over(by_claim))
             .where(F.col("claim") <= self._max_columns)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(F.struct("claim", "path", "types", "filled_rows"))).alias("paths"))
+            .groupBy("table", *_COLLECTION)
+            .agg(F.sort_array(F.collect_list(candidate)).alias("paths"))
+            .join(self._latest_columns(), _COLLECTION, "left")
         )
-        tables = staged.select("table", *keys).distinct()
-        return tables.join(paths, keys, "left").join(self._latest_loads().select(*keys, "columns"), keys, "left")
 
     def _widen(self, known: list[_Column], paths: list[Row]) -> list[_Column]:
         columns = {column.path: column for column in known}
-        taken = {name.lower() for name in (*_CHANGE_COLUMNS, _OTHER_VALUES, _UNPARSED, *(c.column_name for c in known))}
-        for _, path, types, filled_rows in paths:
+        taken = {*_CHANGE_COLUMNS, *_LEFTOVER_COLUMNS, *(column.column_name.lower() for column in known)}
+        for _, path, types, filled in paths:
             if old := columns.get(path):
-                columns[path] = _Column(old.column_name, path, _widest({*types, old.column_type}), old.filled_rows + filled_rows)
+                column_type = _widest({*types, old.column_type})
+                columns[path] = _Column(old.column_name, path, column_type, old.filled_rows + filled)
             elif len(columns) < self._max_columns:
                 stem = re.sub(r"\W+", "_", path.removeprefix("$."), flags=re.ASCII) or "_"
                 spellings = itertools.chain([stem], (f"{stem}_{number}" for number in itertools.count(2)))
                 name = next(name for name in spellings if name.lower() not in taken)
                 taken.add(name.lower())
-                columns[path] = _Column(name, path, _widest(set(types)), filled_rows)
+                columns[path] = _Column(name, path, _widest(set(types)), filled)
         return list(columns.values())
 
 
-def _cells(events: DataFrame) -> DataFrame:
-    """Each document's non-null leaves by path. Dots in keys are escaped, so no two leaves share a path."""
-    values = nested_values(F.col("after_doc"), False, lambda key: F.regexp_replace(key, r"[.\\]", r"\\$0"))
+def _leaves(text: Column) -> Column:
+    """A document's non-null leaves by path. Dots in keys are escaped, so no two leaves share a path."""
+    values = nested_values(text, into_arrays=False, spell_key=lambda key: F.regexp_replace(key, r"[.\\]", r"\\$0"))
     leaves = F.filter(values, lambda found: ~found.json_type.isin("object", "null"))
-    return (
-        events.where(F.col("after_doc").isNotNull())
-        .withColumn("cells", F.map_from_entries(F.transform(leaves, lambda leaf: leaf.dropFields("json_type"))))
-        .select(
-            F.concat_ws(".", folder_name(F.col("db")), folder_name(F.col("coll"))).alias("table"),
-            *("db", "coll", *_CHANGE_COLUMNS, "cells"),
-            F.when(F.col("cells").isNull(), F.col("after_doc")).alias(_UNPARSED),
-        )
-    )
+    return F.map_from_entries(F.transform(leaves, lambda leaf: leaf.dropFields("json_type")))
+
+
+def _leaf_at(document: Column, path: str) -> Column:
+    first, *inner = (re.sub(r"\\([.\\])", r"\1", key) for key in re.findall(r"\.((?:\\.|[^.\\])*)", path))
+    value = reduce(lambda parent, key: members(parent)[key], inner, document[first])
+    return F.when(members(value).isNull() & ~F.is_variant_null(value), value)
 
 
 def _column_type(value: Column) -> Column:
@@ -158,11 +159,14 @@ def _widest(types: set[str]) -> str:
     return "double" if types == {"bigint", "double"} else "variant"
 
 
-def _typed_rows(cells: DataFrame, columns: list[_Column]) -> DataFrame:
-    paths = [column.path for column in columns]
-    return cells.select(
+def _typed_rows(documents: DataFrame, columns: list[_Column], is_full: bool) -> DataFrame:
+    text, document = F.col("after_doc"), F.col("document")
+    others = F.lit(None).cast("map<string,variant>")
+    if is_full:
+        others = F.map_filter(_leaves(text), lambda path, _: ~path.isin([column.path for column in columns]))
+    return documents.withColumn("document", parse_object(text)).select(
         *_CHANGE_COLUMNS,
-        *(F.col("cells")[path].cast(column_type).alias(name) for name, path, column_type, _ in columns),
-        F.map_filter("cells", lambda path, _: ~path.isin(paths)).alias(_OTHER_VALUES),
-        _UNPARSED,
+        *(_leaf_at(document, path).cast(column_type).alias(name) for name, path, column_type, _ in columns),
+        others.alias("other_values"),
+        F.when(document.isNull(), text).alias("unparsed_doc"),
     )

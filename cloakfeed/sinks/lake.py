@@ -10,6 +10,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from datetime import datetime
 from urllib.parse import unquote
 
@@ -19,14 +20,15 @@ from pyspark.sql import functions as F
 
 from cloakfeed.functions.times import hour_folder, processing_time_ms
 from cloakfeed.operators.envelopes import encode
-from cloakfeed.session import persisted, shuffle_partitions
+from cloakfeed.session import persisted
 from cloakfeed.sources.lake import lake_files, read_lake
 from cloakfeed.storage import Folder
 
 DEFAULT_FILE_BYTES = 1 << 20
 
 _FILES_PER_TASK = 16
-_SAMPLE_BYTES_PER_TASK = 1 << 20
+_SAMPLE_LINES = 5000
+_SAMPLE_LINES_PER_TASK = 1000
 _MOVES_PER_TASK = 1000
 _MOVES_AT_ONCE = 8
 
@@ -59,19 +61,23 @@ class Lake:
             if not commit.startswith("."):
                 self._publish(commit)
 
-    def write_envelopes(self, envelopes: DataFrame, clock: Column | None = None, commit: str | None = None) -> None:
+    def write_envelopes(
+        self, envelopes: DataFrame, clock: Column | None = None, commit: str | None = None, persist: bool = True
+    ) -> None:
         """Encode ``payload`` and, if there is one, ``schema`` into the hourly folders of ``clock``.
 
-        The clock is in epoch milliseconds, and by default is the time of processing.
+        The clock is in epoch milliseconds, and by default is the time of processing. The envelopes are
+        persisted so that their lookups run once; turn that off for ones that are cheap to read again.
         """
         folder = hour_folder(processing_time_ms() if clock is None else clock)
-        line = encode(F.col("payload"), F.col("schema") if "schema" in envelopes.columns else None)
-        self.write(envelopes.select(folder.alias("folder"), line.alias("line")), commit, regroup=clock is not None)
+        parts = [name for name in ("payload", "schema") if name in envelopes.columns]
+        with (persisted if persist else nullcontext)(envelopes.select(folder.alias("folder"), *parts)) as rows:
+            self.write(rows.withColumn("line", encode(*map(F.col, parts))), commit, regroup=clock is not None)
 
     def write(
         self, lines: DataFrame, commit: str | None = None, regroup: bool = True, replaces: DataFrame | None = None
     ) -> None:
-        """Add ``lines`` (``folder``, ``line``) to the lake. They are computed only once.
+        """Add ``lines`` (``folder``, ``line``) to the lake. They are measured first, so persist costly ones.
 
         Args:
             commit: Names the write. A second write of the same name does nothing.
@@ -94,13 +100,12 @@ class Lake:
         self.root.discard_scratch(staging)
 
     def _stage(self, lines: DataFrame, staging: str, regroup: bool) -> None:
-        with persisted(lines):
-            count, packed_bytes = _estimate_packed_size(lines)
-            if count == 0:
-                return
-            per_file = max(1, int(count * self.file_bytes / packed_bytes))
-            arranged = _regroup(lines, count, per_file) if regroup else lines.coalesce(math.ceil(count / per_file))
-            parts = self._write_parts(arranged, f"{staging}/parts/{per_file}", per_file)
+        count = lines.count()
+        if count == 0:
+            return
+        per_file = max(1, int(self.file_bytes / _packed_bytes_per_line(lines, count)))
+        arranged = _regroup(lines, count, per_file) if regroup else lines.coalesce(math.ceil(count / per_file))
+        parts = self._write_parts(arranged, f"{staging}/parts/{per_file}", per_file)
 
         # Spark rolls files by count. Where unusually large lines came together, their files are split.
         while per_file > 1 and (bloated := {p: size for p, size in parts.items() if size > 2 * self.file_bytes}):
@@ -138,42 +143,31 @@ class Lake:
             _move_in_tasks(self.root, listed.repartition(math.ceil(len(moves) / _MOVES_PER_TASK)))
 
 
-def _estimate_packed_size(lines: DataFrame) -> tuple[int, float]:
-    """The number of lines and their likely gzip size, from packing one run of lines on every core."""
+def _packed_bytes_per_line(lines: DataFrame, count: int) -> float:
+    """What a line takes in a gzip file, as measured on a sample. Only file sizes depend on it."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = raw_bytes = 0
-        sample = bytearray()
         for batch in batches:
-            count += len(batch)
-            raw_bytes += batch["raw_bytes"].sum(min_count=0).as_py()
-            for line in batch["sample"].drop_null():
-                if len(sample) < _SAMPLE_BYTES_PER_TASK:
-                    sample += line.as_buffer().to_pybytes() + b"\n"
-        if count:
-            packed_bytes = raw_bytes * len(zlib.compress(sample, zlib.Z_BEST_COMPRESSION)) / len(sample)
-            yield pa.record_batch({"count": [count], "packed_bytes": [packed_bytes]})
-
-    # The low 33 bits of the id number the rows within their partition.
-    is_sampled = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) < 500
-    measured = lines.coalesce(lines.sparkSession.sparkContext.defaultParallelism).select(
-        (F.octet_length("line") + 1).alias("raw_bytes"), F.when(is_sampled, F.col("line")).alias("sample")
-    )
-    totals = measured.mapInArrow(pack, "count long, packed_bytes double").groupBy().sum().first()
-    return totals[0] or 0, totals[1] or 0.0
+            packed = zlib.compress(b"\n".join(batch.column(0).to_pylist()))
+            yield pa.record_batch({"lines": [len(batch)], "packed_bytes": [len(packed)]})
+
+    sample = lines.select(F.col("line").cast("binary")).sample(min(1.0, _SAMPLE_LINES / count), seed=0)
+    # Gathered into a few tasks, since a handful of lines would pack far worse than a file of them.
+    gathered = sample.repartition(math.ceil(min(count, _SAMPLE_LINES) / _SAMPLE_LINES_PER_TASK))
+    return gathered.mapInArrow(pack, "lines long, packed_bytes long").agg(F.sum("packed_bytes") / F.sum("lines")).first()[0]
 
 
 def _regroup(lines: DataFrame, count: int, per_file: int) -> DataFrame:
     """Give each folder to one task, and a folder with more than a task's worth of lines to several."""
-    partitions = shuffle_partitions(lines.sparkSession)
-    per_task = max(per_file, min(_FILES_PER_TASK * per_file, count // partitions))
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    per_task = max(per_file, min(_FILES_PER_TASK * per_file, count // cores))
     tasks = math.ceil(count / per_task)
     # Fewer than `tasks` folders can be that large, which bounds the broadcast.
     large = lines.groupBy("folder").count().where(F.col("count") > per_task)
     shares = large.select("folder", F.ceil(F.col("count") / per_task).alias("shares"))
     share = F.pmod(F.xxhash64(F.spark_partition_id(), "line"), "shares")
     salted = lines.join(F.broadcast(shares), "folder", "left").select("folder", "line", share.alias("share"))
-    return salted.repartition(max(tasks, partitions), "folder", "share").drop("share")
+    return salted.repartition(max(tasks, cores), "folder", "share").drop("share")
 
 
 def _is_part(path: str) -> bool:

@@ -14,6 +14,8 @@ def path_within(root: Folder) -> Column:
     return F.substr(absolute, F.lit(len(root.path) + 2))
 
 
-def list_with_one_task_per_core(spark: SparkSession) -> None:
-    """By default Spark starts a task for every path that it lists, which costs more than reading a small file."""
-    set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+def expect_many_small_files(spark: SparkSession) -> None:
+    """Spark's defaults start a task for every path to list and for every 32 files to read, however small."""
+    cores = spark.sparkContext.defaultParallelism
+    set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+    set_default(spark, "spark.sql.files.openCostInBytes", 1 << 20)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from cloakfeed.functions.screening import LineScreen
 from cloakfeed.functions.text import is_visible
 from cloakfeed.operators.envelopes import type_payloads
-from cloakfeed.sources.files import list_with_one_task_per_core, path_within
+from cloakfeed.sources.files import expect_many_small_files, path_within
 from cloakfeed.storage import Folder
 
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -29,7 +29,7 @@ _RECORDS_PER_BATCH = 10_000
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line``, with its ``folder``, ``file_name`` and ``file_bytes``. An unwritten lake is empty."""
-    list_with_one_task_per_core(spark)
+    expect_many_small_files(spark)
     root = Folder.at(spark, path)
     if not root.exists():
         return spark.createDataFrame([], "folder string, file_name string, file_bytes bigint, line string")
@@ -42,7 +42,7 @@ def lake_files(spark: SparkSession, path: str, hours: tuple[datetime, datetime]
 
     With ``hours``, only the folders from the first hour up to but excluding the second are even listed.
     """
-    list_with_one_task_per_core(spark)
+    expect_many_small_files(spark)
     root = Folder.at(spark, path)
     folders = [folder for folder in (_hour_folders(*hours) if hours else [""]) if root.exists(folder)]
     if not folders:
