@@ -20,7 +20,8 @@ _FIELD = """struct<
 _SUMMARY = """struct<
     schema_name: string, schema_type: string, schema_optional: boolean, top_fields: array<string>,
     field_count: int, required_count: int, versioned_count: int, max_depth: int>"""
-_RULES = "struct<declared: array<string>, required: array<string>, choices: array<struct<key: string, allowed: string>>>"
+_RULES = """struct<
+    declared: array<string>, required: array<string>, choices: array<struct<key: string, allowed: string>>>"""
 
 
 def field_tree(descriptor: Column) -> Column:

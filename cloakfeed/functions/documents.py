@@ -6,13 +6,16 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated key count. Spark offers this only as a session setting, and else sees no JSON."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_object(text: Column) -> Column:
     """The members of ``text`` as ``map<string,variant>``, or null unless the whole text is a JSON object.
 
-    Of a repeated key the last counts. Spark offers that rule only as a session setting, so this turns
-    it on for the active session.
+    Call ``allow_repeated_keys`` on the DataFrame's session before using this or anything built on it.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first value. Inside a list, and followed by a mark that the text
     # cannot foresee, anything after the object is noticed.
     mark = F.xxhash64(text)
@@ -74,7 +77,9 @@ def shape(text: Column) -> Column:
     return F.when(parse_object(text).isNotNull(), without_numbers)
 
 
-def nested_values(text: Column, into_arrays: bool = True, spell_key: Callable[[Column], Column] | None = None) -> Column:
+def nested_values(
+    text: Column, into_arrays: bool = True, spell_key: Callable[[Column], Column] | None = None
+) -> Column:
     """Every value below the root of a JSON object, as ``array<struct<path, json_type, value>>``.
 
     Paths look like ``$.rows[].qty``, with keys as they are unless ``spell_key`` quotes them. ``value`` is
@@ -108,5 +113,6 @@ def nested_values(text: Column, into_arrays: bool = True, spell_key: Callable[[C
     # past its last level do nothing.
     levels = F.sequence(F.lit(1), F.regexp_count(text, F.lit(r"[\[{]")))
     nodes = "array<struct<path:string,json_type:string,value:variant>>"
-    start = F.struct(member_nodes(F.lit("$"), parse_object(text)), F.array()).cast(f"struct<level:{nodes},seen:{nodes}>")
+    top_level = member_nodes(F.lit("$"), parse_object(text))
+    start = F.struct(top_level, F.array()).cast(f"struct<level:{nodes},seen:{nodes}>")
     return F.aggregate(levels, start, descend, lambda walk: F.when(walk.level.isNotNull(), walk.seen))

@@ -95,11 +95,11 @@ class LineScreen:
         text = line.decode(errors="replace").lstrip(" \t\r\n")
         try:
             envelope, end = self._decoder.raw_decode(text)
-            return self._judge(envelope, end == len(text)) if type(envelope) is dict else {"reason": "malformed"}
+            return self._findings_of(envelope, end == len(text)) if type(envelope) is dict else {"reason": "malformed"}
         except (ValueError, RecursionError):
             return {"reason": "malformed"}
 
-    def _judge(self, envelope: dict, fills_line: bool) -> dict[str, Any]:
+    def _findings_of(self, envelope: dict, fills_line: bool) -> dict[str, Any]:
         descriptor, problems = self._descriptor(envelope.pop("schema", None))
         problems = set(problems)
         payload = _bind("envelope", envelope, problems)["payload"]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloakfeed.functions.documents import parse_object, string_value
+from cloakfeed.functions.documents import allow_repeated_keys, parse_object, string_value
 from cloakfeed.operators.envelopes import POSITION, flat
 from cloakfeed.operators.skew import broadcast_if_small
 from cloakfeed.session import materialize
@@ -25,6 +25,7 @@ def unsound_documents(records: DataFrame, *keep: str) -> DataFrame:
     A token is a JSON object with just a string ``token``. Anything else is ``empty``, ``unmasked``,
     an ``error_page`` or ``other``.
     """
+    allow_repeated_keys(records.sparkSession)
     text, document = F.col("payload.after"), F.col("document")
     finding = (
         F.when((F.size(document) == 1) & string_value(document["token"]).isNotNull(), None)

@@ -11,10 +11,11 @@ from cloakfeed.operators.skew import broadcast_if_small
 from cloakfeed.service import Client
 from cloakfeed.session import materialize, persisted
 from cloakfeed.sinks.lake import Lake
+from cloakfeed.sources.files import join_files
 from cloakfeed.sources.lake import records
 
 TOKEN_START = '{"token":"'
-_FILE = ("folder", "file_name")
+_FILE = ["folder", "file_name"]
 
 
 def repair(lake: Lake, events: DataFrame, client: Client) -> DataFrame:
@@ -40,9 +41,9 @@ def repair(lake: Lake, events: DataFrame, client: Client) -> DataFrame:
 
     mended = damaged.join(answers.select(*POSITION, "after_doc"), list(POSITION), "left")
     inserted = answers.where("is_lost").withColumn("folder", hour_folder(to_epoch_ms(F.col("received_at"))))
-    affected = broadcast_if_small(damaged.select(*_FILE).distinct())
+    affected = damaged.select(*_FILE).distinct()
 
-    unharmed_lines = records(files.join(affected, list(_FILE), "left_semi")).where(~is_damaged).select("folder", "line")
+    unharmed_lines = records(join_files(files, affected, _FILE)).where(~is_damaged).select("folder", "line")
     mended_envelopes = replace_document(decode(mended), F.col("after_doc"))
     mended_lines = mended_envelopes.select("folder", encode(F.col("payload"), F.col("schema")))
     inserted_lines = inserted.select("folder", encode(event_payload()))

@@ -15,26 +15,45 @@ from cloakfeed.operators.skew import (
 from cloakfeed.service.client import DEFAULT_CAPACITY, Client
 from cloakfeed.service.retry import is_failure
 
+TRACES = """
+    call_id bigint, lookup_id bigint, task_id bigint, client_lib string, http_method string, url string,
+    request_bytes bigint, attempt int, started_at timestamp_ntz, queue_ms bigint, latency_ms bigint,
+    status int, fault string
+"""
+
 # Slices of 2**20 ms, about 17 minutes.
 _TIME_SLICE_BITS = 20
 
 
-def call_traces(looked_up: DataFrame, client: Client, *keep: str) -> DataFrame:
-    """One row per call in the ``lookup`` column of a tracing client's POSTs, with only ``keep`` of its row."""
+def call_traces(looked_up: DataFrame, client: Client, *keep: str, get_url: Column | None = None) -> DataFrame:
+    """One row per call in the ``lookup`` column of a tracing client, in the shape that the reports here read.
+
+    Of a row's own columns only ``keep`` are carried over, so no document is. For GETs, name their URL.
+    """
 
     def span_ms(start: str, end: str) -> Column:
         return ((F.col(end) - F.col(start)) / 1000).cast("long")
 
-    return looked_up.select(*keep, F.inline("lookup.calls")).select(
+    lookups = looked_up.select(
         *keep,
-        "attempt",
+        F.xxhash64(F.monotonically_increasing_id(), "lookup.calls.sent_us").alias("lookup_id"),
+        F.spark_partition_id().cast("long").alias("task_id"),
         F.lit(client.service.name).alias("client_lib"),
-        F.lit("POST").alias("http_method"),
-        F.lit(client.url).alias("url"),
+        F.lit("POST" if get_url is None else "GET").alias("http_method"),
+        F.lit(client.url if get_url is None else get_url).alias("url"),
+        "lookup.request_bytes",
+        "lookup.calls",
+    )
+    shared = lookups.drop("calls").columns
+    return lookups.select(*shared, F.inline("calls")).select(
+        F.xxhash64("lookup_id", "attempt").alias("call_id"),
+        *shared,
+        "attempt",
         from_epoch_ms(F.expr("sent_us div 1000")).alias("started_at"),
         span_ms("ready_us", "sent_us").alias("queue_ms"),
         span_ms("sent_us", "done_us").alias("latency_ms"),
         "status",
+        "fault",
     )
 
 
@@ -127,7 +146,8 @@ def concurrency_peaks(traces: DataFrame, job_settings: DataFrame) -> DataFrame:
         .groupBy(*keys, "ms")
         .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("starts"))
     )
-    levels = with_ordered(slice_by_value(instants, "ms", _TIME_SLICE_BITS), keys, ["ms"], level=running_sum(F.col("step")))
+    sliced = slice_by_value(instants, "ms", _TIME_SLICE_BITS)
+    levels = with_ordered(sliced, keys, ["ms"], level=running_sum(F.col("step")))
     peaks = levels.groupBy(*keys).agg(
         F.sum("starts").alias("calls"),
         F.max("level").alias("peak"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakfeed.functions import descriptors
-from cloakfeed.functions.documents import members, or_empty, parse_object, string_value, with_value
+from cloakfeed.functions.documents import allow_repeated_keys, members, or_empty, parse_object, string_value, with_value
 from cloakfeed.functions.screening import screen
 from cloakfeed.operators.skew import neighbour, running_sum, slice_by_range, with_ordered
 
@@ -47,7 +47,8 @@ def drift(envelopes: DataFrame) -> DataFrame:
     layouts = (
         by_descriptor.withColumn("tree", descriptors.field_tree(F.col("schema")))
         .where(F.col("tree.schema_name").isNotNull())
-        .groupBy(F.col("tree.schema_name").alias("schema_name"), F.sort_array(F.array_distinct(entries)).alias("layout"))
+        .withColumns({"schema_name": F.col("tree.schema_name"), "layout": F.sort_array(F.array_distinct(entries))})
+        .groupBy("schema_name", "layout")
         .agg(*usage)
     )
 
@@ -79,6 +80,7 @@ def conformance_problems(lines: DataFrame, *keep: str) -> DataFrame:
 
     Gives ``keep``, ``path`` and ``problem``: ``missing_required``, ``undeclared`` or ``not_allowed``.
     """
+    allow_repeated_keys(lines.sparkSession)
     found = screen(F.col("line"), "descriptor", "written_payload")
     checked = (
         lines.select(*keep, found.alias("found"))

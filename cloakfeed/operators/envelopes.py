@@ -7,7 +7,7 @@ as canonical JSON because Spark has no recursive types. ``payload.updateDescript
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakfeed.functions.documents import json_type, members, parse_object, string_value
+from cloakfeed.functions.documents import allow_repeated_keys, json_type, members, parse_object, string_value
 from cloakfeed.functions.envelope_format import DEFAULTS, OBJECTS, SNAPSHOT_WORDS, spark_type
 from cloakfeed.functions.screening import screen
 
@@ -65,6 +65,7 @@ def strict_refusals(lines: DataFrame) -> DataFrame:
 
     Such a consumer wants a valid line with a boolean snapshot, a textual transaction and a document.
     """
+    allow_repeated_keys(lines.sparkSession)
     screened = lines.withColumn("found", screen(F.col("line"), "written_payload"))
     written = F.col("written")
     reason = (

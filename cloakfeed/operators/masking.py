@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloakfeed.functions.documents import parse_object, string_value
+from cloakfeed.functions.documents import allow_repeated_keys, parse_object, string_value
 from cloakfeed.operators.envelopes import replace_document
 from cloakfeed.operators.skew import SLICE, running_sum, slice_by_value, with_ordered
 from cloakfeed.service import Client
@@ -89,6 +89,7 @@ def mask_document_fields(
     that is not a JSON object cannot be masked in part, so it is ``withheld``: the column becomes null.
     ``tokens`` holds the new strings by field name.
     """
+    allow_repeated_keys(rows.sparkSession)
     document, tokens = F.col("document"), F.col("tokens")
     answers = client.post_each(*(string_value(document[field]) for field in fields))
     token_by_field = F.map_from_arrays(

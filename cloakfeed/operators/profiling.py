@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakfeed.functions.documents import nested_values, shape, with_value
+from cloakfeed.functions.documents import allow_repeated_keys, nested_values, shape, with_value
 from cloakfeed.functions.times import utc_date
 
 # The two halves of an e-mail address.
@@ -19,13 +19,18 @@ _SKETCH_BITS = 14
 
 def path_profile(events: DataFrame) -> DataFrame:
     """Per collection, each path and JSON type in its documents: how often it occurs, and in how many events."""
+    allow_repeated_keys(events.sparkSession)
     kinds = F.transform(nested_values(F.col("shape")), lambda found: found.dropFields("value"))
 
     def tally(found: Column, occurrences: Column, in_events: Column) -> Column:
-        return F.transform(found, lambda kind: kind.withField("occurrences", occurrences).withField("events", in_events))
+        return F.transform(
+            found, lambda kind: kind.withField("occurrences", occurrences).withField("events", in_events)
+        )
 
     alike, none = F.col("count"), F.lit(0).cast("long")
-    tallies = with_value(kinds, lambda found: F.concat(tally(found, alike, none), tally(F.array_distinct(found), none, alike)))
+    tallies = with_value(
+        kinds, lambda found: F.concat(tally(found, alike, none), tally(F.array_distinct(found), none, alike))
+    )
     return (
         events.groupBy("db", "coll", shape(F.col("after_doc")).alias("shape"))
         .count()

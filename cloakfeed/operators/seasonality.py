@@ -60,7 +60,8 @@ def feed_anomalies(events: DataFrame, threshold: float = 3.5) -> DataFrame:
     # hours, whose shares and medians jump about, raise no alarms.
     def share_signal(name: str, column: str) -> Column:
         observed, expected = F.try_divide(column, count), F.sum(column).over(shard) / F.sum(count).over(shard)
-        return signal(name, None, observed, expected, 2 * F.sqrt(count) * (F.asin(F.sqrt(observed)) - F.asin(F.sqrt(expected))))
+        departure = 2 * F.sqrt(count) * (F.asin(F.sqrt(observed)) - F.asin(F.sqrt(expected)))
+        return signal(name, None, observed, expected, departure)
 
     lag, usual_lag = F.col("lag_ms"), F.median("lag_ms").over(shard)
     signals = F.array(
@@ -96,7 +97,8 @@ def _shard_hours(events: DataFrame) -> DataFrame:
     )
     first_deliveries = events.groupBy("rs", "source_ts_ms", "ord").agg(F.min("received_at").alias("received_at"))
     fresh = first_deliveries.groupBy("rs", _arrival_hour()).agg(F.count("*").alias("fresh"))
-    return totals.join(fresh, ["rs", "hour_ms"], "left").withColumn("repeats", F.col("events") - F.coalesce("fresh", F.lit(0)))
+    repeats = F.col("events") - F.coalesce("fresh", F.lit(0))
+    return totals.join(fresh, ["rs", "hour_ms"], "left").withColumn("repeats", repeats)
 
 
 def _every_hour(hourly: DataFrame, key: str) -> tuple[DataFrame, int]:
@@ -110,5 +112,6 @@ def _every_hour(hourly: DataFrame, key: str) -> tuple[DataFrame, int]:
 def _with_usual(hours: DataFrame, history: DataFrame, key: str, value: Column) -> DataFrame:
     """Add ``usual``: the key's median ``value`` in ``history`` within an hour of the same time of day."""
     nearby = F.array(*(hour_of_day(F.col("hour_ms") + shift) for shift in (-HOUR_MS, 0, HOUR_MS)))
-    profile = history.withColumn("time_of_day", F.explode(nearby)).groupBy(key, "time_of_day").agg(F.median(value).alias("usual"))
+    samples = history.withColumn("time_of_day", F.explode(nearby))
+    profile = samples.groupBy(key, "time_of_day").agg(F.median(value).alias("usual"))
     return hours.withColumn("time_of_day", hour_of_day(F.col("hour_ms"))).join(profile, [key, "time_of_day"], "left")

@@ -90,5 +90,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that points at a lesser one has no other edge."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("edges"), F.bool_or(F.col("other") < F.col("node")).alias("points"))
+    points_down = F.bool_or(F.col("other") < F.col("node")).alias("points")
+    nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("edges"), points_down)
     return nodes.where(F.col("points") & (F.col("edges") > 1)).isEmpty()

@@ -52,7 +52,7 @@ def normalize_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dry_run_request_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per connector, the load that the visible files would put on the service."""
     files = quality.visible_files(read_table(spark, sf_dir, "landing_files"))
-    return audit.request_volume(decode(_lines(spark, sf_dir).join(files, "file_id", "left_semi"), descriptors=False))
+    return audit.request_volume(decode(_lines(spark, sf_dir), descriptors=False), files)
 
 
 def file_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ WITH lookups AS (
            max(attempt) AS last_attempt,
            list(status ORDER BY attempt, call_id)[-1] AS final_status,
            min(started_at) AS began_at,
-           (max(epoch_us(started_at) + 1000 * coalesce(latency_ms, 0)) - epoch_us(min(started_at))) // 1000 AS elapsed_ms
+           max(epoch_ms(started_at) + coalesce(latency_ms, 0)) - epoch_ms(min(started_at)) AS elapsed_ms
     FROM (SELECT DISTINCT * FROM call_traces)
     GROUP BY lookup_id
 )

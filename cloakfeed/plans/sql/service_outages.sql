@@ -5,7 +5,8 @@ WITH calls AS (
     FROM call_traces
 ),
 bad_minutes AS (
-    SELECT url, minute_start, minute_start - to_minutes(row_number() OVER (PARTITION BY url ORDER BY minute_start)) AS run
+    SELECT url, minute_start,
+           minute_start - to_minutes(row_number() OVER (PARTITION BY url ORDER BY minute_start)) AS run
     FROM calls
     GROUP BY url, minute_start
     HAVING count(*) >= 3 AND 2 * count(*) FILTER (failed) >= count(*)

@@ -30,7 +30,14 @@ _JSON_HEADERS = {"Content-Type": "application/json"}
 _GZIP_HEADERS = {**_JSON_HEADERS, "Content-Encoding": "gzip"}
 
 _CALL = pa.struct(
-    {"attempt": pa.int32(), "status": pa.int32(), "ready_us": pa.int64(), "sent_us": pa.int64(), "done_us": pa.int64()}
+    {
+        "attempt": pa.int32(),
+        "status": pa.int32(),
+        "fault": pa.string(),
+        "ready_us": pa.int64(),
+        "sent_us": pa.int64(),
+        "done_us": pa.int64(),
+    }
 )
 _RESULT = pa.struct(
     {
@@ -41,7 +48,7 @@ _RESULT = pa.struct(
         "attempts": pa.int32(),
         "waited_ms": pa.int64(),
         "elapsed_ms": pa.int64(),
-        "sent_bytes": pa.int64(),
+        "request_bytes": pa.int64(),
         "calls": pa.list_(_CALL),
     }
 )
@@ -55,7 +62,7 @@ class _Result(NamedTuple):
     attempts: int = 0
     waited_ms: int = 0
     elapsed_ms: int = 0
-    sent_bytes: int | None = None
+    request_bytes: int | None = None
     calls: list[tuple] | None = None
 
 
@@ -69,7 +76,7 @@ class Client:
 
     They give a struct of ``outcome`` (``ok``, ``rejected``, ``expired``, ``exhausted``, or ``skipped``
     for a null request), the ``body`` of a success, the last ``status`` or ``fault``, ``attempts``,
-    ``waited_ms``, ``elapsed_ms``, ``sent_bytes`` and, when tracing, the times of all ``calls``.
+    ``waited_ms``, ``elapsed_ms``, ``request_bytes`` and, when tracing, the times of all ``calls``.
 
     Only the request column leaves the JVM, and no shuffle is added. Every action on the result calls
     again, as does a retried task, so the service must be idempotent.
@@ -181,12 +188,10 @@ async def _settle(client: Client, service: Service, method: str, requests: pa.St
 async def _look_up(
     client: Client, service: Service, method: str, text: str, earlier: int, context: Any, ready_us: int
 ) -> _Result:
-    if method == "GET":
-        url, headers, body = text, {}, None
-    elif client.gzip:
-        url, headers, body = client.url, _GZIP_HEADERS, _gzip(text.encode())
-    else:
-        url, headers, body = client.url, _JSON_HEADERS, text.encode()
+    url, headers, body = (text, {}, None) if method == "GET" else (client.url, _JSON_HEADERS, text.encode())
+    request_bytes = len(body or b"")
+    if body is not None and client.gzip:
+        headers, body = _GZIP_HEADERS, _gzip(body)
 
     deadline_ms = client.deadline_ms or math.inf
     waits_ms = client.retry.waits_ms()
@@ -198,7 +203,7 @@ async def _look_up(
         sent_us, began_ns = time.time_ns() // 1000, time.monotonic_ns()
         reply = await _attempt(service, Request(method, url, headers, body, attempt, time_left_s, context))
         took_us = (time.monotonic_ns() - began_ns) // 1000
-        calls.append((attempt, reply.status, min(ready_us, sent_us), sent_us, sent_us + took_us))
+        calls.append((attempt, reply.status, reply.fault, min(ready_us, sent_us), sent_us, sent_us + took_us))
 
         elapsed_ms += took_us / 1000 if reply.latency_ms is None else reply.latency_ms
         outcome = client.retry.outcome(reply.status, len(calls))
@@ -222,7 +227,7 @@ async def _look_up(
         attempt,
         waited_ms,
         int(elapsed_ms),
-        len(body or b""),
+        request_bytes,
         calls if client.trace else None,
     )
 

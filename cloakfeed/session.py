@@ -1,11 +1,14 @@
-"""Spark sessions, and the shared storage in which jobs keep intermediate results."""
+"""Spark sessions, the shared storage in which jobs keep intermediate results, and ways to run a DataFrame."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def build_session(name: str, master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
@@ -50,6 +53,12 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+
+
 def set_default(spark: SparkSession, key: str, value: str | int) -> None:
     """Change one of Spark's defaults for this session, unless its owner has chosen a value."""
     if spark.conf.get(key, None) is None:
@@ -59,3 +68,18 @@ def set_default(spark: SparkSession, key: str, value: str | int) -> None:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share a shuffle in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def for_each_partition(rows: DataFrame, action: Callable[[Iterator[tuple]], None]) -> None:
+    """Like ``foreachPartition``, but rows reach the tasks through Arrow, as plain tuples."""
+
+    def act(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        action(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        yield from ()
+
+    run_through(rows.mapInArrow(act, "unused int"))
+
+
+def run_through(rows: DataFrame) -> None:
+    """Compute all of ``rows`` for the sake of the side effects."""
+    rows.write.format("noop").mode("append").save()

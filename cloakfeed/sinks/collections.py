@@ -7,10 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from cloakfeed.functions.documents import members, nested_values, parse_object, shape, with_value
+from cloakfeed.functions.documents import allow_repeated_keys, members, nested_values, parse_object, shape, with_value
 from cloakfeed.functions.text import folder_name
 from cloakfeed.operators.changes import newest_per_key
 from cloakfeed.sinks.table import BatchTable
@@ -73,12 +77,13 @@ class CollectionTables:
         """Add the documents of a batch, exactly once. Fits ``foreachBatch``."""
         if self._loads.has(batch_id):
             return
+        allow_repeated_keys(self._spark)
         run = f"batch-{batch_id}-{uuid.uuid4().hex}"
         staging = f"_staging/{run}"
 
         # Each table needs a write of its own. Sorting the batch into folders first lets it read only its share.
         table = F.concat_ws(".", folder_name(F.col("db")), folder_name(F.col("coll"))).alias("table")
-        documents = events.where(F.col("after_doc").isNotNull()).select(table, *_COLLECTION, *_CHANGE_COLUMNS, "after_doc")
+        documents = events.select(table, *_COLLECTION, *_CHANGE_COLUMNS, "after_doc").dropna(subset="after_doc")
         documents.write.partitionBy("table").parquet(self._root.uri_of(staging))
         staged = self._spark.read.schema(documents.schema).parquet(self._root.uri_of(staging))
 
@@ -90,8 +95,11 @@ class CollectionTables:
             return collection.db, collection.coll, batch_id, folder, columns
 
         with ThreadPoolExecutor(_TABLES_AT_ONCE) as threads:
-            loads = list(threads.map(write_table, self._tables_to_write(staged).collect()))
-        self._loads.add(self._spark.createDataFrame(loads, _LOADS).repartition(1), batch_id)
+            writes = [
+                threads.submit(inheritable_thread_target(self._spark)(write_table), collection)
+                for collection in self._tables_to_write(staged).collect()
+            ]
+        self._loads.add(_as_frame(self._spark, [write.result() for write in writes]), batch_id)
         self._root.discard_scratch(staging)
 
     def _latest_columns(self) -> DataFrame:
@@ -104,7 +112,7 @@ class CollectionTables:
         by_claim = Window.partitionBy("table").orderBy(F.isnull("path"), F.desc("is_known"), F.desc("filled"), "path")
         candidate = F.when(F.col("path").isNotNull(), F.struct("claim", "path", "types", "filled"))
         return (
-            shapes.select("table", *_COLLECTION, "count", F.explode_outer(_leaves(F.col("shape"))).alias("path", "value"))
+            shapes.select("*", F.explode_outer(_leaves(F.col("shape"))).alias("path", "value"))
             .groupBy("table", *_COLLECTION, "path")
             .agg(F.collect_set(_column_type(F.col("value"))).alias("types"), F.sum("count").alias("filled"))
             .join(known, [*_COLLECTION, "path"], "left")
@@ -131,6 +139,11 @@ class CollectionTables:
         return list(columns.values())
 
 
+def _as_frame(spark: SparkSession, loads: list[tuple]) -> DataFrame:
+    rows = pa.array(loads, to_arrow_type(StructType.fromDDL(_LOADS)))
+    return spark.createDataFrame(pa.Table.from_struct_array(rows)).coalesce(1)
+
+
 def _leaves(text: Column) -> Column:
     """A document's non-null leaves by path. Dots in keys are escaped, so no two leaves share a path."""
     values = nested_values(text, into_arrays=False, spell_key=lambda key: F.regexp_replace(key, r"[.\\]", r"\\$0"))

@@ -8,7 +8,7 @@ after it is finished by the next run, without computing anything again.
 import math
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from datetime import datetime
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cloakfeed.functions.times import hour_folder, processing_time_ms
 from cloakfeed.operators.envelopes import encode
-from cloakfeed.session import persisted
+from cloakfeed.session import for_each_partition, persisted
 from cloakfeed.sources.lake import lake_files, read_lake
 from cloakfeed.storage import Folder
 
@@ -94,7 +94,8 @@ class Lake:
         self.root.create(staging)
         if replaces is not None:
             replaces.select("folder", "file_name").write.parquet(self.root.uri_of(f"{staging}/replaces"))
-        self._stage(lines.select("folder", "line"), staging, regroup)
+        # The slash keeps the lake's root, whose name is empty, from becoming Spark's partition for nulls.
+        self._stage(lines.select(F.concat_ws("", F.lit("/"), "folder").alias("folder"), "line"), staging, regroup)
         self.root.write(f"_pending/{commit}", staging.encode())
         self._publish(commit)
         self.root.discard_scratch(staging)
@@ -130,7 +131,8 @@ class Lake:
         staging = self.root.read(f"_pending/{commit}").decode()
         if self.root.exists(f"{staging}/replaces"):
             path = F.concat_ws("/", F.nullif("folder", F.lit("")), "file_name")
-            replaced = self.spark.read.parquet(self.root.uri_of(f"{staging}/replaces"))
+            reader = self.spark.read.schema("folder string, file_name string")
+            replaced = reader.parquet(self.root.uri_of(f"{staging}/replaces"))
             _move_in_tasks(self.root, replaced.select(path, F.concat(F.lit(f"_replaced/{commit}/"), path)))
         self._move([(part, _published_path(part)) for part in self._parts(f"{staging}/parts")])
         self.root.move(f"_pending/{commit}", f"_committed/{commit}")
@@ -154,7 +156,8 @@ def _packed_bytes_per_line(lines: DataFrame, count: int) -> float:
     sample = lines.select(F.col("line").cast("binary")).sample(min(1.0, _SAMPLE_LINES / count), seed=0)
     # Gathered into a few tasks, since a handful of lines would pack far worse than a file of them.
     gathered = sample.repartition(math.ceil(min(count, _SAMPLE_LINES) / _SAMPLE_LINES_PER_TASK))
-    return gathered.mapInArrow(pack, "lines long, packed_bytes long").agg(F.sum("packed_bytes") / F.sum("lines")).first()[0]
+    measured = gathered.mapInArrow(pack, "lines long, packed_bytes long")
+    return measured.agg(F.sum("packed_bytes") / F.sum("lines")).first()[0]
 
 
 def _regroup(lines: DataFrame, count: int, per_file: int) -> DataFrame:
@@ -177,13 +180,13 @@ def _is_part(path: str) -> bool:
 def _published_path(part: str) -> str:
     """Spark stages a file as ``folder=<escaped folder>/<unique name>.txt.gz``."""
     *_, partition, name = part.split("/")
-    return f"{unquote(partition.removeprefix('folder='))}/{name.removesuffix('.txt.gz')}.json.gz"
+    return f"{unquote(partition.removeprefix('folder='))}/{name.removesuffix('.txt.gz')}.json.gz".lstrip("/")
 
 
-def _move_files(root: Folder, moves: list[tuple[str, str]]) -> None:
+def _move_files(root: Folder, moves: Iterable[tuple[str, str]]) -> None:
     with ThreadPoolExecutor(_MOVES_AT_ONCE) as threads:
         list(threads.map(lambda move: root.move(*move), moves))
 
 
 def _move_in_tasks(root: Folder, moves: DataFrame) -> None:
-    moves.foreachPartition(lambda rows: _move_files(root, [tuple(row) for row in rows]))
+    for_each_partition(moves.toDF("source", "target"), lambda rows: _move_files(root, rows))

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cloakfeed.session import no_rows
 from cloakfeed.storage import Folder
 
 _MAX_UNMERGED_BATCHES = 256
@@ -14,9 +15,17 @@ _MAX_UNMERGED_BATCHES = 256
 
 class _Commit(NamedTuple):
     batch_id: int
-    is_whole_table: bool
+    attempt: str
+    kind: str
     size: int
-    data: str
+
+    @property
+    def folder(self) -> str:
+        return f"batch-{self.batch_id}/{self.attempt}"
+
+    @property
+    def marker(self) -> str:
+        return ".".join(map(str, self))
 
 
 class BatchTable:
@@ -27,7 +36,9 @@ class BatchTable:
     ``merge`` turns any mix of old and new rows into the table's rows, for instance by keeping the newest
     per key. A batch stores only its own rows and readers merge; once those outweigh the last whole copy,
     a new whole copy is written. Upserts thus cost in proportion to the batch, not to the table.
-    Superseded folders are left for the storage's retention rules to remove.
+
+    Nothing is deleted. The markers of batches that a whole copy has made needless move to ``_superseded``,
+    which thereby lists the folders that are safe to remove.
     """
 
     def __init__(
@@ -42,9 +53,9 @@ class BatchTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
 
-    def read(self) -> DataFrame:
-        """The table as of its last commit."""
-        commits = self._live_commits()
+    def read(self, after_batch: int = -1) -> DataFrame:
+        """The table as of its last commit, or only what was written after a batch."""
+        commits = [commit for commit in self._live_commits() if commit.batch_id > after_batch]
         rows = self._scan(commits)
         return self._merge(rows) if self._merge and len(commits) > 1 else rows
 
@@ -53,41 +64,49 @@ class BatchTable:
         return max((commit.batch_id for commit in self._live_commits()), default=-1)
 
     def has(self, batch_id: int) -> bool:
-        """Whether this batch, or a later one, was committed."""
-        return batch_id <= self.last_batch_id()
+        """Whether this batch was committed. Only one that was begun makes it necessary to list the markers."""
+        return self._root.exists(f"batch-{batch_id}") and batch_id <= self.last_batch_id()
 
     def add(self, rows: DataFrame, batch_id: int) -> bool:
         """Append or merge a batch. Returns false, without computing ``rows``, if it is already in."""
-        commits = self._live_commits()
-        if commits and batch_id <= commits[-1].batch_id:
+        if self.has(batch_id):
             return False
         rows = rows.select(self._schema.names)
-        is_whole_table = self._merge is not None and _is_due_for_a_whole_copy(commits)
-        if is_whole_table:
-            rows = self._scan(commits).unionByName(rows)
-        self._commit(self._merge(rows) if self._merge else rows, batch_id, is_whole_table)
+        if self._merge is None:
+            self._commit(rows, batch_id, "part")
+        elif _is_due_for_a_whole_copy(commits := self._live_commits()):
+            self.replace(self._merge(self._scan(commits).unionByName(rows)), batch_id)
+        else:
+            self._commit(self._merge(rows), batch_id, "part")
         return True
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table, unless that batch is already in."""
-        if not self.has(batch_id):
-            self._commit(rows, batch_id, is_whole_table=True)
-
-    def _commit(self, rows: DataFrame, batch_id: int, is_whole_table: bool) -> None:
-        data = f"batch-{batch_id}-{uuid.uuid4().hex}"
-        rows.select(self._schema.names).write.parquet(self._root.uri_of(data))
-        size = sum(self._root.files(data).values())
-        self._root.write(f"_commits/{batch_id}.{'whole' if is_whole_table else 'part'}.{size}.{data}")
+        if self.has(batch_id):
+            return
+        older = self._commits()
+        self._commit(rows, batch_id, "whole")
+        for commit in older:
+            self._root.move(f"_commits/{commit.marker}", f"_superseded/{commit.marker}")
+
+    def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+        commit = _Commit(batch_id, uuid.uuid4().hex, kind, 0)
+        rows.select(self._schema.names).write.parquet(self._root.uri_of(commit.folder))
+        commit = commit._replace(size=sum(self._root.files(commit.folder).values()))
+        self._root.write(f"_commits/{commit.marker}")
+
+    def _commits(self) -> list[_Commit]:
+        markers = (name.split(".") for name in self._root.files("_commits") if not name.startswith("."))
+        return sorted(_Commit(int(batch_id), attempt, kind, int(size)) for batch_id, attempt, kind, size in markers)
 
     def _live_commits(self) -> list[_Commit]:
-        markers = (name.split(".") for name in self._root.files("_commits") if not name.startswith("."))
-        commits = sorted(_Commit(int(batch), kind == "whole", int(size), data) for batch, kind, size, data in markers)
-        return commits[max((at for at, commit in enumerate(commits) if commit.is_whole_table), default=0) :]
+        commits = self._commits()
+        return commits[max((at for at, commit in enumerate(commits) if commit.kind == "whole"), default=0) :]
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*(self._root.uri_of(commit.data) for commit in commits))
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*(self._root.uri_of(commit.folder) for commit in commits))
 
 
 def _is_due_for_a_whole_copy(commits: list[_Commit]) -> bool:

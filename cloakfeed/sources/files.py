@@ -1,11 +1,14 @@
 """What the file readers share."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloakfeed.operators.skew import broadcast_if_small
 from cloakfeed.session import set_default
 from cloakfeed.storage import Folder
 
+_MAX_NAMED_FILES = 50_000
+
 
 def path_within(root: Folder) -> Column:
     """The unescaped path from ``root`` to the file that a row of a file scan comes from."""
@@ -19,3 +22,17 @@ def expect_many_small_files(spark: SparkSession) -> None:
     cores = spark.sparkContext.defaultParallelism
     set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
     set_default(spark, "spark.sql.files.openCostInBytes", 1 << 20)
+
+
+def join_files(scan: DataFrame, files: DataFrame, on: list[str]) -> DataFrame:
+    """Join a file scan to one row per wanted file, on columns that come from the file's path.
+
+    A join alone would read every file. So unless there are very many, the wanted ones are also named to
+    the scan, which then opens no others.
+    """
+    identity = f"xxhash64({', '.join(on)})"
+    files = broadcast_if_small(files)
+    wanted = files.selectExpr(identity).take(_MAX_NAMED_FILES + 1)
+    if len(wanted) <= _MAX_NAMED_FILES:
+        scan = scan.where(f"{identity} IN ({', '.join(f'{row[0]}L' for row in wanted) or 'NULL'})")
+    return scan.join(files, on)

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from cloakfeed.functions.screening import LineScreen
 from cloakfeed.functions.text import is_visible
 from cloakfeed.operators.envelopes import type_payloads
+from cloakfeed.session import no_rows
 from cloakfeed.sources.files import expect_many_small_files, path_within
 from cloakfeed.storage import Folder
 
@@ -32,7 +33,7 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
     expect_many_small_files(spark)
     root = Folder.at(spark, path)
     if not root.exists():
-        return spark.createDataFrame([], "folder string, file_name string, file_bytes bigint, line string")
+        return no_rows(spark, "folder string, file_name string, file_bytes bigint, line string")
     scan = spark.read.text(root.uri, recursiveFileLookup=True, pathGlobFilter="*.json.gz")
     return _by_folder(scan, root, F.col("_metadata.file_size").alias("file_bytes"), F.col("value").alias("line"))
 
@@ -46,7 +47,7 @@ def lake_files(spark: SparkSession, path: str, hours: tuple[datetime, datetime]
     root = Folder.at(spark, path)
     folders = [folder for folder in (_hour_folders(*hours) if hours else [""]) if root.exists(folder)]
     if not folders:
-        return spark.createDataFrame([], "folder string, file_name string, file_bytes bigint, content binary")
+        return no_rows(spark, "folder string, file_name string, file_bytes bigint, content binary")
     scan = spark.read.load([root.uri_of(folder) for folder in folders], "binaryFile", recursiveFileLookup=True)
     return _by_folder(scan, root, F.col("length").alias("file_bytes"), F.col("content"))
 

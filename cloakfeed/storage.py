@@ -1,10 +1,12 @@
 """The few file operations that Spark's readers and writers do not offer. They work inside tasks too."""
 
+import posixpath
 import re
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 
@@ -50,20 +52,19 @@ class Folder:
 
     def write(self, relative: str, content: bytes = b"") -> None:
         """Make a file that appears with all of its content or not at all."""
-        parent, _, name = relative.rpartition("/")
-        draft = f"{parent}/.{name}.draft".lstrip("/")
+        draft = posixpath.join(posixpath.dirname(relative), f".draft-{uuid.uuid4().hex}")
         with self.open_new(draft) as stream:
             stream.write(content)
         self.move(draft, relative)
 
-    def open_new(self, relative: str):
+    def open_new(self, relative: str) -> NativeFile:
         """A stream that writes a file byte for byte."""
-        self.create(relative.rpartition("/")[0])
+        self.create(posixpath.dirname(relative))
         return self._system.open_output_stream(self._locate(relative), compression=None)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file. Doing it a second time is harmless, so retried tasks may."""
-        self.create(target.rpartition("/")[0])
+        self.create(posixpath.dirname(target))
         try:
             self._system.move(self._locate(source), self._locate(target))
         except OSError:

@@ -14,7 +14,7 @@ from cloakfeed.operators.masking import mask_column
 from cloakfeed.operators.skew import broadcast_if_small
 from cloakfeed.service import Client
 from cloakfeed.session import persisted
-from cloakfeed.streaming.job import StreamJob, pass_over
+from cloakfeed.streaming.job import StreamJob, add_stateful_batch, keep_state_on_disk
 
 
 def first_copies(stream: DataFrame, key: str) -> DataFrame:
@@ -30,6 +30,7 @@ def first_copies(stream: DataFrame, key: str) -> DataFrame:
             highest = np.maximum.accumulate(keys.dictionary_encode().indices.to_numpy())
             yield pa.array(np.diff(highest, prepend=-1) > 0)
 
+    keep_state_on_disk(stream.sparkSession)
     return stream.where(F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()(key)).dropDuplicates([key])
 
 
@@ -58,8 +59,7 @@ class DeduplicatingJob(_CallingJob):
         return first_copies(changes.withColumn("identity", digest(F.to_json(F.struct("*")))), "identity")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.changes.add(mask_column(batch, self._client), batch_id):
-            pass_over(batch)
+        add_stateful_batch(self.changes, batch, batch_id, mask_column(batch, self._client))
 
 
 class CachingJob(_CallingJob):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cloakfeed.session import run_through, set_default
 from cloakfeed.sinks.table import BatchTable
 from cloakfeed.storage import Folder
 
@@ -70,9 +71,17 @@ class StreamJob:
         return self.progress.read("identity").decode()
 
 
-def pass_over(batch: DataFrame) -> None:
-    """Run a batch whose output is already stored. Spark saves streaming state only for batches that ran."""
-    batch.write.format("noop").mode("append").save()
+def add_stateful_batch(table: BatchTable, batch: DataFrame, batch_id: int, rows: DataFrame | None = None) -> None:
+    """Add a batch, or ``rows`` made from it. A replayed batch still has to run, or Spark would not save its state."""
+    if not table.add(batch if rows is None else rows, batch_id):
+        run_through(batch)
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """State that is never expired outgrows the heap, where Spark keeps it by default."""
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    set_default(spark, "spark.sql.streaming.stateStore.providerClass", provider)
+    set_default(spark, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from cloakfeed.functions.times import HOUR_MS, MINUTE_MS, floor_to, from_epoch_m
 from cloakfeed.operators.calls import started_ms
 from cloakfeed.service.retry import TOO_MANY_REQUESTS, is_failure
 from cloakfeed.streaming.feed import first_copies
-from cloakfeed.streaming.job import StreamJob, pass_over
+from cloakfeed.streaming.job import StreamJob, add_stateful_batch, keep_state_on_disk
 
 OPERATIONS = {"creates": "c", "snapshot_reads": "r", "updates": "u", "deletes": "d"}
 
@@ -50,8 +50,8 @@ class EventTimeJob(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         changed_ms = F.unix_millis("event_time")
         delay_ms = to_epoch_ms(F.col("received_at")) - changed_ms
-        if not self.timeline.add(batch.withColumns({"event_time": from_epoch_ms(changed_ms), "arrival_delay_ms": delay_ms}), batch_id):
-            pass_over(batch)
+        timed = batch.withColumns({"event_time": from_epoch_ms(changed_ms), "arrival_delay_ms": delay_ms})
+        add_stateful_batch(self.timeline, batch, batch_id, timed)
 
 
 class HourlyCountsJob(StreamJob):
@@ -158,8 +158,7 @@ class ErrorRateJob(StreamJob):
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._counts.add(batch, batch_id):
-            pass_over(batch)
+        add_stateful_batch(self._counts, batch, batch_id)
 
     def windows(self) -> DataFrame:
         """The windows so far, open ones included."""
@@ -191,6 +190,7 @@ class UnansweredJob(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        keep_state_on_disk(stream.sparkSession)
         events = stream.where(F.col("after_doc").isNotNull())
         asked = events.select("event_id", to_epoch_ms(F.col("received_at")).alias("received_ms"))
         successes = self._calls.where(~is_failure(F.col("status"))).select(
@@ -208,8 +208,7 @@ class UnansweredJob(StreamJob):
         return opened.unionByName(answered.select("event_id"), allowMissingColumns=True)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._open.add(batch, batch_id):
-            pass_over(batch)
+        add_stateful_batch(self._open, batch, batch_id)
 
     def unanswered(self) -> DataFrame:
         """The events that no call has answered so far."""

@@ -48,3 +48,9 @@ def tables(request, spark, tmp_path_factory) -> Tables:
     if request.param == "awkward":
         return request.getfixturevalue("awkward_tables")
     return Tables(Path(os.environ["TEST_DATA_DIR"], request.param))
+
+
+@pytest.fixture(autouse=True)
+def no_setting_left_by_earlier_tests(request):
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").conf.unset("spark.sql.variant.allowDuplicateKeys")

@@ -19,9 +19,10 @@ DOCUMENTS = [
     '{"_id":1,"name":"Ana","email":"ana@mail.example","tags":["a","b","c"],"place":{"name":"inner","x":1.50}}',
     '{"_id":1,"name":" Ana ","phone":5550100,"tags":[[1,2],{"k":null}],"rows":[{"qty":1},{"qty":"2"}]}',
     '{"name":"","Name":"kept","email":null,"phone":{"home":"1"},"a.b":true,"a":{"b":false},"tags":"text"}',
-    '{"name":1,"name":"last \\u00e9\\n\\ud83d\\ude00","n":-1e3,"deep":{"k":1,"k":[{},[]]},"big":12345678901234567890123}',
+    '{"name":1,"name":"last \\u00e9\\n\\ud83d\\ude00","n":-1e3,'
+    '"deep":{"k":1,"k":[{},[]]},"big":12345678901234567890123}',
     ' {"café":"é","":0}\n',
-    '{"café":"é","text":"}{"}',
+    '{"cafe\u0301":"e\u0301","text":"}{"}',
     "{}",
     "",
     "null",
@@ -32,7 +33,7 @@ DOCUMENTS = [
     '{"name":"x"}]',
     "{'name':'x'}",
     '{"n":NaN}',
-    'tab\t "quote" \\ \x01 \x1f \x7f   \r\n \U0001f600 /',
+    'tab\t "quote" \\ \x01 \x1f \x7f \u2028 \r\n \U0001f600 /',
 ]
 PATCHES = [
     '{"$set":{"tags":[1,2,3,4],"email":"Bo@Mail.example bo@mail.example"},"$unset":{"name":true}}',
@@ -67,7 +68,10 @@ DESCRIPTORS = [
     {"name": "a", "fields": []},
     {"name": "a", "type": "struct", "fields": [field("op"), field("after"), field("source", fields=SOURCE_FIELDS)]},
     {"name": "a", "fields": [field("source", fields=SOURCE_FIELDS), field("after"), field("op"), field("op")]},
-    {"name": "a", "fields": [field("op", optional=True), field("op", type="int32"), field("source"), field("source.rs")]},
+    {
+        "name": "a",
+        "fields": [field("op", optional=True), field("op", type="int32"), field("source"), field("source.rs")],
+    },
     {"name": "b", "optional": True, "fields": [None, field(None, fields=[field("é"), field("Z")]), {"version": "2"}]},
     {"name": "b", "fields": nested_fields(25)},
     {"name": 7, "fields": [field("op", name="Choice", parameters={"allowed": "c,u,"})]},
@@ -125,7 +129,7 @@ LINES_BY_REASON = {
         line()[:-1] + ",}",
         '{,"payload":{"source":{}}}',
         "/* note */" + line(),
-        " " + line(),
+        "\u00a0" + line(),
         spelled('"ord":01'),
         spelled('"h":NaN'),
         spelled('"rs":"raw\ttab"'),
@@ -142,7 +146,7 @@ LINES_BY_REASON = {
         spelled('"k\\u00e9y\\n":1'),
     ],
     "bad_type": [
-        *(line(source={"ord": value}) for value in ("abc", "", "+1", "1.0", " 1", "1\n", "١", 2**31, True, [])),
+        *(line(source={"ord": value}) for value in ("abc", "", "+1", "1.0", " 1", "1\n", "\u0661", 2**31, True, [])),
         spelled('"ts_ms":9223372036854775808'),
         spelled('"ts_ms":1e400'),
         *(line(source={"snapshot": value}) for value in ("yes", "TRUE", 1, "")),
@@ -252,7 +256,8 @@ def event(event_id: int, **values) -> dict:
 def change_events() -> list[dict]:
     chance = random.Random(3)
     pick = chance.choice
-    cuts = [None, *({"field": name, "size": size} for name in ("tags", "name", None) for size in (None, -1, 0, 1, 2, 9))]
+    sizes = (None, -1, 0, 1, 2, 9)
+    cuts = [None, *({"field": name, "size": size} for name in ("tags", "name", None) for size in sizes)]
 
     def difference() -> dict:
         return {
@@ -265,7 +270,8 @@ def change_events() -> list[dict]:
     for event_id in chance.sample(range(-50, 900), 700):
         db, coll = pick([("shop", "carts"), ("shop", "Carts"), ("crm", "a b*~+/é"), ("", "")])
         changed_ms = pick([0, LAST_MS_OF_9999] if event_id % 97 == 0 else range(START_MS, START_MS + 7_200_001, 60_000))
-        transaction = {"id": pick([None, "", "T", "～", "\U0001f600", *map(str, range(150))]), "total_order": pick([None, 0, 1, 1, 2, 3])}
+        txn_id = pick([None, "", "T", "\uff5e", "\U0001f600", *map(str, range(150))])
+        transaction = {"id": txn_id, "total_order": pick([None, 0, 1, 1, 2, 3])}
         events.append(
             event(
                 event_id,
@@ -388,7 +394,13 @@ def lake_files(events: list[dict]) -> list[dict]:
     }
     hours = [datetime(2024, 12, 31, 11), datetime(2024, 12, 31, 12), datetime(2025, 1, 1, 11), datetime(2025, 1, 1, 12)]
     return [
-        {"lake_file_id": at, "folder": hour_folder(hours[at % 4]), "file_name": name, "written_at": START, "content": content}
+        {
+            "lake_file_id": at,
+            "folder": hour_folder(hours[at % 4]),
+            "file_name": name,
+            "written_at": START,
+            "content": content,
+        }
         for at, (name, content) in enumerate(contents.items())
     ]
 

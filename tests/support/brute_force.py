@@ -141,7 +141,7 @@ class Verdict:
         self.has_bad_type |= value is not None
 
 
-def judge(line: str) -> Verdict:
+def examine(line: str) -> Verdict:
     try:
         written, _ = _DECODER.raw_decode(line.lstrip(" \t\r\n"))
     except ValueError:
@@ -180,7 +180,7 @@ def lake_texts(file_name: str, content: bytes) -> list[str] | None:
             rest = rest[end:]
     except (zlib.error, ValueError):
         return None
-    return None if any(judge(text).reason for text in texts) else texts
+    return None if any(examine(text).reason for text in texts) else texts
 
 
 def look_up(event: dict, replies: dict, deadline_ms: float, earlier: int = 0, any_status: bool = False) -> dict:

@@ -28,7 +28,8 @@ def lake_lines(root: Path) -> list[str]:
 def lake_records(root: Path) -> list[tuple[str, str]]:
     """Folder and text of the records of the readable files."""
     files = visible_files(root).items()
-    return sorted((path.rpartition("/")[0], text) for path, content in files for text in lake_texts(path, content) or ())
+    found = ((path.rpartition("/")[0], lake_texts(path, content) or ()) for path, content in files)
+    return sorted((folder, text) for folder, texts in found for text in texts)
 
 
 def put(path: Path, content: bytes) -> None:

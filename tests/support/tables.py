@@ -41,7 +41,7 @@ class Tables:
         """``change_lines``, each with its brute-force ``verdict`` and, if that is visible, its ``file``."""
         files = {file["file_id"]: file for file in self["landing_files"] if brute_force.is_visible(file["file_path"])}
         return [
-            {**row, "verdict": brute_force.judge(row["line"]), "file": files.get(row["file_id"])}
+            {**row, "verdict": brute_force.examine(row["line"]), "file": files.get(row["file_id"])}
             for row in self["change_lines"]
         ]
 
@@ -54,7 +54,7 @@ class Tables:
     def lake_records(self) -> list[dict]:
         """The records of the readable ``lake_files``, with their flat values."""
         return [
-            {**file, "record_no": number, "line": text, **brute_force.judge(text).flat()}
+            {**file, "record_no": number, "line": text, **brute_force.examine(text).flat()}
             for file in self["lake_files"]
             for number, text in enumerate(brute_force.lake_texts(file["file_name"], file["content"]) or (), start=1)
         ]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cloakfeed.operators.masking import mask_column, mask_document_fields, post_within_limit
 from cloakfeed.service import BlockingService, Client, Reply, RetryPolicy, Service, TokenStandIn
-from tests.support.brute_force import sha, token
+from tests.support.brute_force import sha
 from tests.support.services import CountingService
 
 
@@ -67,7 +67,8 @@ def test_answers_overtake_each_other_but_results_keep_input_order(spark):
 
 def test_each_task_opens_the_service_once_and_calls_once_per_document(spark, tmp_path):
     service = CountingService(tmp_path / "calls")
-    rows = spark.range(0, 48_000, 1, 2).select(F.when(F.col("id") % 2 == 0, F.col("id").cast("string")).alias("after_doc"))
+    document = F.when(F.col("id") % 2 == 0, F.col("id").cast("string"))
+    rows = spark.range(0, 48_000, 1, 2).select(document.alias("after_doc"))
     masked = mask_column(rows, Client(service)).where(F.col("lookup.outcome") == "ok")
     assert masked.select(F.count("after_doc"), F.sum("lookup.attempts")).first() == (24_000, 24_000)
     assert service.calls_by_task() == [12_000, 12_000]

@@ -95,7 +95,9 @@ def test_file_quality(spark, tables):
 
 def test_unknown_keys(spark, tables):
     found = [
-        {**row, "object_kind": kind, "key_name": key} for row in tables.lines for kind, key in row["verdict"].unknown_keys
+        {**row, "object_kind": kind, "key_name": key}
+        for row in tables.lines
+        for kind, key in row["verdict"].unknown_keys
     ]
     expected = [
         {**key, "lines": len(rows), "first_line_id": min(row["line_id"] for row in rows)}

@@ -15,7 +15,7 @@ from cloakfeed.operators import envelopes
 from cloakfeed.operators.envelopes import FLAT_NAMES, decode, encode, flat
 from tests.support import awkward, brute_force
 from tests.support.awkward import DESCRIPTORS, LINES_BY_REASON, line, spelled
-from tests.support.brute_force import json_value, judge
+from tests.support.brute_force import examine, json_value
 from tests.support.tables import assert_same_rows, frame, rows_of
 
 
@@ -102,7 +102,7 @@ def test_randomly_damaged_lines_decode_like_brute_force(spark):
         return text[:at] + chance.choice(pieces) + text[at + chance.choice([0, 0, 1, 1, 7]) :]
 
     texts = [damaged(chance.choice(sound)) for _ in range(6000)]
-    verdicts = [judge(text) for text in texts]
+    verdicts = [examine(text) for text in texts]
     expected = [
         {"line_id": at, "reason": verdict.reason, **(dict.fromkeys(FLAT_NAMES) if verdict.reason else verdict.flat())}
         for at, verdict in enumerate(verdicts)
@@ -132,7 +132,7 @@ def objects_of(kind, depth=3):
 def test_the_vectorized_path_and_the_careful_path_agree(envelope):
     tight, spaced = json.dumps(envelope, separators=(",", ":")), json.dumps(envelope)
     first, second = LineScreen(list(FINDINGS))(pa.array([tight, spaced])).to_pylist()
-    assert first["reason"] == second["reason"] == judge(tight).reason
+    assert first["reason"] == second["reason"] == examine(tight).reason
     assert first["descriptor"] == second["descriptor"]
     assert json.loads(first["written_payload"] or "0") == json.loads(second["written_payload"] or "0")
 

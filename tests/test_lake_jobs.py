@@ -11,10 +11,10 @@ from cloakfeed.service import Client
 from cloakfeed.sinks.lake import Lake
 from cloakfeed.sources.tables import read_table
 from tests.support.awkward import line
-from tests.support.brute_force import grouped, is_visible, json_value, judge, lake_texts, token
+from tests.support.brute_force import examine, grouped, is_visible, json_value, lake_texts, token
 from tests.support.folders import crash_on_move, lake_lines, lake_records, land, put, visible_files
 from tests.support.services import CountingService
-from tests.support.tables import assert_same_rows, frame, rows_of
+from tests.support.tables import assert_same_rows, frame
 
 
 @pytest.fixture
@@ -83,7 +83,7 @@ def test_refiling_reports_what_it_wrote_and_leaves_the_old_lake(spark, old, tmp_
 def test_repair_writes_what_it_reports_and_a_second_one_changes_nothing(spark, old, tmp_path, awkward_tables):
     events, service = read_table(spark, awkward_tables.folder, "change_events"), CountingService(tmp_path / "calls")
     report = repair(old, events, Client(service))
-    written = [{"folder": folder, **judge(text).flat()} for folder, text in lake_records(tmp_path / "old")]
+    written = [{"folder": folder, **examine(text).flat()} for folder, text in lake_records(tmp_path / "old")]
     assert_same_rows(report.drop("action"), written)
     called = {(row.rs, row.source_ts_ms, row.ord) for row in report.collect() if row.action in ("repaired", "inserted")}
     mended = visible_files(tmp_path / "old")
@@ -107,8 +107,9 @@ def test_a_rerun_replaces_its_day_and_opens_no_other_file(spark, tmp_path):
     put(tmp_path / "in/c.gz", b"opening this would fail")
     rerun = backfill(tmp_path / "in", arrivals, lake, tmp_path / "second", Client(service), date(2024, 12, 31))
 
-    assert [(folder, judge(text).flat()["after_doc"]) for folder, text in lake_records(tmp_path / "lake")] == [
+    assert [(folder, examine(text).flat()["after_doc"]) for folder, text in lake_records(tmp_path / "lake")] == [
         ("year=2024/month=12/day=31/hour=05", token("corrected")),
         ("year=2025/month=01/day=01/hour=00", token("c.gz")),
     ]
-    assert (visible_files(tmp_path / "lake/year=2025"), service.calls(), rerun.quarantine.read().count()) == (other_day, 4, 1)
+    assert visible_files(tmp_path / "lake/year=2025") == other_day
+    assert (service.calls(), rerun.quarantine.read().count()) == (4, 1)

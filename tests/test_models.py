@@ -21,7 +21,8 @@ DAY, HOUR = timedelta(days=1), timedelta(hours=1)
 def split(traces):
     distinct = {call["call_id"]: call for call in traces}.values()
     cut = max(call["started_at"] for call in distinct) - DAY
-    return [call for call in distinct if call["started_at"] <= cut], [call for call in distinct if call["started_at"] > cut]
+    earlier = [call for call in distinct if call["started_at"] <= cut]
+    return earlier, [call for call in distinct if call["started_at"] > cut]
 
 
 def test_the_forecast_beats_the_mean(spark, sample_tables):
@@ -62,7 +63,8 @@ def test_the_latency_model_beats_each_urls_median(spark, sample_tables):
     assert_same_rows(calls.learn_call_latency(spark, sample_tables.folder), rows)
 
     error = mean(abs(math.log1p(row.pop("predicted_ms")) - math.log1p(row["latency_ms"])) for row in rows)
-    assert error < 0.9 * mean(abs(math.log1p(medians[call["url"]]) - math.log1p(call["latency_ms"])) for call in held_out)
+    baseline = mean(abs(math.log1p(medians[call["url"]]) - math.log1p(call["latency_ms"])) for call in held_out)
+    assert error < 0.9 * baseline
     assert_same_rows(rows, held_out)
 
 
@@ -80,7 +82,8 @@ def test_the_risk_model_ranks_failures_above_successes(spark, sample_tables):
 @pytest.mark.parametrize("earlier_calls", [0, 1, 3])
 def test_models_cope_with_next_to_nothing_to_learn_from(spark, earlier_calls):
     call = {"attempt": 1, "url": "old", "started_at": START}
-    traces = [{**call, "call_id": at, "latency_ms": 9 * at, "status": (200, 200, 503)[at]} for at in range(earlier_calls)]
+    statuses = (200, 200, 503)[:earlier_calls]
+    traces = [{**call, "call_id": at, "latency_ms": 9 * at, "status": status} for at, status in enumerate(statuses)]
     traces.append({**call, "call_id": 9, "url": "new", "started_at": START + DAY, "latency_ms": 5, "status": 200})
     (latency,) = call_models.backtest_latency(frame(spark, "call_traces", traces)).collect()
     (risk,) = call_models.backtest_retry_risk(frame(spark, "call_traces", traces)).collect()

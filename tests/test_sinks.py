@@ -18,16 +18,14 @@ from tests.support.folders import crash_on_move, lake_lines, visible_files
 from tests.support.tables import frame
 
 
-def numbered_lines(spark, count, folder=F.lit, partitions=4):
-    return spark.range(0, count, 1, partitions).select(folder("a").alias("folder"), F.sha2(F.hex("id"), 512).alias("line"))
-
-
-def in_three_folders(_):
-    return F.concat(F.lit("x=1/y="), (F.col("id") % 3).cast("string"))
+def numbered_lines(spark, count, folders=1):
+    folder = F.concat(F.lit("x=1/y="), (F.col("id") % folders).cast("string"))
+    return spark.range(0, count, 1, 4).select(folder.alias("folder"), F.sha2(F.hex("id"), 512).alias("line"))
 
 
 def test_envelopes_land_as_gzip_json_lines_in_the_current_hour(spark, tmp_path):
-    envelopes = frame(spark, "change_events", [event(1, after_doc="é\n"), event(2)]).withColumn("payload", event_payload())
+    events = frame(spark, "change_events", [event(1, after_doc="é\n"), event(2)])
+    envelopes = events.withColumn("payload", event_payload())
     began = datetime.now(UTC)
     Lake(spark, tmp_path).write_envelopes(envelopes)
     ((path, content),) = visible_files(tmp_path).items()
@@ -53,9 +51,11 @@ def test_files_roll_near_the_target_size(spark, tmp_path, regroup):
 
 
 def test_files_are_split_again_where_large_lines_come_together(spark, tmp_path):
-    noise = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(40)), lambda at: F.sha2(F.hex(F.col("id") * 99 + at), 512)), "")
-    huge = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(2000)), lambda at: F.sha2(F.hex(at), 512)), "")
-    line = F.when(F.col("id") == 3000, huge).when(F.col("id") > 5800, noise).otherwise(F.hex("id"))
+    def noise(hashes):
+        numbers = F.sequence(F.col("id") * 10_000, F.col("id") * 10_000 + hashes - 1)
+        return F.array_join(F.transform(numbers, lambda number: F.sha2(F.hex(number), 512)), "")
+
+    line = F.when(F.col("id") == 3000, noise(2000)).when(F.col("id") > 5800, noise(40)).otherwise(F.hex("id"))
     lines = spark.range(0, 6000, 1, 1).select(F.lit("hour=07").alias("folder"), line.alias("line"))
     Lake(spark, tmp_path, file_bytes=30_000).write(lines, regroup=False)
     for path, content in visible_files(tmp_path).items():
@@ -73,6 +73,13 @@ def test_a_hot_folder_of_equal_lines_is_shared_among_tasks(spark, tmp_path):
     assert len({task for folder, task in tasks if folder.startswith("cold")}) == 1
 
 
+def test_any_folder_name_survives(spark, tmp_path):
+    folders = ["", "07", "a b/c=%41"]
+    lines = spark.range(1).select(F.explode(F.lit(folders)).alias("folder"), F.lit("x").alias("line"))
+    Lake(spark, tmp_path).write(lines)
+    assert sorted(row.folder for row in Lake(spark, tmp_path).read().collect()) == folders
+
+
 def test_a_named_write_happens_once(spark, tmp_path):
     for _ in range(2):
         Lake(spark, tmp_path).write(numbered_lines(spark, 10), "night")
@@ -81,13 +88,15 @@ def test_a_named_write_happens_once(spark, tmp_path):
 
 def test_many_files_are_published_by_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(lake_module, "_MOVES_PER_TASK", 2)
-    Lake(spark, tmp_path, file_bytes=2000).write(numbered_lines(spark, 300, in_three_folders))
+    Lake(spark, tmp_path, file_bytes=2000).write(numbered_lines(spark, 300, folders=3))
     assert len(visible_files(tmp_path)) > 6 and len(lake_lines(tmp_path)) == 300
 
 
-@pytest.mark.parametrize(("target", "survivors", "seen"), [("_pending/", 0, 0), ("x=1/", 1, 10), ("_committed/", 0, 30)])
+@pytest.mark.parametrize(
+    ("target", "survivors", "seen"), [("_pending/", 0, 0), ("x=1/", 1, 10), ("_committed/", 0, 30)]
+)
 def test_a_write_that_stops_anywhere_ends_up_exactly_once(spark, tmp_path, target, survivors, seen):
-    lake, lines = Lake(spark, tmp_path), numbered_lines(spark, 30, in_three_folders)
+    lake, lines = Lake(spark, tmp_path), numbered_lines(spark, 30, folders=3)
     with crash_on_move(target, survivors):
         lake.write(lines, "night")
     assert lake.read().count() == len(lake_lines(tmp_path)) == seen
@@ -97,11 +106,14 @@ def test_a_write_that_stops_anywhere_ends_up_exactly_once(spark, tmp_path, targe
 
 def test_a_table_takes_each_batch_once_and_merges_as_it_grows(spark, tmp_path):
     def open_table():
-        return BatchTable(spark, tmp_path, "key bigint, n bigint", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+        return BatchTable(
+            spark, tmp_path, "key bigint, n bigint", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+        )
 
     assert open_table().read().count() == 0
     batch = spark.range(3).select(F.col("id").alias("key"), F.lit(1).alias("n"))
-    assert [open_table().add(batch, batch_id) for batch_id in (0, 1, 1, 2, 0, 3)] == [True, True, False, True, False, True]
+    taken = [open_table().add(batch, batch_id) for batch_id in (0, 1, 1, 2, 0, 3)]
+    assert taken == [True, True, False, True, False, True]
     merged = open_table().read()
     assert sorted(merged.collect()) == [(0, 4), (1, 4), (2, 4)]
     assert not any("batch-0-" in path for path in merged.inputFiles())

@@ -54,7 +54,8 @@ def test_group_stats_reach_every_row_without_gathering_the_hot_key(spark, rows):
     unaided = spark.newSession()
     unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     unaided.conf.set("spark.sql.adaptive.enabled", "false")
-    joined = skew.with_group_stats(unaided.createDataFrame(rows.toArrow()), ["key"], ["id"], F.min("value").alias("least"))
+    same_rows = unaided.createDataFrame(rows.toArrow())
+    joined = skew.with_group_stats(same_rows, ["key"], ["id"], F.min("value").alias("least"))
     assert_same_rows(joined, rows_of(rows.withColumn("least", F.min("value").over(Window.partitionBy("key")))))
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < ROWS / 4
 

@@ -1,7 +1,7 @@
 """Jobs on the typed streams give the same results whatever the order of arrival, the batches and the crashes."""
 
 import random
-from datetime import timedelta
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from cloakfeed.sinks.lake import Lake
 from cloakfeed.streaming.dead_letters import DeadLetterJob, Replay
 from cloakfeed.streaming.feed import CachingJob, CurrentDocumentsJob, DeduplicatingJob
 from cloakfeed.streaming.monitors import ActivePeriodsJob, ErrorRateJob, EventTimeJob, HourlyCountsJob, UnansweredJob
-from tests.support.awkward import START, START_MS, event
+from tests.support.awkward import START_MS, event
 from tests.support.brute_force import grouped, masked, token
 from tests.support.folders import crash_after_writing, crash_on_move, deliver, lake_lines
 from tests.support.services import CountingService
@@ -63,7 +63,7 @@ def test_each_distinct_document_costs_one_call(run_roughly, awkward_tables, serv
 
 def test_late_changes_neither_overwrite_nor_revive(run_roughly, awkward_tables):
     current = {}
-    for change in sorted(awkward_tables["change_events"], key=lambda row: (row["source_ts_ms"], row["ord"], row["event_id"])):
+    for change in sorted(awkward_tables["change_events"], key=itemgetter("source_ts_ms", "ord", "event_id")):
         if change["op"] == "d":
             current.pop(change["doc_id"], None)
         elif change["op"] in ("c", "r", "u") and None not in (change["doc_id"], change["after_doc"]):
@@ -113,14 +113,16 @@ class Fickle(Service):
 
 
 def test_a_crash_between_the_two_outputs_puts_no_change_in_both_or_neither(spark, tmp_path):
-    stream = deliver(spark, tmp_path / "in", "change_events", [event(number, after_doc="secret") for number in range(200)])
+    events = [event(number, after_doc="secret") for number in range(200)]
+    stream = deliver(spark, tmp_path / "in", "change_events", events)
     job = DeadLetterJob(Lake(spark, tmp_path / "lake"), tmp_path / "progress", Client(Fickle()), stream.schema)
     with crash_on_move("_pending/"):
         job.drain(stream)
     job.drain(stream)
     assert sorted(row.event_id for row in job.destinations().collect()) == list(range(200))
     assert not any("secret" in text or "error page" in text for text in lake_lines(tmp_path / "lake"))
-    assert job.dead_letters.read().select("reason", "attempts", "after_doc").distinct().collect() == [("rejected", 1, "secret")]
+    dead_letters = job.dead_letters.read().select("reason", "attempts", "after_doc")
+    assert dead_letters.distinct().collect() == [("rejected", 1, "secret")]
 
 
 def test_a_stopped_replay_goes_on_from_its_dead_letters(spark, tmp_path):
