@@ -36,7 +36,7 @@ _BAD_TYPE = ("", "")
 _REMEMBERED_DESCRIPTORS = 4096
 
 
-def screen(line: Column, *findings: str) -> Column:
+def screen(line: Column, *findings: str, drop_unknown_keys: bool = False) -> Column:
     """A struct of the chosen findings about each line.
 
     ``reason``
@@ -50,10 +50,11 @@ def screen(line: Column, *findings: str) -> Column:
         The canonical JSON of a valid line's descriptor, with every key at every depth.
     ``unknown_keys``
         The distinct keys that the format lacks, each with the kind of object that holds it.
+        They make a line invalid unless ``drop_unknown_keys`` is set.
     """
 
     def screen_lines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(LineScreen(findings), batches)
+        return map(LineScreen(findings, drop_unknown_keys), batches)
 
     result_type = from_arrow_type(pa.struct({name: FINDINGS[name] for name in findings}))
     # Otherwise the optimizer would copy the call into every filter on its result.
@@ -63,8 +64,9 @@ def screen(line: Column, *findings: str) -> Column:
 class LineScreen:
     """Screens Arrow arrays of lines, remembering the descriptors that it has seen."""
 
-    def __init__(self, findings: Sequence[str]):
+    def __init__(self, findings: Sequence[str], drop_unknown_keys: bool = False):
         self._findings = findings
+        self._drop_unknown_keys = drop_unknown_keys
         self._descriptors: dict[bytes, tuple[str | None, set]] = {}
         # Numbers stay bytes: that keeps their spelling and tells them from strings.
         self._decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
@@ -103,13 +105,14 @@ class LineScreen:
         descriptor, problems = self._descriptor(envelope.pop("schema", None))
         problems = set(problems)
         payload = _bind("envelope", envelope, problems)["payload"]
-        if unknown := problems - {_BAD_TYPE}:
-            return {"reason": "unknown_field", "unknown_keys": [(kind, _utf8(key)) for kind, key in sorted(unknown)]}
-        if problems:
-            return {"reason": "bad_type"}
+        found: dict[str, Any] = {"unknown_keys": [(kind, _utf8(key)) for kind, key in sorted(problems - {_BAD_TYPE})]}
+        if found["unknown_keys"] and not self._drop_unknown_keys:
+            return found | {"reason": "unknown_field"}
+        if _BAD_TYPE in problems:
+            return found | {"reason": "bad_type"}
         if payload is None or payload["source"] is None:
-            return {"reason": "missing_field"}
-        found = {"descriptor": descriptor, "payload": json.dumps(payload), "fills_line": fills_line}
+            return found | {"reason": "missing_field"}
+        found |= {"descriptor": descriptor, "payload": json.dumps(payload), "fills_line": fills_line}
         if "written_payload" in self._findings:
             found["written_payload"] = _utf8(_as_written(envelope["payload"]))
         return found

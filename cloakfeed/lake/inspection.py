@@ -26,16 +26,17 @@ def unsound_documents(records: DataFrame, *keep: str) -> DataFrame:
     an ``error_page`` or ``other``.
     """
     allow_repeated_keys(records.sparkSession)
-    text, document = F.col("payload.after"), F.col("document")
+    text, document = F.col("text"), F.col("document")
     finding = (
-        F.when((F.size(document) == 1) & string_value(document["token"]).isNotNull(), None)
+        F.when(text.isNull() | ((F.size(document) == 1) & string_value(document["token"]).isNotNull()), None)
         .when(text == "", "empty")
         .when(F.map_contains_key(document, "_id"), "unmasked")
         .when(F.map_contains_key(document, "error") | text.startswith("<"), "error_page")
         .otherwise("other")
     )
     # Nearly all documents are tokens in their usual spelling, and those need no parsing.
-    suspect = records.where(~text.rlike(r'\A\{"token":"[\w-]*"\}\z'))
+    after = F.col("payload.after")
+    suspect = records.withColumn("text", F.when(~after.rlike(r'\A\{"token":"[\w-]*"\}\z'), after))
     return suspect.withColumn("document", parse_object(text)).select(
         *keep,
         F.explode(F.array_compact(F.array(finding))).alias("finding"),

@@ -30,18 +30,21 @@ def drift(envelopes: DataFrame) -> DataFrame:
     A layout is the set of path, type and optionality of all fields; one that returns gets no new row.
     Envelopes without a source time cannot be placed and are left out. Ties go by least ``line_id``.
     """
-    changed_ms = F.col("payload.source.ts_ms")
+    changed_ms = F.nullif("payload.source.ts_ms", F.lit(0))
     usage = (
         F.min("first_ms").alias("first_ms"),
         F.max("last_ms").alias("last_ms"),
         F.min("line_id").alias("line_id"),
         F.sum("lines").alias("lines"),
     )
+    # Undated envelopes count as nothing instead of being filtered out, which would parse every payload twice.
+    uses = envelopes.select("schema", "line_id", changed_ms.alias("first_ms"), changed_ms.alias("last_ms"))
+    is_dated = F.col("first_ms").isNotNull()
     by_descriptor = (
-        envelopes.where(F.col("schema").isNotNull() & (changed_ms != 0))
-        .withColumns({"first_ms": changed_ms, "last_ms": changed_ms, "lines": F.lit(1)})
+        uses.withColumns({"line_id": F.when(is_dated, F.col("line_id")), "lines": is_dated.cast("int")})
         .groupBy("schema")
         .agg(*usage)
+        .where(F.col("lines") > 0)
     )
     entries = F.arrays_zip("tree.fields.path", "tree.fields.field_type", "tree.fields.is_optional")
     layouts = (

@@ -100,6 +100,20 @@ def decode(lines: DataFrame, descriptors: bool = True) -> DataFrame:
     return decode_all(lines, descriptors).where(F.col("reason").isNull()).drop("line", "reason")
 
 
+def salvage(lines: DataFrame) -> DataFrame:
+    """The lines whose only fault is unknown keys, with ``line`` rewritten without those ``dropped_keys``.
+
+    One new key from an upgraded connector sends all of its changes to the quarantine. This makes them fit
+    to land again. The values are dropped rather than kept, since nothing would mask them.
+    """
+    found = screen(F.col("line"), "unknown_keys", "payload", "descriptor", drop_unknown_keys=True)
+    screened = lines.select("*", found.alias("found")).select(*lines.columns, "found.*")
+    mendable = type_payloads(screened.where(F.col("payload").isNotNull() & (F.size("unknown_keys") > 0)))
+    dropped = F.transform("unknown_keys", lambda key: F.concat_ws(".", key.object_kind, key.key_name))
+    rewritten = mendable.withColumn("line", encode(F.col("payload"), F.col("descriptor")))
+    return rewritten.select(*lines.columns, dropped.alias("dropped_keys"))
+
+
 def type_payloads(screened: DataFrame) -> DataFrame:
     """Turn the screened text in ``payload`` into the struct, with the format's defaults filled in."""
     parsed = screened.withColumn("payload", F.from_json("payload", spark_type("payload"), _READ_EXACTLY))

@@ -23,7 +23,7 @@ def forecast_calls(events: DataFrame) -> DataFrame:
     hour_ms, calls = F.col("hour_ms"), F.col("calls")
     documents = events.where(F.col("after_doc").isNotNull())
     counted = materialize(documents.groupBy("db", _arrival_hour()).agg(F.count("*").alias("calls")))
-    hours, last_ms = _every_hour(counted, "db")
+    hours, _, last_ms = _every_hour(counted, "db")
     hours = hours.fillna(0, ["calls"])
 
     training = hours.where(hour_ms <= last_ms - DAY_MS)
@@ -47,12 +47,12 @@ def feed_anomalies(events: DataFrame, threshold: float = 3.5) -> DataFrame:
     capture lag, ``replay`` for the share of changes that it had sent before, and ``deletes`` or
     ``snapshot`` for the share of those operations. ``observed`` and ``expected`` are in those units.
     """
-    hours, _ = _every_hour(materialize(_shard_hours(events)), "rs")
+    hours, first_ms, last_ms = _every_hour(materialize(_shard_hours(events)), "rs")
     hours = hours.fillna(0, ["events"])
     count = F.col("events")
     shard = Window.partitionBy("rs")
 
-    def signal(above: str, below: str | None, observed: Column, expected: Column, departure: Column) -> Column:
+    def signal(above: str, below: Column | None, observed: Column, expected: Column, departure: Column) -> Column:
         name = F.when(departure > 0, above).otherwise(F.lit(below))
         return F.struct(name, observed.cast("double"), expected.cast("double"), departure)
 
@@ -63,9 +63,11 @@ def feed_anomalies(events: DataFrame, threshold: float = 3.5) -> DataFrame:
         departure = 2 * F.sqrt(count) * (F.asin(F.sqrt(observed)) - F.asin(F.sqrt(expected)))
         return signal(name, None, observed, expected, departure)
 
+    # The feed covers its first and its last hour only in part, so little volume there is no stall.
+    is_whole_hour = ~F.col("hour_ms").isin(first_ms, last_ms)
     lag, usual_lag = F.col("lag_ms"), F.median("lag_ms").over(shard)
     signals = F.array(
-        signal("flood", "stall", count, F.col("usual"), 2 * (F.sqrt(count) - F.sqrt("usual"))),
+        signal("flood", F.when(is_whole_hour, "stall"), count, F.col("usual"), 2 * (F.sqrt(count) - F.sqrt("usual"))),
         signal("lag", None, lag, usual_lag, (F.log1p(lag) - F.log1p(usual_lag)) * F.log1p(count) / 2),
         share_signal("replay", "repeats"),
         share_signal("deletes", "deletes"),
@@ -101,12 +103,12 @@ def _shard_hours(events: DataFrame) -> DataFrame:
     return totals.join(fresh, ["rs", "hour_ms"], "left").withColumn("repeats", repeats)
 
 
-def _every_hour(hourly: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """``hourly`` with a row for every key and every hour from its first to its last, and that last hour."""
+def _every_hour(hourly: DataFrame, key: str) -> tuple[DataFrame, int, int]:
+    """``hourly`` with a row for every key and every hour from its first to its last, and those two hours."""
     first_ms, last_ms = (end or 0 for end in hourly.agg(F.min("hour_ms"), F.max("hour_ms")).first())
     calendar = F.sequence(F.lit(first_ms).cast("long"), F.lit(last_ms), F.lit(HOUR_MS))
     grid = hourly.select(key).distinct().withColumn("hour_ms", F.explode(calendar))
-    return grid.join(hourly, [key, "hour_ms"], "left"), last_ms
+    return grid.join(hourly, [key, "hour_ms"], "left"), first_ms, last_ms
 
 
 def _with_usual(hours: DataFrame, history: DataFrame, key: str, value: Column) -> DataFrame:

@@ -1,9 +1,9 @@
 """Source transactions: their members, and the groups in which they can be replayed side by side."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakfeed.operators.skew import with_group_stats
+from cloakfeed.operators.skew import SLICE, slice_by_value, with_group_stats
 from cloakfeed.session import materialize
 
 
@@ -20,22 +20,32 @@ def transaction_members(events: DataFrame) -> DataFrame:
 def assemble(events: DataFrame) -> DataFrame:
     """One row per transaction, with its members' ids in order and whether any before the last is lost.
 
-    The list is the only part that grows with a transaction, and Spark does not build it unless it is
-    selected. ``transaction_members`` gives the same ids as rows.
+    A long transaction is sorted in slices on many tasks, and only its finished runs of ids are joined up.
+    For one too long for a single row, ``transaction_members`` gives the same ids as rows.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("total_order", "event_id")))
-    return (
-        transaction_members(events)
-        .groupBy("txn_id")
+
+    def in_order_of(key: str, value: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(key, value)))[value]
+
+    runs = (
+        slice_by_value(transaction_members(events), "total_order")
+        .groupBy("txn_id", SLICE)
         .agg(
-            F.count("*").alias("members"),
-            in_order["event_id"].alias("event_ids"),
+            in_order_of("total_order", "event_id").alias("event_ids"),
             F.max("total_order").alias("highest_order"),
-            (F.count("*") < F.max("total_order")).alias("has_gap"),
-            F.size(F.collect_set(F.struct("db", "coll"))).cast("long").alias("collections"),
+            F.collect_set(F.struct("db", "coll")).alias("collections"),
             F.min("source_ts_ms").alias("first_source_ms"),
         )
     )
+    members = F.sum(F.size("event_ids"))
+    return runs.groupBy("txn_id").agg(
+        members.alias("members"),
+        F.flatten(in_order_of(SLICE, "event_ids")).alias("event_ids"),
+        F.max("highest_order").alias("highest_order"),
+        (members < F.max("highest_order")).alias("has_gap"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("collections")))).cast("long").alias("collections"),
+        F.min("first_source_ms").alias("first_source_ms"),
+    )
 
 
 def replay_groups(events: DataFrame) -> DataFrame:

@@ -65,6 +65,11 @@ def unknown_key_census(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.unknown_keys(_lines(spark, sf_dir))
 
 
+def salvage_refused_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines that were refused only for unknown keys, made valid by dropping those keys."""
+    return envelopes.salvage(_lines(spark, sf_dir))
+
+
 def redelivered_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The files that repeat an earlier file's content, and so would land twice."""
     return quality.redeliveries(read_table(spark, sf_dir, "change_lines"), read_table(spark, sf_dir, "landing_files"))

@@ -73,6 +73,11 @@ def assemble_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return transactions.assemble(_events(spark, sf_dir))
 
 
+def transaction_members(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The members of the source transactions as rows, which suits transactions of any length."""
+    return transactions.transaction_members(_events(spark, sf_dir))
+
+
 def transaction_replay_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The groups of transactions that can be replayed independently."""
     return transactions.replay_groups(_events(spark, sf_dir))

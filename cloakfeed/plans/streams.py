@@ -12,7 +12,7 @@ from cloakfeed.streaming.monitors import ActivePeriodsJob, ErrorRateJob, HourlyC
 def stage_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per connector, what goes into the service call and what comes out of it."""
     job = AuditJob(spark, work_folder(spark, "audit"), Client(TokenStandIn()))
-    job.drain(stream_table(spark, sf_dir, "change_lines", spread=True))
+    job.drain(stream_table(spark, sf_dir, "change_lines", spread=True).select("line"))
     return job.audit.read()
 
 

@@ -26,7 +26,9 @@ from cloakfeed.storage import Folder
 
 DEFAULT_FILE_BYTES = 1 << 20
 
+_BEST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_COMPRESSION"}
 _FILES_PER_TASK = 16
+_MAX_BROADCAST_FOLDERS = 200_000
 _SAMPLE_LINES = 5000
 _SAMPLE_LINES_PER_TASK = 1000
 _MOVES_PER_TASK = 1000
@@ -58,8 +60,12 @@ class Lake:
     def recover(self) -> None:
         """Finish the writes that were committed but stopped before all their files were in place."""
         for commit in self.root.files("_pending"):
-            if not commit.startswith("."):
+            try:
                 self._publish(commit)
+            except OSError:
+                # Its own writer may be alive after all, and have finished it in the meantime.
+                if not self.root.exists(f"_committed/{commit}"):
+                    raise
 
     def write_envelopes(
         self, envelopes: DataFrame, clock: Column | None = None, commit: str | None = None, persist: bool = True
@@ -100,28 +106,28 @@ class Lake:
         self._publish(commit)
         self.root.discard_scratch(staging)
 
-    def _stage(self, lines: DataFrame, staging: str, regroup: bool) -> None:
+    def _stage(self, lines: DataFrame, staging: str, regroup: bool, most_per_file: float = math.inf) -> None:
         count = lines.count()
         if count == 0:
             return
-        per_file = max(1, int(self.file_bytes / _packed_bytes_per_line(lines, count)))
+        per_file = max(1, int(min(self.file_bytes / _packed_bytes_per_line(lines, count), most_per_file)))
         arranged = _regroup(lines, count, per_file) if regroup else lines.coalesce(math.ceil(count / per_file))
-        parts = self._write_parts(arranged, f"{staging}/parts/{per_file}", per_file)
-
-        # Spark rolls files by count. Where unusually large lines came together, their files are split.
-        while per_file > 1 and (bloated := {p: size for p, size in parts.items() if size > 2 * self.file_bytes}):
-            again = f"{staging}/bloated/{per_file}"
-            self._move([(part, f"{again}/{part.split('/', 4)[-1]}") for part in bloated])
-            per_file = max(1, per_file * self.file_bytes // max(bloated.values()))
-            rereads = self.spark.read.schema("line string, folder string").text(self.root.uri_of(again))
-            parts = self._write_parts(rereads, f"{staging}/parts/{per_file}", per_file)
-
-    def _write_parts(self, lines: DataFrame, target: str, per_file: int) -> dict[str, int]:
-        (
-            lines.write.partitionBy("folder")
-            .options(compression="gzip", maxRecordsPerFile=per_file, **{"zlib.compress.level": "BEST_COMPRESSION"})
-            .text(self.root.uri_of(target))
-        )
+        sizes = self._write_parts(arranged, staging, per_file)
+
+        # Spark rolls files by count. Where unusually large lines came together, their files are written again.
+        bloated = [part for part, size in sizes.items() if size > 2 * self.file_bytes]
+        if bloated and per_file > 1:
+            aside = f"{staging}/bloated/{per_file}"
+            self._move([(part, "/".join([aside, *part.split("/")[-2:]])) for part in bloated])
+            again = self.spark.read.schema("line string, folder string").text(self.root.uri_of(aside))
+            fills_a_file = F.octet_length("line") > self.file_bytes
+            self._write_parts(again.where(fills_a_file), staging, per_file=1)
+            self._stage(again.where(~fills_a_file), staging, regroup=False, most_per_file=per_file // 2)
+
+    def _write_parts(self, lines: DataFrame, staging: str, per_file: int) -> dict[str, int]:
+        target = f"{staging}/parts/{uuid.uuid4().hex}"
+        writer = lines.write.partitionBy("folder").options(maxRecordsPerFile=per_file, **_BEST_GZIP)
+        writer.text(self.root.uri_of(target))
         return self._parts(target)
 
     def _parts(self, under: str) -> dict[str, int]:
@@ -165,11 +171,13 @@ def _regroup(lines: DataFrame, count: int, per_file: int) -> DataFrame:
     cores = lines.sparkSession.sparkContext.defaultParallelism
     per_task = max(per_file, min(_FILES_PER_TASK * per_file, count // cores))
     tasks = math.ceil(count / per_task)
-    # Fewer than `tasks` folders can be that large, which bounds the broadcast.
+    if tasks == 1:
+        return lines.repartition(cores, "folder")
     large = lines.groupBy("folder").count().where(F.col("count") > per_task)
     shares = large.select("folder", F.ceil(F.col("count") / per_task).alias("shares"))
-    share = F.pmod(F.xxhash64(F.spark_partition_id(), "line"), "shares")
-    salted = lines.join(F.broadcast(shares), "folder", "left").select("folder", "line", share.alias("share"))
+    # There are fewer large folders than tasks, which bounds the broadcast.
+    shared = lines.join(F.broadcast(shares) if tasks <= _MAX_BROADCAST_FOLDERS else shares, "folder", "left")
+    salted = shared.withColumn("share", F.pmod(F.xxhash64(F.spark_partition_id(), "line"), "shares")).drop("shares")
     return salted.repartition(max(tasks, cores), "folder", "share").drop("share")
 
 

@@ -96,7 +96,7 @@ class BatchTable:
         self._root.write(f"_commits/{commit.marker}")
 
     def _commits(self) -> list[_Commit]:
-        markers = (name.split(".") for name in self._root.files("_commits") if not name.startswith("."))
+        markers = (name.split(".") for name in self._root.files("_commits"))
         return sorted(_Commit(int(batch_id), attempt, kind, int(size)) for batch_id, attempt, kind, size in markers)
 
     def _live_commits(self) -> list[_Commit]:

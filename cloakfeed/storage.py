@@ -36,10 +36,14 @@ class Folder:
         return self._system.get_file_info(self._locate(relative)).type != fs.FileType.NotFound
 
     def files(self, relative: str = "") -> dict[str, int]:
-        """The size of each file at any depth under ``relative``, by its path from there."""
+        """The size of each file at any depth under ``relative``, by its path from there.
+
+        Names that start with a dot, which are drafts and checksums, are left out.
+        """
         base = self._locate(relative)
         found = self._system.get_file_info(fs.FileSelector(base, allow_not_found=True, recursive=True))
-        return {entry.path[len(base) + 1 :]: entry.size for entry in found if entry.is_file}
+        files = (entry for entry in found if entry.is_file and not entry.base_name.startswith("."))
+        return {entry.path[len(base) + 1 :]: entry.size for entry in files}
 
     def create(self, relative: str = "") -> None:
         """Make a folder, unless it is there."""

@@ -75,10 +75,13 @@ class CachingJob(_CallingJob):
         self.answers = self.table("answers", "document binary, answer string, asked_by bigint", lambda rows: rows)
         self.masked = self.table("masked", "event_id bigint, after_doc string, called boolean")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("event_id", "after_doc", digest(F.col("after_doc")).alias("document"))
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
         if self.masked.has(batch_id):
             return
-        with persisted(batch.select("event_id", "after_doc", digest(F.col("after_doc")).alias("document"))) as events:
+        with persisted(batch) as events:
             questions = (
                 events.where(F.col("document").isNotNull())
                 .groupBy("document")
@@ -115,8 +118,11 @@ class CurrentDocumentsJob(_CallingJob):
             _newest_states,
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return whole_document_changes(stream)
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self._states.add(mask_column(_newest_states(whole_document_changes(batch)), self._client), batch_id)
+        self._states.add(mask_column(_newest_states(batch), self._client), batch_id)
 
     def documents(self) -> DataFrame:
         """The documents that exist, each with the change that decided its state."""

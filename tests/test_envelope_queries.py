@@ -1,5 +1,7 @@
 """The queries on raw lines against brute force."""
 
+import dataclasses
+
 from cloakfeed.plans import envelopes, streams
 from tests.support.brute_force import all_fields, compact, grouped, is_visible, json_value, masked, size
 from tests.support.tables import assert_same_rows
@@ -106,6 +108,15 @@ def test_unknown_keys(spark, tables):
     assert_same_rows(envelopes.unknown_key_census(spark, tables.folder), expected)
 
 
+def test_salvage(spark, tables):
+    expected = [
+        {**row, "line": compact(verdict.decoded), "dropped_keys": sorted(map(".".join, verdict.unknown_keys))}
+        for row in tables.lines
+        if (verdict := row["verdict"]).unknown_keys and dataclasses.replace(verdict, unknown_keys=set()).reason is None
+    ]
+    assert_same_rows(envelopes.salvage_refused_lines(spark, tables.folder), expected, line=json_value)
+
+
 def described(tables):
     return [(change, change["descriptor"]) for change in tables.changes if change["descriptor"]]
 

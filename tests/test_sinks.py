@@ -61,6 +61,8 @@ def test_files_are_split_again_where_large_lines_come_together(spark, tmp_path):
     for path, content in visible_files(tmp_path).items():
         assert path.startswith("hour=07/") and (len(content) <= 60_000 or gzip.decompress(content).count(b"\n") == 1)
     assert lake_lines(tmp_path) == sorted(row.line for row in lines.collect())
+    sizes = list(map(len, visible_files(tmp_path).values()))
+    assert sum(sizes) / len(sizes) > 30_000 / 4
 
 
 def test_a_hot_folder_of_equal_lines_is_shared_among_tasks(spark, tmp_path):

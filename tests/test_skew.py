@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cloakfeed.operators import skew
-from cloakfeed.operators.transactions import replay_groups
+from cloakfeed.operators.transactions import assemble, replay_groups
 from tests.support.awkward import event
 from tests.support.tables import assert_same_rows, frame, rows_of
 
@@ -67,6 +67,13 @@ def test_only_a_table_that_measures_small_is_broadcast(rows, monkeypatch, capsys
         assert ("broadcast" in capsys.readouterr().out) == is_hinted
 
 
+def test_a_long_transaction_is_assembled_in_order(spark):
+    places = random.Random(11).sample(range(1, 100_000), 500)
+    events = [event(-place, coll=str(place % 3), txn={"id": "long", "total_order": place}) for place in places]
+    (row,) = assemble(frame(spark, "change_events", events)).collect()
+    assert (row.event_ids, row.members, row.collections) == ([-place for place in sorted(places)], 500, 3)
+
+
 def test_a_long_chain_of_transactions_is_one_group(spark):
     names = random.Random(9).sample([f"t{number:03}" for number in range(200)], 200)
     touches = [(name, place + side) for place, name in enumerate(names) for side in (0, 1)]
