@@ -40,16 +40,19 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     out over all cores. Larger tables are never shuffled for it.
     """
     table = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    return table.repartition(spark.sparkContext.defaultParallelism) if spread and _leaves_cores_idle(table) else table
+    return _deal_out(table) if spread and _leaves_cores_idle(table) else table
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """One table as a stream, which also delivers files that are added to it later."""
     # Spark streams only directories and patterns; braces make a pattern that fits a single file as well.
     stream = spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
-    if spread and _leaves_cores_idle(read_table(spark, folder, name)):
-        return stream.repartition(spark.sparkContext.defaultParallelism)
-    return stream
+    return _deal_out(stream) if spread and _leaves_cores_idle(read_table(spark, folder, name)) else stream
+
+
+def _deal_out(table: DataFrame) -> DataFrame:
+    """By the id in the first column, since dealing rows out in turn would make Spark sort them first."""
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, table.columns[0])
 
 
 def _leaves_cores_idle(table: DataFrame) -> bool:

@@ -3,8 +3,10 @@
 import posixpath
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import quote
 
 from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
@@ -63,14 +65,12 @@ class Folder:
 
     def open_new(self, relative: str) -> NativeFile:
         """A stream that writes a file byte for byte."""
-        self.create(posixpath.dirname(relative))
-        return self._system.open_output_stream(self._locate(relative), compression=None)
+        return self._put(relative, lambda path: self._system.open_output_stream(path, compression=None))
 
     def move(self, source: str, target: str) -> None:
         """Rename a file. Doing it a second time is harmless, so retried tasks may."""
-        self.create(posixpath.dirname(target))
         try:
-            self._system.move(self._locate(source), self._locate(target))
+            self._put(target, lambda path: self._system.move(self._locate(source), path))
         except OSError:
             if self.exists(source) or not self.exists(target):
                 raise
@@ -79,11 +79,19 @@ class Folder:
         """Remove a scratch folder that the caller has itself just made."""
         self._system.delete_dir(self._locate(relative))
 
+    def _put[Result](self, relative: str, make: Callable[[str], Result]) -> Result:
+        """Make a file, and its folder only if that turns out to be needed. On an object store it never is."""
+        try:
+            return make(self._locate(relative))
+        except OSError:
+            self.create(posixpath.dirname(relative))
+            return make(self._locate(relative))
+
     @cached_property
     def _resolved(self) -> tuple[fs.FileSystem, str]:
         if self.uri.startswith("file:"):
             return fs.LocalFileSystem(), self.path
-        return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.uri))
+        return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", self.uri), safe=":/@="))
 
     @property
     def _system(self) -> fs.FileSystem:
