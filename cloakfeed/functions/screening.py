@@ -33,7 +33,7 @@ _PAYLOAD_KEY = b',"payload":'
 _LEAST_PAYLOAD = b'{"source":{}}}'
 _PLAIN_ENDING = _PAYLOAD_KEY.decode() + plain_payload_pattern() + r"\}\z"
 _BAD_TYPE = ("", "")
-_REMEMBERED_DESCRIPTORS = 4096
+_MAX_REMEMBERED_BYTES = 16 << 20
 
 
 def screen(line: Column, *findings: str, drop_unknown_keys: bool = False) -> Column:
@@ -68,6 +68,7 @@ class LineScreen:
         self._findings = findings
         self._drop_unknown_keys = drop_unknown_keys
         self._descriptors: dict[bytes, tuple[str | None, set]] = {}
+        self._remembered_bytes = 0
         # Numbers stay bytes: that keeps their spelling and tells them from strings.
         self._decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
 
@@ -81,6 +82,7 @@ class LineScreen:
         # A plain payload is valid, so its line gets the same verdict with any other valid payload.
         by_head = [self._examine(head + _PAYLOAD_KEY + _LEAST_PAYLOAD) for head in heads.dictionary.to_pylist()]
         by_line = [self._examine(line) for line in lines.filter(pc.invert(is_plain)).to_pylist()]
+        # Findings are put together with the odd lines first; this is each line's place among them.
         input_order = pc.sort_indices(pc.sort_indices(is_plain))
 
         columns = []
@@ -88,6 +90,7 @@ class LineScreen:
             odd = pa.array([found.get(name) for found in by_line], FINDINGS[name])
             plain = pa.array([found.get(name) for found in by_head], FINDINGS[name]).take(heads.indices)
             if name in ("payload", "written_payload"):
+                # The payload that was cut off is the line's own, unless another envelope stands before it.
                 is_own = pa.array([found.get("fills_line", False) for found in by_head], pa.bool_())
                 plain = pc.if_else(is_own.take(heads.indices), payloads, plain)
             columns.append(pa.concat_arrays([odd, plain]).take(input_order))
@@ -120,8 +123,9 @@ class LineScreen:
     def _descriptor(self, value: Any) -> tuple[str | None, set]:
         key = marshal.dumps(value, 2)
         if key not in self._descriptors:
-            if len(self._descriptors) >= _REMEMBERED_DESCRIPTORS:
-                self._descriptors.clear()
+            if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
+                self._descriptors, self._remembered_bytes = {}, 0
+            self._remembered_bytes += len(key)
             problems: set = set()
             bound = _bind("descriptor", value, problems)
             is_wanted = bound is not None and "descriptor" in self._findings

@@ -1,7 +1,8 @@
 """Calling an external service from Spark tasks."""
 
-from cloakfeed.service.client import DEFAULT_URL, Client, LookupFailed
+from cloakfeed.service.client import DEFAULT_URL, Client
 from cloakfeed.service.http import HttpService
+from cloakfeed.service.lookups import LookupFailed
 from cloakfeed.service.protocol import BlockingService, Limits, Reply, Request, Service
 from cloakfeed.service.retry import RetryPolicy
 from cloakfeed.service.stand_in import RecordedStandIn, TokenStandIn

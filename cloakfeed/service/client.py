@@ -1,22 +1,16 @@
 """Service lookups as column expressions: concurrent, in input order, retried and under a deadline."""
 
-import asyncio
-import copy
-import math
-import time
-import zlib
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Any, Literal, NamedTuple
+from typing import Literal
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from cloakfeed.service.protocol import Limits, Reply, Request, Service
+from cloakfeed.service.lookups import RESULT, TaskLookups
+from cloakfeed.service.protocol import Limits, Service
 from cloakfeed.service.retry import RetryPolicy
 
 DEFAULT_URL = "http://localhost:8083/tokenize"
@@ -25,50 +19,6 @@ DEFAULT_TIMEOUT_S = 60
 CONNECTIONS_PER_LOOKUP = 2
 TIMEOUTS_PER_DEADLINE = 2
 
-_TOO_SHORT_TO_SHRINK = 256
-_JSON_HEADERS = {"Content-Type": "application/json"}
-_GZIP_HEADERS = {**_JSON_HEADERS, "Content-Encoding": "gzip"}
-
-_CALL = pa.struct(
-    {
-        "attempt": pa.int32(),
-        "status": pa.int32(),
-        "fault": pa.string(),
-        "ready_us": pa.int64(),
-        "sent_us": pa.int64(),
-        "done_us": pa.int64(),
-    }
-)
-_RESULT = pa.struct(
-    {
-        "outcome": pa.string(),
-        "body": pa.string(),
-        "status": pa.int32(),
-        "fault": pa.string(),
-        "attempts": pa.int32(),
-        "waited_ms": pa.int64(),
-        "elapsed_ms": pa.int64(),
-        "request_bytes": pa.int64(),
-        "calls": pa.list_(_CALL),
-    }
-)
-
-
-class _Result(NamedTuple):
-    outcome: str = "skipped"
-    body: str | None = None
-    status: int | None = None
-    fault: str | None = None
-    attempts: int = 0
-    waited_ms: int = 0
-    elapsed_ms: int = 0
-    request_bytes: int | None = None
-    calls: list[tuple] | None = None
-
-
-class LookupFailed(RuntimeError):
-    """A lookup was rejected, ran out of time or ran out of attempts."""
-
 
 @dataclass(frozen=True)
 class Client:
@@ -133,12 +83,11 @@ class Client:
 
     def post_each(self, *texts: Column) -> Column:
         """Post several texts per row through one pool. Gives the array of the answers' bodies."""
+        per_row = len(texts)
 
         def post_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            with _task_lookups(self, "POST") as settle:
-                for rows in batches:
-                    bodies = settle(rows.flatten()).field("body")
-                    yield pa.ListArray.from_arrays(pc.subtract(rows.offsets, rows.offsets[0]), bodies)
+            for results in TaskLookups(self, "POST").run(rows.flatten() for rows in batches):
+                yield pa.ListArray.from_arrays(range(0, len(results) + 1, per_row), results.field("body"))
 
         requests = F.array(*(self._request(text) for text in texts))
         return F.arrow_udf(post_texts, "array<string>").asNondeterministic()(requests)
@@ -149,101 +98,7 @@ class Client:
 
     def _look_up(self, method: str, request: Column) -> Column:
         def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            with _task_lookups(self, method) as settle:
-                yield from map(settle, batches)
+            return TaskLookups(self, method).run(batches)
 
         # Declared nondeterministic so that the optimizer never evaluates it twice for one row.
-        return F.arrow_udf(look_up, from_arrow_type(_RESULT)).asNondeterministic()(request)
-
-
-@contextmanager
-def _task_lookups(client: Client, method: str) -> Iterator[Callable[[pa.StructArray], pa.StructArray]]:
-    """Open the service for one task, and give a function from a batch of requests to its results.
-
-    A batch is settled before it is handed on, so a slow consumer never eats into a lookup's deadline.
-    """
-    service = copy.copy(client.service)
-    with asyncio.Runner() as runner:
-        service.open(client.limits)
-        try:
-            yield lambda requests: runner.run(_settle(client, service, method, requests))
-        finally:
-            service.close()
-
-
-async def _settle(client: Client, service: Service, method: str, requests: pa.StructArray) -> pa.StructArray:
-    results = [_Result()] * len(requests)
-    waiting = enumerate(zip(*(column.to_pylist() for column in requests.flatten())))
-    ready_us = time.time_ns() // 1000
-
-    async def fill_one_place() -> None:
-        for index, (text, earlier, context) in waiting:
-            if text is not None:
-                results[index] = await _look_up(client, service, method, text, earlier, context, ready_us)
-
-    await asyncio.gather(*(fill_one_place() for _ in range(min(client.capacity, len(requests)))))
-    return pa.array(results, _RESULT)
-
-
-async def _look_up(
-    client: Client, service: Service, method: str, text: str, earlier: int, context: Any, ready_us: int
-) -> _Result:
-    url, headers, body = (text, {}, None) if method == "GET" else (client.url, _JSON_HEADERS, text.encode())
-    request_bytes = len(body or b"")
-    if body is not None and client.gzip:
-        headers, body = _GZIP_HEADERS, _gzip(body)
-
-    deadline_ms = client.deadline_ms or math.inf
-    waits_ms = client.retry.waits_ms()
-    elapsed_ms = waited_ms = 0
-    calls = []
-    while True:
-        attempt = earlier + len(calls) + 1
-        time_left_s = (deadline_ms - elapsed_ms) / 1000 if client.has_deadline else None
-        sent_us, began_ns = time.time_ns() // 1000, time.monotonic_ns()
-        reply = await _attempt(service, Request(method, url, headers, body, attempt, time_left_s, context))
-        took_us = (time.monotonic_ns() - began_ns) // 1000
-        calls.append((attempt, reply.status, reply.fault, min(ready_us, sent_us), sent_us, sent_us + took_us))
-
-        elapsed_ms += took_us / 1000 if reply.latency_ms is None else reply.latency_ms
-        outcome = client.retry.outcome(reply.status, len(calls))
-        wait_ms = 0 if outcome else next(waits_ms)
-        elapsed_ms += wait_ms
-        if elapsed_ms > deadline_ms:
-            outcome, elapsed_ms = "expired", deadline_ms
-        if outcome:
-            break
-        await service.pause(wait_ms)
-        waited_ms += wait_ms
-        ready_us = time.time_ns() // 1000
-
-    if outcome != "ok" and client.on_error == "fail":
-        raise LookupFailed(f"{method} {url} {outcome} after attempt {attempt}: {reply.status or reply.fault}")
-    return _Result(
-        outcome,
-        reply.body.decode(errors="replace") if outcome == "ok" else None,
-        reply.status,
-        reply.fault,
-        attempt,
-        waited_ms,
-        int(elapsed_ms),
-        request_bytes,
-        calls if client.trace else None,
-    )
-
-
-async def _attempt(service: Service, request: Request) -> Reply:
-    try:
-        async with asyncio.timeout(request.time_left_s):
-            return await service.send(request) or Reply(None, fault="no result")
-    except Exception as error:
-        # Only the kind of error is kept: its message might quote the document.
-        return Reply(None, fault=type(error).__name__)
-
-
-def _gzip(data: bytes) -> bytes:
-    """A complete gzip stream, made with little effort: tables are sized to the text, and a tiny one is only framed."""
-    window_bits = min(max(len(data).bit_length() + 1, 9), zlib.MAX_WBITS)
-    level = zlib.Z_NO_COMPRESSION if len(data) < _TOO_SHORT_TO_SHRINK else zlib.Z_BEST_SPEED
-    compressor = zlib.compressobj(level, zlib.DEFLATED, 16 + window_bits, window_bits - 7)
-    return compressor.compress(data) + compressor.flush()
+        return F.arrow_udf(look_up, from_arrow_type(RESULT)).asNondeterministic()(request)

@@ -31,7 +31,7 @@ class _Commit(NamedTuple):
 class BatchTable:
     """Each batch is written to a folder of its own and then committed by a marker file.
 
-    Readers see whole batches only, and a replayed batch changes nothing.
+    Batch numbers must rise. Readers see whole batches only, and a replayed batch changes nothing.
 
     ``merge`` turns any mix of old and new rows into the table's rows, for instance by keeping the newest
     per key. A batch stores only its own rows and readers merge; once those outweigh the last whole copy,
@@ -84,9 +84,10 @@ class BatchTable:
         """Make ``rows`` the whole table, unless that batch is already in."""
         if self.has(batch_id):
             return
-        older = self._commits()
+        # One generation stays behind, since a reader may be just about to use it.
+        needless = set(self._commits()) - set(self._live_commits())
         self._commit(rows, batch_id, "whole")
-        for commit in older:
+        for commit in needless:
             self._root.move(f"_commits/{commit.marker}", f"_superseded/{commit.marker}")
 
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:

@@ -113,6 +113,18 @@ def test_other_rows_go_on_while_one_waits(spark):
     assert max(result.calls[0].done_us for result in others) < second.sent_us
 
 
+def test_a_straggler_does_not_hold_up_the_next_arrow_batch_nor_widen_the_capacity(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    client = Client(Scripted(), capacity=2, gzip=False, retry=RetryPolicy(first_wait_ms=1500), trace=True)
+    retried, *others = results(own, client.post, ["503 200", *["200"] * 29])
+    went_ahead = [result.calls[0].sent_us < retried.calls[1].sent_us for result in others]
+    assert went_ahead == [True] * 19 + [False] * 10
+
+    crowded = results(own, Client(Crowd(), capacity=7, gzip=False).post, map(str, range(100)))
+    assert max(json.loads(result.body)[1] for result in crowded) == 7
+
+
 def test_a_hanging_call_is_abandoned_at_twice_the_timeout(spark):
     client = Client(Sleeper(), timeout_s=0.5, gzip=False, on_error="mark", trace=True)
     hung, slow = results(spark, client.post, ["20", "0.6"])

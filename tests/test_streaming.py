@@ -137,3 +137,13 @@ def test_a_stopped_replay_goes_on_from_its_dead_letters(spark, tmp_path):
     assert replay.dead_letters.read().count() == 0
     decided = {row["event_id"]: (row["rounds"], row["after_doc"]) for row in rows_of(replay.output.read())}
     assert decided == {1: (1, token("a")), 2: (3, token("b"))}
+
+
+def test_a_jobs_dead_letters_can_be_replayed(spark, tmp_path):
+    stream = deliver(spark, tmp_path / "in", "change_events", [event(1, after_doc="a")])
+    impatient = Client(TokenStandIn(latency_ms=5000), timeout_s=0.01)
+    job = DeadLetterJob(Lake(spark, tmp_path / "lake"), tmp_path / "progress", impatient, stream.schema)
+    job.drain(stream)
+    replay = Replay(spark, tmp_path / "replay", Client(TokenStandIn()), stream.schema)
+    replay.run(job.dead_letters.read())
+    assert replay.output.read().select("event_id", "attempts", "after_doc").collect() == [(1, 2, token("a"))]
