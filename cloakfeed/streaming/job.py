@@ -5,10 +5,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cloakfeed.functions.times import YEAR_10000_MS
 from cloakfeed.session import run_through, set_default
 from cloakfeed.sinks.table import BatchTable
 from cloakfeed.storage import Folder
@@ -71,6 +73,17 @@ class StreamJob:
         return self.progress.read("identity").decode()
 
 
+def with_event_time(changes: DataFrame, changed_ms: Column) -> DataFrame:
+    """Add ``event_time``, and a watermark that follows the newest change without delay.
+
+    The watermark is the greatest time over all partitions, so an idle shard cannot hold it back. It
+    shows in the query's progress and drops nothing unless a stateful step follows. A time before 1970
+    or after 9999 gives null.
+    """
+    event_time = F.when(changed_ms.between(0, YEAR_10000_MS - 1), F.timestamp_millis(changed_ms))
+    return changes.withColumn("event_time", event_time).withWatermark("event_time", "0 seconds")
+
+
 def add_stateful_batch(table: BatchTable, batch: DataFrame, batch_id: int, rows: DataFrame | None = None) -> None:
     """Add a batch, or ``rows`` made from it. A replayed batch still has to run, or Spark would not save its state."""
     if not table.add(batch if rows is None else rows, batch_id):

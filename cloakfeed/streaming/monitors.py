@@ -13,20 +13,11 @@ from cloakfeed.functions.times import HOUR_MS, MINUTE_MS, floor_to, from_epoch_m
 from cloakfeed.operators.calls import started_ms
 from cloakfeed.service.retry import TOO_MANY_REQUESTS, is_failure
 from cloakfeed.streaming.feed import first_copies
-from cloakfeed.streaming.job import StreamJob, add_stateful_batch, keep_state_on_disk
+from cloakfeed.streaming.job import StreamJob, add_stateful_batch, keep_state_on_disk, with_event_time
 
 OPERATIONS = {"creates": "c", "snapshot_reads": "r", "updates": "u", "deletes": "d"}
 
 
-def with_event_time(changes: DataFrame, changed_ms: Column) -> DataFrame:
-    """Add ``event_time``, and a watermark that follows the newest change without delay.
-
-    The watermark is the greatest time over all partitions, so an idle shard cannot hold it back. It
-    shows in the query's progress and drops nothing unless a stateful step follows.
-    """
-    return changes.withColumn("event_time", F.timestamp_millis(changed_ms)).withWatermark("event_time", "0 seconds")
-
-
 def _adding_up(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.drop(*keys).columns))
 
