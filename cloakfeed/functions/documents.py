@@ -5,6 +5,20 @@ from collections.abc import Callable
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from cloakfeed.functions.columns import with_value
+
+# The JSON type behind each type that Spark gives to parsed values.
+_JSON_TYPES = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last of a repeated key count. Spark offers this only as a session setting, and else sees no JSON."""
@@ -28,11 +42,6 @@ def parse_object(text: Column) -> Column:
     )
 
 
-def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def members(value: Column) -> Column:
     """The members of a variant that is an object, else null."""
     return value.try_cast("map<string,variant>")
@@ -45,14 +54,8 @@ def elements(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    by_initial = {"O": "object", "A": "array", "S": "string", "V": "null"}
-    names = F.create_map(*(F.lit(word) for pair in by_initial.items() for word in pair))
-    return with_value(
-        F.schema_of_variant(value),
-        lambda sql_type: F.when(sql_type == "BOOLEAN", "boolean").when(
-            sql_type.isNotNull(), F.coalesce(F.try_element_at(names, F.left(sql_type, F.lit(1))), F.lit("number"))
-        ),
-    )
+    names = F.create_map(*(F.lit(word) for sql_type, name in _JSON_TYPES.items() for word in (sql_type[:3], name)))
+    return F.try_element_at(names, F.left(F.schema_of_variant(value), F.lit(3)))
 
 
 def string_value(value: Column) -> Column:
@@ -60,11 +63,6 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def or_empty(items: Column) -> Column:
-    """An array with null read as empty."""
-    return F.coalesce(items, F.array())
-
-
 def shape(text: Column) -> Column:
     """A JSON object with its strings emptied and its digits zeroed, or null for any other text.
 

@@ -55,11 +55,12 @@ SNAPSHOT_WORDS = ("last", "incremental")
 _SPARK_TYPES = {"int": "int", "long": "bigint"}
 
 
-def spark_type(kind: str) -> str:
-    """The type with which ``from_json`` reads a screened payload or a part of it."""
+def spark_type(kind: str, as_text: bool = False) -> str:
+    """The type with which ``from_json`` reads a screened payload or a part of it, or else all its values as text."""
     if kind not in OBJECTS:
-        return _SPARK_TYPES.get(kind, "string")
-    return "struct<" + ",".join(f"`{key}`:{spark_type(inner)}" for key, inner in OBJECTS[kind].items()) + ">"
+        return "string" if as_text else _SPARK_TYPES.get(kind, "string")
+    members = (f"`{key}`:{spark_type(inner, as_text)}" for key, inner in OBJECTS[kind].items())
+    return f"struct<{','.join(members)}>"
 
 
 def plain_payload_pattern() -> str:

@@ -32,6 +32,7 @@ FINDINGS = {
 _PAYLOAD_KEY = b',"payload":'
 _LEAST_PAYLOAD = b'{"source":{}}}'
 _PLAIN_ENDING = _PAYLOAD_KEY.decode() + plain_payload_pattern() + r"\}\z"
+_COMPACT = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"))
 _BAD_TYPE = ("", "")
 _MAX_REMEMBERED_BYTES = 16 << 20
 
@@ -129,7 +130,7 @@ class LineScreen:
             problems: set = set()
             bound = _bind("descriptor", value, problems)
             is_wanted = bound is not None and "descriptor" in self._findings
-            text = _utf8(json.dumps(bound, ensure_ascii=False, separators=(",", ":"))) if is_wanted else None
+            text = _utf8(_COMPACT.encode(bound)) if is_wanted else None
             self._descriptors[key] = text, problems
         return self._descriptors[key]
 
@@ -182,7 +183,7 @@ def _as_written(value: Any) -> str:
             return "[" + ",".join([_as_written(item) for item in value]) + "]"
         case dict():
             return "{" + ",".join([f"{_as_written(key)}:{_as_written(value[key])}" for key in value]) + "}"
-    return json.dumps(value, ensure_ascii=False)
+    return _COMPACT.encode(value)
 
 
 def _utf8(text: str) -> str:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cloakfeed.functions.columns import if_any
 from cloakfeed.functions.documents import allow_repeated_keys, parse_object, string_value
 from cloakfeed.operators.envelopes import POSITION, flat
 from cloakfeed.operators.skew import broadcast_if_small
@@ -39,7 +40,7 @@ def unsound_documents(records: DataFrame, *keep: str) -> DataFrame:
     suspect = records.withColumn("text", F.when(~after.rlike(r'\A\{"token":"[\w-]*"\}\z'), after))
     return suspect.withColumn("document", parse_object(text)).select(
         *keep,
-        F.explode(F.array_compact(F.array(finding))).alias("finding"),
+        if_any(finding).alias("finding"),
         F.octet_length(text).cast("long").alias("after_bytes"),
     )
 

@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakfeed.functions import descriptors
-from cloakfeed.functions.documents import allow_repeated_keys, members, or_empty, parse_object, string_value, with_value
+from cloakfeed.functions.columns import or_empty
+from cloakfeed.functions.documents import allow_repeated_keys, members, parse_object, string_value
+from cloakfeed.functions.envelope_format import OBJECTS
 from cloakfeed.functions.screening import screen
+from cloakfeed.operators.envelopes import written_values
 from cloakfeed.operators.skew import neighbour, running_sum, slice_by_range, with_ordered
 
 
@@ -85,34 +88,38 @@ def conformance_problems(lines: DataFrame, *keep: str) -> DataFrame:
     """
     allow_repeated_keys(lines.sparkSession)
     found = screen(F.col("line"), "descriptor", "written_payload")
+    text, written = F.col("found.written_payload"), F.col("written")
     checked = (
         lines.select(*keep, found.alias("found"))
         .where(F.col("found.descriptor").isNotNull())
         .withColumn("rules", descriptors.rules(F.col("found.descriptor")))
-        .withColumn("written", parse_object(F.col("found.written_payload")))
+        .withColumn("written", written_values(text))
     )
-    written = F.col("written")
     problems = F.concat(
-        _problems(F.col("rules.payload"), written, ""),
-        with_value(members(written["source"]), lambda source: _problems(F.col("rules.source"), source, "source.")),
+        _problems("payload", "", written, parse_object(text)),
+        _problems("source", "source.", written.source, members(parse_object(text)["source"])),
     )
     return checked.select(*keep, F.inline(F.array_distinct(problems)))
 
 
-def _problems(rules: Column, values: Column, prefix: str) -> Column:
+def _problems(kind: str, prefix: str, texts: Column, variants: Column) -> Column:
+    """``variants`` is evaluated only for a value whose text is not allowed, to see whether it is a string."""
+    rules = F.col("rules")[kind]
+    present = F.array_compact(F.array(*(F.when(texts[key].isNotNull(), key) for key in OBJECTS[kind])))
+
+    def is_broken(choice: Column) -> Column:
+        text = F.coalesce(*(F.when(choice.key == key, texts[key]) for key in OBJECTS[kind] if key != "source"))
+        return ~F.array_contains(F.split(choice.allowed, ","), text) & string_value(variants[choice.key]).isNotNull()
+
     def named(keys: Column, problem: str) -> Column:
         return F.transform(
             keys, lambda key: F.struct(F.concat(F.lit(prefix), key).alias("path"), F.lit(problem).alias("problem"))
         )
 
-    def is_broken(choice: Column) -> Column:
-        return ~F.array_contains(F.split(choice.allowed, ","), string_value(values[choice.key]))
-
-    def against(present: Column) -> Column:
-        return F.concat(
+    return or_empty(
+        F.concat(
             named(F.array_except(rules.required, present), "missing_required"),
             named(F.array_except(present, rules.declared), "undeclared"),
             named(F.filter(rules.choices, is_broken).key, "not_allowed"),
         )
-
-    return or_empty(with_value(F.map_keys(F.map_filter(values, lambda _, value: ~F.is_variant_null(value))), against))
+    )

@@ -7,7 +7,8 @@ as canonical JSON because Spark has no recursive types. ``payload.updateDescript
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakfeed.functions.documents import allow_repeated_keys, json_type, members, parse_object, string_value
+from cloakfeed.functions.columns import if_any
+from cloakfeed.functions.documents import allow_repeated_keys, members, parse_object
 from cloakfeed.functions.envelope_format import DEFAULTS, OBJECTS, SNAPSHOT_WORDS, spark_type
 from cloakfeed.functions.screening import screen
 
@@ -67,16 +68,20 @@ def strict_refusals(lines: DataFrame) -> DataFrame:
     """
     allow_repeated_keys(lines.sparkSession)
     screened = lines.withColumn("found", screen(F.col("line"), "written_payload"))
-    written = F.col("written")
+    text, written = F.col("found.written_payload"), F.col("written")
+    is_object = written.transaction.startswith("{") & members(parse_object(text)["transaction"]).isNotNull()
     reason = (
         F.when(written.isNull(), "invalid")
-        .when(string_value(members(written["source"])["snapshot"]).isin(*SNAPSHOT_WORDS), "snapshot_word")
-        .when(json_type(written["transaction"]) == "object", "transaction_object")
-        .when(written["after"].isNull() | F.is_variant_null(written["after"]), "null_after")
-    )
-    return screened.withColumn("written", parse_object(F.col("found.written_payload"))).select(
-        *lines.columns, F.explode(F.array_compact(F.array(reason))).alias("reason")
+        .when(written.source.snapshot.isin(*SNAPSHOT_WORDS), "snapshot_word")
+        .when(is_object, "transaction_object")
+        .when(written.after.isNull(), "null_after")
     )
+    return screened.withColumn("written", written_values(text)).select(*lines.columns, if_any(reason).alias("reason"))
+
+
+def written_values(written_payload: Column) -> Column:
+    """A payload's values as text and without defaults. Only ``parse_object``, at more cost, tells their JSON types."""
+    return F.from_json(written_payload, spark_type("payload", as_text=True), _READ_EXACTLY)
 
 
 def decode_all(lines: DataFrame, descriptors: bool = True) -> DataFrame:

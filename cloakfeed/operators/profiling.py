@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakfeed.functions.documents import allow_repeated_keys, nested_values, shape, with_value
+from cloakfeed.functions.columns import with_value
+from cloakfeed.functions.documents import allow_repeated_keys, nested_values, shape
 from cloakfeed.functions.times import utc_date
 
 # The two halves of an e-mail address.

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from cloakfeed.functions.documents import allow_repeated_keys, members, nested_values, parse_object, shape, with_value
+from cloakfeed.functions.columns import with_value
+from cloakfeed.functions.documents import allow_repeated_keys, members, nested_values, parse_object, shape
 from cloakfeed.functions.text import folder_name
 from cloakfeed.operators.changes import newest_per_key
 from cloakfeed.sinks.table import BatchTable
