@@ -146,8 +146,8 @@ def concurrency_peaks(traces: DataFrame, job_settings: DataFrame) -> DataFrame:
         .groupBy(*keys, "ms")
         .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("starts"))
     )
-    sliced = slice_by_value(instants, "ms", _TIME_SLICE_BITS)
-    levels = with_ordered(sliced, keys, ["ms"], level=running_sum(F.col("step")))
+    sliced = slice_by_value(instants, keys, "ms", _TIME_SLICE_BITS)
+    levels = with_ordered(sliced, ["ms"], level=running_sum(F.col("step")))
     peaks = levels.groupBy(*keys).agg(
         F.sum("starts").alias("calls"),
         F.max("level").alias("peak"),

@@ -62,8 +62,7 @@ def drift(envelopes: DataFrame) -> DataFrame:
     now = F.col("layout")
     before = F.coalesce("previous", now)
     numbered = with_ordered(
-        slice_by_range(layouts, "schema_name", *order),
-        ["schema_name"],
+        slice_by_range(layouts, ["schema_name"], order),
         order,
         layout_no=running_sum(F.lit(1)),
         previous=neighbour(now, order, -1),

@@ -27,10 +27,10 @@ def capture_lag(events: DataFrame) -> DataFrame:
 def lateness(events: DataFrame) -> DataFrame:
     """Per shard, how far changes arrive behind the newest one before them: what a watermark must allow."""
     arrival_order = ["received_at", "event_id"]
-    sliced = slice_by_range(events.select("rs", *arrival_order, "source_ts_ms"), "rs", *arrival_order)
+    sliced = slice_by_range(events.select("rs", *arrival_order, "source_ts_ms"), ["rs"], arrival_order)
     behind = F.col("newest_ms") - F.col("source_ts_ms")
     return (
-        with_ordered(sliced, ["rs"], arrival_order, newest_ms=running_max(F.col("source_ts_ms")))
+        with_ordered(sliced, arrival_order, newest_ms=running_max(F.col("source_ts_ms")))
         .groupBy("rs")
         .agg(
             F.count("*").alias("events"),

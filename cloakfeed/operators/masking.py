@@ -38,13 +38,13 @@ def mask_in_order(rows: DataFrame, client: Client, group: str, order: str, colum
     runs on several tasks, each of which emits its results in input order.
     """
     runs = (
-        slice_by_value(rows, order, _ORDERED_RUN_BITS)
-        .repartition(shuffle_partitions(rows.sparkSession), group, SLICE)
+        slice_by_value(rows, [group], order, _ORDERED_RUN_BITS)
+        .repartition(shuffle_partitions(rows.sparkSession), SLICE)
         .sortWithinPartitions(group, order)
     )
     masked = mask_column(runs, client, column).drop("lookup")
     emitted = materialize(masked.withColumn("emitted_at", F.monotonically_increasing_id()))
-    return with_ordered(emitted, [group], ["emitted_at"], emitted_no=running_sum(F.lit(1))).drop(SLICE, "emitted_at")
+    return with_ordered(emitted, ["emitted_at"], emitted_no=running_sum(F.lit(1))).drop(SLICE, "emitted_at")
 
 
 def post_within_limit(rows: DataFrame, client: Client, column: str, limit: int) -> DataFrame:

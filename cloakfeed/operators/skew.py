@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from cloakfeed.session import materialize, shuffle_partitions
 
+# Names the piece of its group that a row belongs to: a struct of the ``group`` and the piece's ``number``.
 SLICE = "_slice"
+
 _MAX_BROADCAST_BYTES = 32 << 20
 _VALUE_SLICE_BITS = 13
 
@@ -41,18 +43,27 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= _MAX_BROADCAST_BYTES else stored
 
 
-def slice_by_range(rows: DataFrame, *order: str) -> DataFrame:
-    """Cut ``rows`` into slices of about equal size along ``order``, whatever their distribution.
+def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Cut ``rows`` into slices of about equal size along ``keys`` and ``order``, whatever their distribution.
 
-    The result is stored, because Spark draws new boundaries whenever it runs a range partitioning.
+    Groups that no cut goes through get a null number and need no further care. The rows are stored,
+    because Spark draws new boundaries whenever it runs a range partitioning.
     """
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    stored = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    # Only the first group of a range can have begun in an earlier one, so this has at most a row per range.
+    cut = materialize(stored.groupBy("_range").agg(F.min(F.struct(*keys)).alias("_cut")).select("_cut").distinct())
+    marked = stored.join(F.broadcast(cut), F.struct(*keys) == F.col("_cut"), "left")
+    return _sliced(marked, keys, F.when(F.col("_cut").isNotNull(), F.col("_range"))).drop("_cut", "_range")
+
+
+def slice_by_value(rows: DataFrame, keys: Sequence[str], number: str, bits: int = _VALUE_SLICE_BITS) -> DataFrame:
+    """Cut ``rows`` along a whole number that is unique within ``keys``, into slices of at most ``2**bits``."""
+    return _sliced(rows, keys, F.shiftright(number, bits))
 
 
-def slice_by_value(rows: DataFrame, number: str, bits: int = _VALUE_SLICE_BITS) -> DataFrame:
-    """Cut ``rows`` along a whole number that is unique in each group, into slices of at most ``2**bits``."""
-    return rows.withColumn(SLICE, F.shiftright(number, bits))
+def _sliced(rows: DataFrame, keys: Sequence[str], number: Column) -> DataFrame:
+    return rows.withColumn(SLICE, F.struct(F.struct(*keys).alias("group"), number.alias("number")))
 
 
 class Measure(NamedTuple):
@@ -109,25 +120,26 @@ def neighbour(value: Column, order: Sequence[str], offset: int) -> Measure:
     )
 
 
-def with_ordered(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
-    """Add ``measures`` as if from a window over ``keys`` ordered by ``order``, one slice per task.
+def with_ordered(sliced: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
+    """Add ``measures`` as if from a window over each whole group ordered by ``order``, one slice per task.
 
-    ``sliced`` comes from ``slice_by_range`` or ``slice_by_value``, and is read twice.
+    ``sliced`` comes from ``slice_by_range`` or ``slice_by_value``, and is read twice. The result stays
+    partitioned by slice, so a further call does not shuffle its rows again.
     """
-    pieces = sliced.withColumn("_piece", F.struct(F.struct(*keys).alias("group"), F.col(SLICE).alias("slice")))
-    slices = Window.partitionBy("_piece.group").orderBy("_piece.slice")
+    slices = Window.partitionBy(f"{SLICE}.group").orderBy(f"{SLICE}.number")
     carried = (
-        pieces.groupBy("_piece")
+        sliced.where(F.col(f"{SLICE}.number").isNotNull())
+        .groupBy(SLICE)
         .agg(*(measure.summary.alias(name) for name, measure in measures.items()))
         .select(
-            "_piece",
+            SLICE,
             F.count("*").over(_so_far(slices, Window.unboundedFollowing)).alias("_slices"),
             *(measure.carry(F.col(name), slices).alias(f"_carried_{name}") for name, measure in measures.items()),
         )
         .where(F.col("_slices") > 1)
     )
-    rows = Window.partitionBy("_piece").orderBy(*order)
-    return pieces.join(carried, "_piece", "left").select(
+    rows = Window.partitionBy(SLICE).orderBy(*order)
+    return sliced.join(carried, SLICE, "left").select(
         *sliced.columns,
         *(measure.finish(F.col(f"_carried_{name}"), rows).alias(name) for name, measure in measures.items()),
     )
@@ -146,7 +158,7 @@ def exact_percentiles(
     )
     count = F.col("_count")
     ranked = with_ordered(
-        slice_by_value(histogram, "_value"), keys, ["_value"], _rank=running_sum(count), _total=group_sum(count)
+        slice_by_value(histogram, keys, "_value"), ["_value"], _rank=running_sum(count), _total=group_sum(count)
     )
     return ranked.groupBy(*keys).agg(
         *(F.sum(name).alias(name) for name in sums),

@@ -28,8 +28,8 @@ def assemble(events: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_list(F.struct(key, value)))[value]
 
     runs = (
-        slice_by_value(transaction_members(events), "total_order")
-        .groupBy("txn_id", SLICE)
+        slice_by_value(transaction_members(events), ["txn_id"], "total_order")
+        .groupBy("txn_id", f"{SLICE}.number")
         .agg(
             in_order_of("total_order", "event_id").alias("event_ids"),
             F.max("total_order").alias("highest_order"),
@@ -40,7 +40,7 @@ def assemble(events: DataFrame) -> DataFrame:
     members = F.sum(F.size("event_ids"))
     return runs.groupBy("txn_id").agg(
         members.alias("members"),
-        F.flatten(in_order_of(SLICE, "event_ids")).alias("event_ids"),
+        F.flatten(in_order_of("number", "event_ids")).alias("event_ids"),
         F.max("highest_order").alias("highest_order"),
         (members < F.max("highest_order")).alias("has_gap"),
         F.size(F.array_distinct(F.flatten(F.collect_set("collections")))).cast("long").alias("collections"),

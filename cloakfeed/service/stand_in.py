@@ -12,11 +12,13 @@ import zlib
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cloakfeed.operators.skew import running_sum, slice_by_value, with_ordered
 from cloakfeed.service.protocol import Reply, Request, Service
 from cloakfeed.service.retry import needs_retry
 
 RECORDED_REPLIES = "recorded_replies"
 _UNRECORDED_LATENCY_MS = 50
+_FEW_ATTEMPTS = 10_000
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
 
@@ -70,15 +72,14 @@ def with_recorded_replies(events: DataFrame, replies: DataFrame) -> DataFrame:
     A lookup stops at the first attempt that is unrecorded or final, so nothing past that is gathered:
     the list is never longer than the calls that one lookup makes one after the other.
     """
-    by_attempt = Window.partitionBy("event_id").orderBy("attempt").rowsBetween(Window.unboundedPreceding, -1)
-    reachable = replies.withColumn("retries_before", F.count_if(needs_retry(F.col("status"))).over(by_attempt))
-    recordings = (
-        reachable.where(F.col("retries_before") == F.col("attempt") - 1)
-        .groupBy("event_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("attempt", "status", "body", "fault", "latency_ms"))).alias(
-                RECORDED_REPLIES
-            )
-        )
-    )
-    return events.join(recordings, "event_id", "left")
+    is_retried = needs_retry(F.col("status")).cast("int")
+    if replies.where(F.col("attempt") > _FEW_ATTEMPTS).isEmpty():
+        # Attempts are unique, so no event has more rows than that and a plain window is safe.
+        by_attempt = Window.partitionBy("event_id").orderBy("attempt")
+        counted = replies.withColumn("retries", F.sum(is_retried).over(by_attempt))
+    else:
+        sliced = slice_by_value(replies, ["event_id"], "attempt")
+        counted = with_ordered(sliced, ["attempt"], retries=running_sum(is_retried))
+    reachable = counted.where(F.col("retries") - is_retried == F.col("attempt") - 1)
+    in_order = F.sort_array(F.collect_list(F.struct("attempt", "status", "body", "fault", "latency_ms")))
+    return events.join(reachable.groupBy("event_id").agg(in_order.alias(RECORDED_REPLIES)), "event_id", "left")

@@ -1,4 +1,4 @@
-"""Compaction, migration, repair and backfill, checked on the files themselves."""
+"""Compaction, migration, repair and backfill, checked on the files themselves. The damage is made up for the tests."""
 
 from datetime import date, datetime
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cloakfeed.operators import skew
 from cloakfeed.operators.transactions import assemble, replay_groups
+from cloakfeed.service.stand_in import RECORDED_REPLIES, with_recorded_replies
 from tests.support.awkward import event
 from tests.support.tables import assert_same_rows, frame, rows_of
 
@@ -25,11 +26,10 @@ def rows(spark):
 @pytest.mark.parametrize("by_range", [True, False])
 def test_sliced_measures_equal_window_functions(rows, by_range):
     value, amount = F.col("value"), F.coalesce("value", F.lit(0))
-    sliced = skew.slice_by_range(rows, "key", "id") if by_range else skew.slice_by_value(rows, "id", bits=9)
+    sliced = skew.slice_by_range(rows, ["key"], ["id"]) if by_range else skew.slice_by_value(rows, ["key"], "id", 9)
     assert sliced.groupBy(skew.SLICE).count().agg(F.max("count")).first()[0] < ROWS / 4
     measured = skew.with_ordered(
         sliced,
-        ["key"],
         ["id"],
         total=skew.running_sum(amount),
         peak=skew.running_max(value),
@@ -67,6 +67,16 @@ def test_only_a_table_that_measures_small_is_broadcast(rows, monkeypatch, capsys
         assert ("broadcast" in capsys.readouterr().out) == is_hinted
 
 
+def test_only_the_reachable_replies_of_a_hot_event_are_gathered(spark):
+    attempt = F.col("id").cast("int")
+    replies = spark.range(1, 50_001).select(F.explode(F.lit([1, 2])).alias("event_id"), attempt.alias("attempt"))
+    status = F.when(F.col("attempt") == 20_000, 400).otherwise(503)
+    replies = replies.withColumns({"status": status, "body": F.lit(""), "fault": F.lit(""), "latency_ms": F.lit(0)})
+    with_gap = replies.where((F.col("event_id") == 1) | (F.col("attempt") != 4))
+    events = with_recorded_replies(frame(spark, "change_events", [event(1), event(2)]), with_gap)
+    assert sorted(events.select("event_id", F.size(RECORDED_REPLIES)).collect()) == [(1, 20_000), (2, 3)]
+
+
 def test_a_long_transaction_is_assembled_in_order(spark):
     places = random.Random(11).sample(range(1, 100_000), 500)
     events = [event(-place, coll=str(place % 3), txn={"id": "long", "total_order": place}) for place in places]

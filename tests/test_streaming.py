@@ -1,4 +1,7 @@
-"""Jobs on the typed streams give the same results whatever the order of arrival, the batches and the crashes."""
+"""Jobs on the typed streams give the same results whatever the order of arrival, the batches and the crashes.
+
+The documents are made up for the tests.
+"""
 
 import random
 from operator import itemgetter
