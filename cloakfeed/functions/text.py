@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 def is_visible(path: Column) -> Column:
     """Whether no segment of a relative path starts with ``.`` or ``_``."""
-    return ~path.rlike(r"(^|/)[._]")
+    rooted = F.concat(F.lit("/"), path)
+    return ~F.replace(rooted, F.lit("/_"), F.lit("/.")).contains("/.")
 
 
 def digest(text: Column) -> Column:

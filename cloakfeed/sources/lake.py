@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,13 +69,11 @@ def records(files: DataFrame) -> DataFrame:
     return unpack(files).where(F.col("record_no").isNotNull()).drop("is_damaged")
 
 
-def _by_folder(scan: DataFrame, root: Folder, *columns) -> DataFrame:
+def _by_folder(scan: DataFrame, root: Folder, *columns: Column) -> DataFrame:
     path = path_within(root)
-    return scan.where(is_visible(path)).select(
-        F.regexp_replace(path, "/?[^/]*$", "").alias("folder"),
-        F.substring_index(path, "/", -1).alias("file_name"),
-        *columns,
-    )
+    name = F.substring_index(path, "/", -1)
+    folder = F.left(path, F.length(path) - F.length(name) - 1)
+    return scan.where(is_visible(path)).select(folder.alias("folder"), name.alias("file_name"), *columns)
 
 
 def _hour_folders(start: datetime, end: datetime) -> Iterator[str]:
@@ -86,6 +84,7 @@ def _hour_folders(start: datetime, end: datetime) -> Iterator[str]:
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Files are inflated a few at a time, so memory does not grow with a task's share of the lake."""
     screen = LineScreen(["payload"])
     for batch in batches:
         files = pa.Table.from_batches([batch.drop_columns("content")])
@@ -117,6 +116,8 @@ def _split(content: bytes) -> list[str]:
 
 
 def _rows(files: pa.Table, lines_by_file: list[list[str]], screen: LineScreen) -> Iterator[pa.RecordBatch]:
+    """Screen the lines of several files in one go. ``owners`` holds the place in ``files`` of each line's file."""
+
     def with_columns(owners: np.ndarray, is_damaged: np.ndarray, *values: pa.Array) -> pa.Table:
         rows = files.take(owners).append_column("is_damaged", pa.array(is_damaged[owners]))
         return pa.table([*rows.columns, *values], names=[*rows.column_names, "record_no", "line", "payload"])

@@ -11,11 +11,12 @@ from cloakfeed.functions.text import digest
 from cloakfeed.operators.changes import CHANGE_ORDER, newest_per_key, whole_document_changes
 from cloakfeed.operators.envelopes import POSITION
 from cloakfeed.operators.masking import mask_column
-from cloakfeed.operators.skew import broadcast_if_small
 from cloakfeed.service import Client
 from cloakfeed.session import persisted
 from cloakfeed.streaming.job import StreamJob, add_stateful_batch, keep_state_on_disk
 
+_MAX_BROADCAST_DIGESTS = 500_000
+
 
 def first_copies(stream: DataFrame, key: str) -> DataFrame:
     """The first row of each non-null ``key`` in a stream, however late the others come.
@@ -87,11 +88,13 @@ class CachingJob(_CallingJob):
                 .groupBy("document")
                 .agg(F.min("event_id").alias("asked_by"), F.any_value("after_doc").alias("answer"))
             )
-            # The remembered answers outgrow any batch. Sieving them as they are read saves shuffling them.
-            wanted = broadcast_if_small(questions.select("document"))
+            is_small = events.count() <= _MAX_BROADCAST_DIGESTS
 
             def remembered() -> DataFrame:
-                return self.answers.read().join(wanted, "document", "left_semi")
+                """For a small batch, sieving the answers as they are read saves shuffling all of them."""
+                answers = self.answers.read()
+                sieved = answers.join(F.broadcast(events.select("document")), "document", "left_semi")
+                return sieved if is_small else answers
 
             new_questions = questions.join(remembered(), "document", "left_anti")
             self.answers.add(mask_column(new_questions, self._client, "answer"), batch_id)

@@ -68,9 +68,13 @@ class StreamJob:
 
     @cached_property
     def _identity(self) -> str:
-        if not self.progress.exists("identity"):
-            self.progress.write("identity", uuid.uuid4().hex.encode())
-        return self.progress.read("identity").decode()
+        if not self.progress.exists("checkpoint/identity"):
+            if self.progress.exists("started"):
+                # Batches would be numbered from 0 again, and be taken for those that the tables already hold.
+                raise ValueError(f"{self.progress.uri} has lost its checkpoint; start afresh in a new folder")
+            self.progress.write("checkpoint/identity", uuid.uuid4().hex.encode())
+            self.progress.write("started")
+        return self.progress.read("checkpoint/identity").decode()
 
 
 def with_event_time(changes: DataFrame, changed_ms: Column) -> DataFrame:

@@ -32,6 +32,7 @@ def test_envelopes_land_as_gzip_json_lines_in_the_current_hour(spark, tmp_path):
     assert path.rpartition("/")[0] in {hour_folder(began), hour_folder(datetime.now(UTC))} and path.endswith(".json.gz")
     documents = [json.loads(text)["payload"]["after"] for text in gzip.decompress(content).splitlines()]
     assert documents == ["é\n", None]
+    assert spark.read.json(str(tmp_path)).columns == ["payload", "schema", "year", "month", "day", "hour"]
 
 
 def test_files_get_the_best_compression(spark, tmp_path):

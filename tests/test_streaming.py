@@ -55,7 +55,9 @@ def test_redeliveries_cost_no_call(run_roughly, awkward_tables, service):
     assert service.calls() == sum(change["after_doc"] is not None for change in changes)
 
 
-def test_each_distinct_document_costs_one_call(run_roughly, awkward_tables, service):
+@pytest.mark.parametrize("small_batch_rows", [0, 1000])
+def test_each_distinct_document_costs_one_call(run_roughly, awkward_tables, service, monkeypatch, small_batch_rows):
+    monkeypatch.setattr("cloakfeed.streaming.feed._MAX_BROADCAST_DIGESTS", small_batch_rows)
     job = run_roughly(CachingJob, "change_events", Client(service))
     events = awkward_tables["change_events"]
     documents = {event["after_doc"] for event in events} - {None}
