@@ -19,19 +19,36 @@ _MAX_BROADCAST_BYTES = 32 << 20
 _VALUE_SLICE_BITS = 13
 
 
-def with_group_stats(rows: DataFrame, keys: Sequence[str], salt_by: Sequence[str], *stats: Column) -> DataFrame:
+def salt_of(rows: DataFrame, *varying: str | Column) -> Column:
+    """A number that deals out the rows of one key over all tasks, by values that vary within the key."""
+    return F.pmod(F.xxhash64(*varying), F.lit(4 * shuffle_partitions(rows.sparkSession)))
+
+
+def with_group_stats(
+    rows: DataFrame, keys: Sequence[str], salt_by: Sequence[str], *stats: Column, having: Column | None = None
+) -> DataFrame:
     """Add to every row the aggregates ``stats`` of its group. Null is a key like any other.
 
     ``salt_by`` are columns that vary within a group. Each group's aggregates are copied only to the
     salts that its rows have, so small groups cost nothing extra and large ones spread over all tasks.
+    Groups whose aggregates fail ``having`` are left out.
     """
-    salt = F.pmod(F.xxhash64(*salt_by), F.lit(4 * shuffle_partitions(rows.sparkSession)))
-    salted = rows.withColumns({"_group": F.struct(*keys), "_salt": salt})
+    salted = rows.withColumns({"_group": F.struct(*keys), "_salt": salt_of(rows, *salt_by)})
     by_group = salted.groupBy("_group").agg(*stats, F.collect_set("_salt").alias("_salt"))
-    by_salt = by_group.withColumn("_salt", F.explode("_salt"))
+    by_salt = (by_group if having is None else by_group.where(having)).withColumn("_salt", F.explode("_salt"))
     return salted.join(by_salt, ["_group", "_salt"]).drop("_group", "_salt")
 
 
+def join_spread(rows: DataFrame, lookup: DataFrame, key: str, salt_by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``lookup``, which has at most one row per ``key``, to ``rows``, in which a key may be hot.
+
+    A row of ``lookup`` is copied to just the salts that its key has. ``rows`` are read twice.
+    """
+    salted = rows.withColumn("_salt", salt_of(rows, *salt_by))
+    by_salt = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(by_salt, [key, "_salt"], how).drop("_salt")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """``rows`` made ready to be joined to a skewed table.
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cloakfeed.operators.components import component_roots
 from cloakfeed.operators.skew import SLICE, slice_by_value, with_group_stats
-from cloakfeed.session import materialize
 
 
 def transaction_members(events: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def replay_groups(events: DataFrame) -> DataFrame:
     touches = events.select(F.col("txn.id").alias("txn_id"), "doc_id").where(F.col("txn_id").isNotNull())
     shared = touches.where(F.col("doc_id").isNotNull()).distinct()
     links = with_group_stats(shared, ["doc_id"], ["txn_id"], F.min("txn_id").alias("low"))
-    roots = _component_roots(links.where(F.col("txn_id") != F.col("low")).select(F.col("txn_id").alias("high"), "low"))
+    roots = component_roots(links.where(F.col("txn_id") != F.col("low")).select(F.col("txn_id").alias("high"), "low"))
     groups = (
         touches.select("txn_id", F.col("txn_id").alias("group_id"))
         .union(roots)
@@ -65,41 +65,3 @@ def replay_groups(events: DataFrame) -> DataFrame:
         .agg(F.min("group_id").alias("group_id"))
     )
     return with_group_stats(groups, ["group_id"], ["txn_id"], F.count("*").alias("group_size"))
-
-
-def _component_roots(edges: DataFrame) -> DataFrame:
-    """Rewire edges ``high > low`` until every node points straight at the least node of its component.
-
-    These are the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014). They never add edges, and the number of passes grows with the logarithm of a
-    chain's length.
-    """
-    edges = materialize(edges.distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "other"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each node's greater neighbours at the least node around it."""
-    around = with_group_stats(_both_ways(edges), ["node"], ["other"], F.min("other").alias("least"))
-    greater = around.where(F.col("other") > F.col("node"))
-    return greater.select(F.col("other").alias("high"), F.least("node", "least").alias("low")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each node and its lesser neighbours at the least of them."""
-    around = with_group_stats(edges, ["high"], ["low"], F.min("low").alias("least"))
-    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return around.select(moved.alias("high"), F.col("least").alias("low")).distinct()
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that points at a lesser one has no other edge."""
-    points_down = F.bool_or(F.col("other") < F.col("node")).alias("points")
-    nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("edges"), points_down)
-    return nodes.where(F.col("points") & (F.col("edges") > 1)).isEmpty()

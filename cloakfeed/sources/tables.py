@@ -34,13 +34,14 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """One table as a batch.
-
-    ``spread`` is for jobs with much work per row: a table too small to give every core a split is dealt
-    out over all cores. Larger tables are never shuffled for it.
-    """
+    """One table as a batch. ``spread`` is for jobs with much work per row; see ``spread_if_small``."""
     table = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    return _deal_out(table) if spread and _leaves_cores_idle(table) else table
+    return spread_if_small(table) if spread else table
+
+
+def spread_if_small(table: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to give every core a split. Larger tables are never shuffled for it."""
+    return _deal_out(table) if _leaves_cores_idle(table) else table
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
