@@ -28,6 +28,8 @@ from cloakfeed.llm.vocabularies import ID_TYPE
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NO_MERGE = sys.maxsize
+# An empty token before the first. What is compatible with it is what the merges can build at all.
+_START = -1
 _MAX_REMEMBERED_PAIRS = 600_000
 
 
@@ -79,7 +81,7 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, unclassed: str = ""):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-        self._spellings = {rank: token for token, rank in self._ranks.items()}
+        self._spellings = {rank: token for token, rank in self._ranks.items()} | {_START: ""}
         by_rank = {rank: token for token, rank in ranks.items()}
         self._contents = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 2)], pa.binary())
         self._matcher = ahocorasick.Automaton()
@@ -117,16 +119,16 @@ class ByteBpe:
         untried: list[list[tuple[int, int]]] = [[] for _ in piece]
         for last, match in self._matcher.iter(piece):
             untried[last + 1 - match[0]].append(match)
-        tokens, at = [], 0
+        tokens, at = [_START], 0
         while at < len(piece):
             if not untried[at]:
                 at -= len(self._spellings[tokens.pop()])
                 continue
             length, token = untried[at].pop()
-            if not tokens or self._compatible(tokens[-1], token):
+            if self._compatible(tokens[-1], token):
                 tokens.append(token)
                 at += length
-        return tokens
+        return tokens[1:]
 
     def _compatible(self, left: int, right: int) -> bool:
         pair = left << 32 | right
@@ -141,11 +143,11 @@ class ByteBpe:
         joined, rank_of = left + right, self._ranks.get
         cuts = list(range(len(joined) + 1))
         ranks = [rank_of(joined[at : at + 2], _NO_MERGE) for at in cuts[:-2]]
-        while (best := min(ranks)) != _NO_MERGE:
+        while (best := min(ranks, default=_NO_MERGE)) != _NO_MERGE:
             at = ranks.index(best)
             if cuts[at + 1] == len(left):
                 return False
             del cuts[at + 1], ranks[at]
             for near in range(max(at - 1, 0), min(at + 1, len(ranks))):
                 ranks[near] = rank_of(joined[cuts[near] : cuts[near + 2]], _NO_MERGE)
-        return len(ranks) == 1
+        return set(cuts) == {0, len(left), len(joined)}
