@@ -4,7 +4,6 @@ A feed has few distinct descriptors, so each view is worked out once per distinc
 and then copied to the rows by Arrow.
 """
 
-import json
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -14,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from cloakfeed.functions.exact_json import read_value
+
 _FIELD = """struct<
     path: string, depth: int, field_type: string, logical_name: string, is_optional: boolean,
     field_version: int, default_value: string, allowed: string, item_type: string>"""
@@ -81,13 +82,16 @@ def rules(descriptor: Column) -> Column:
     return _per_descriptor(view, f"struct<payload: {_RULES}, source: {_RULES}>", descriptor)
 
 
-def _walk(parent: dict, prefix: str = "", depth: int = 1) -> Iterator[tuple[str, int, dict]]:
-    for field in parent["fields"] or ():
-        path = prefix + (field["field"] or "")
+def _walk(root: dict) -> Iterator[tuple[str, int, dict]]:
+    def below(parent: dict | None, prefix: str, depth: int) -> list[tuple[str, int, dict]]:
+        fields = parent and parent["fields"] or ()
+        return [(prefix + (field["field"] or ""), depth, field) for field in reversed(fields)]
+
+    waiting = below(root, "", 1)
+    while waiting:
+        path, depth, field = waiting.pop()
         yield path, depth, field
-        yield from _walk(field, f"{path}.", depth + 1)
-        if field["items"]:
-            yield from _walk(field["items"], f"{path}[].", depth + 1)
+        waiting += below(field["items"], f"{path}[].", depth + 1) + below(field, f"{path}.", depth + 1)
 
 
 def _per_descriptor(view: Callable[[dict], Any], result_type: str, descriptor: Column) -> Column:
@@ -96,7 +100,7 @@ def _per_descriptor(view: Callable[[dict], Any], result_type: str, descriptor: C
 
     def view_descriptors(texts: pa.Array) -> pa.Array:
         encoded = texts.dictionary_encode()
-        views = [view(json.loads(text)) for text in encoded.dictionary.to_pylist()]
+        views = [view(read_value(text, number=int)[0]) for text in encoded.dictionary.to_pylist()]
         return pa.array(views, arrow_type).take(encoded.indices)
 
     # Otherwise the optimizer would copy the call into every filter on its result.

@@ -1,43 +1,62 @@
-"""Expressions on JSON documents of unknown shape, built on Spark's ``VARIANT`` type."""
+"""Expressions on JSON documents of unknown shape. Values are handed on as JSON text, so that none changes.
 
-from collections.abc import Callable
+Spark's ``VARIANT`` parser takes ordinary documents apart. It refuses very long or deep ones and rounds very
+long numbers, so the few documents that might be such go through an exact Arrow stage instead.
+"""
 
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cloakfeed.functions.columns import with_value
+from cloakfeed.functions.exact_json import as_written, escape_halves, read_document
+from cloakfeed.session import set_default
+
+# Lifts the limits of ``from_json``.
+NO_JSON_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+
+# Well within what the variant parser takes for a key, a string and the nesting.
+_SAFE_BYTES = 40_000
+_SAFE_DEPTH = 900
+# A number that neither a decimal nor a double is sure to hold, or the escape of half a surrogate pair.
+_FRAGILE_VALUE = r"(?:^|[:,\[])\s*+-?(?:[\d.]{38}|[\d.]{16,}+[eE]|[\d.]++[eE][+-]?\d{3})|\\u[dD][89a-fA-F]"
 
-# The JSON type behind each type that Spark gives to parsed values.
-_JSON_TYPES = {
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "STRING": "string",
-    "BIGINT": "number",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-}
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_TYPE_BY_INITIAL = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+_TYPE_BY_CLASS = {dict: "object", list: "array", str: "string", bytes: "number", bool: "boolean"}
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last of a repeated key count. Spark offers this only as a session setting, and else sees no JSON."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    set_default(spark, _REPEATED_KEYS, "true")
+    if spark.conf.get(_REPEATED_KEYS).lower() != "true":
+        raise ValueError(f"documents cannot be read in a session that has turned {_REPEATED_KEYS} off")
 
 
-def parse_object(text: Column) -> Column:
-    """The members of ``text`` as ``map<string,variant>``, or null unless the whole text is a JSON object.
+def exceeds_variant(text: Column) -> Column:
+    """Whether the variant parser might refuse this JSON text or change one of its values."""
+    size = F.octet_length(text)
+    may_be_deep = (size > 2 * _SAFE_DEPTH) & (F.regexp_count(text, F.lit(r"[\[{]")) > _SAFE_DEPTH)
+    return (size > _SAFE_BYTES) | may_be_deep | text.rlike(_FRAGILE_VALUE)
+
+
+def parse_variant(text: Column) -> Column:
+    """The variant that the whole of ``text`` is, or null if it is no JSON or ``exceeds_variant``.
 
     Call ``allow_repeated_keys`` on the DataFrame's session before using this or anything built on it.
     """
     # Spark stops reading after the first value. Inside a list, and followed by a mark that the text
-    # cannot foresee, anything after the object is noticed.
+    # cannot foresee, anything after the value is noticed.
     mark = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
     return with_value(
-        pair,
+        F.when(~exceeds_variant(text), pair),
         lambda both: F.when(
-            F.try_variant_get(both, "$[1]", "bigint") == mark, F.try_variant_get(both, "$[0]", "map<string,variant>")
+            F.try_variant_get(both, "$[1]", "bigint") == mark, F.try_variant_get(both, "$[0]", "variant")
         ),
     )
 
@@ -47,70 +66,118 @@ def members(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
-def elements(value: Column) -> Column:
-    """The elements of a variant that is an array, else null."""
-    return value.try_cast("array<variant>")
+def parse_object(text: Column, within: str | None = None) -> Column:
+    """The members of ``text``, or of its member ``within``, as JSON texts by key. Null for all but an object."""
+
+    def exact(value: Any) -> list[tuple[str, str]] | None:
+        if within is not None:
+            value = value.get(within) if type(value) is dict else None
+        if type(value) is not dict:
+            return None
+        return [(escape_halves(key), as_written(member)) for key, member in value.items()]
+
+    parsed = parse_variant(text) if within is None else members(parse_variant(text))[within]
+    ordinary = F.transform_values(members(parsed), lambda _, member: F.to_json(member))
+    return F.coalesce(_exactly(exact, pa.map_(pa.string(), pa.string()), F.when(exceeds_variant(text), text)), ordinary)
+
+
+def parse_array(text: Column) -> Column:
+    """The elements of ``text`` as JSON texts. Null for all but an array."""
+
+    def exact(value: Any) -> list[str] | None:
+        return list(map(as_written, value)) if type(value) is list else None
+
+    ordinary = F.transform(parse_variant(text).try_cast("array<variant>"), lambda element: F.to_json(element))
+    return F.coalesce(_exactly(exact, pa.list_(pa.string()), F.when(exceeds_variant(text), text)), ordinary)
+
+
+def write_object(texts_by_key: Column) -> Column:
+    """The reverse of ``parse_object``."""
+    pairs = F.transform(F.map_entries(texts_by_key), lambda pair: F.concat_ws(":", write_string(pair.key), pair.value))
+    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+
+
+def write_array(texts: Column) -> Column:
+    """The reverse of ``parse_array``."""
+    return F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]"))
+
+
+def write_string(content: Column) -> Column:
+    """A string as JSON text. Null becomes ``null``."""
+    return F.btrim(F.to_json(F.array(content)), F.lit("[]"))
 
 
 def json_type(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    names = F.create_map(*(F.lit(word) for sql_type, name in _JSON_TYPES.items() for word in (sql_type[:3], name)))
-    return F.try_element_at(names, F.left(F.schema_of_variant(value), F.lit(3)))
+    """Whether a member or element is an ``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
+    names = F.create_map(*(F.lit(word) for pair in _TYPE_BY_INITIAL.items() for word in pair))
+    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(names, F.left(value, F.lit(1))), F.lit("number")))
 
 
 def string_value(value: Column) -> Column:
-    """The content of a variant that is a string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """The content of a member or element that is a string, else null."""
+    listed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", NO_JSON_LIMITS)
+    content = F.when(value.contains("\\"), F.get(listed, 0)).otherwise(F.btrim(value, F.lit('"')))
+    return F.when(value.startswith('"'), content)
 
 
 def shape(text: Column) -> Column:
-    """A JSON object with its strings emptied and its digits zeroed, or null for any other text.
+    """A JSON object with its strings emptied and its digits zeroed; null for other text.
 
     It has the same paths and types as the document. Very many documents share a shape, so counting shapes
-    first leaves few to walk. Numbers too long for a ``bigint`` stay as they are, to keep their type.
+    first leaves few to walk. Numbers too long for a ``bigint``, and a text that ``exceeds_variant``, stay
+    as they are.
     """
     content = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
     without_strings = F.regexp_replace(text, rf'("{content}"\s*+:)|("){content}(")', "$1$2$3")
     without_numbers = F.regexp_replace(without_strings, rf'\G((?:"{content}"|[^"\d]++|\d{{19,}}+)*+)\d++', r"$1\0")
-    return F.when(parse_object(text).isNotNull(), without_numbers)
+    return F.when(members(parse_variant(text)).isNotNull(), without_numbers).when(exceeds_variant(text), text)
 
 
-def nested_values(
-    text: Column, into_arrays: bool = True, spell_key: Callable[[Column], Column] | None = None
-) -> Column:
-    """Every value below the root of a JSON object, as ``array<struct<path, json_type, value>>``.
+def nested_types(text: Column) -> Column:
+    """The ``path`` and ``json_type`` of every value below the root of an object, as in ``$.rows[].qty``.
 
-    Paths look like ``$.rows[].qty``, with keys as they are unless ``spell_key`` quotes them. ``value`` is
-    null for the containers that were entered. Text that is not a JSON object gives null.
+    All of this walk is done in Python, so give it shapes rather than documents.
     """
-    containers = ["object", "array"] if into_arrays else ["object"]
 
-    def node(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), json_type(value).alias("json_type"), value.alias("value"))
+    def walk(document: Any) -> Iterator[tuple[str, str]]:
+        waiting = [(f"$.{key}", member) for key, member in document.items()] if type(document) is dict else []
+        while waiting:
+            path, value = waiting.pop()
+            yield escape_halves(path), _TYPE_BY_CLASS.get(type(value), "null")
+            if type(value) is dict:
+                waiting += [(f"{path}.{key}", member) for key, member in value.items()]
+            elif type(value) is list:
+                waiting += [(f"{path}[]", element) for element in value]
+
+    found = pa.list_(pa.struct({"path": pa.string(), "json_type": pa.string()}))
+    return _exactly(lambda document: list(walk(document)), found, text)
+
 
-    def member_nodes(path: Column, pairs: Column) -> Column:
-        def member(pair: Column) -> Column:
-            return node(F.concat(path, F.lit("."), spell_key(pair.key) if spell_key else pair.key), pair.value)
+def leaves(text: Column) -> Column:
+    """An object's non-null values that have no members, as JSON texts by path. Null for all but an object.
+
+    Dots in keys are escaped, so no two share a path. Like ``nested_types``, this is meant for few rows.
+    """
 
-        return F.transform(F.map_entries(pairs), member)
+    def walk(document: dict) -> Iterator[tuple[str, str]]:
+        waiting = [("$", document)]
+        while waiting:
+            parent, value = waiting.pop()
+            for key, member in value.items():
+                path = parent + "." + escape_halves(key).replace("\\", "\\\\").replace(".", "\\.")
+                if type(member) is dict and member:
+                    waiting.append((path, member))
+                elif member is not None:
+                    yield path, as_written(member)
 
-    def children(parent: Column) -> Column:
-        return F.when(parent.json_type == "object", member_nodes(parent.path, members(parent.value))).otherwise(
-            F.transform(elements(parent.value), lambda item: node(F.concat(parent.path, F.lit("[]")), item))
-        )
+    found = pa.map_(pa.string(), pa.string())
+    return _exactly(lambda value: list(walk(value)) if type(value) is dict else None, found, text)
 
-    def emptied(found: Column) -> Column:
-        return found.withField("value", F.when(~found.json_type.isin(containers), found.value))
 
-    def descend(walk: Column, _: Column) -> Column:
-        below = F.flatten(F.transform(F.filter(walk.level, lambda found: found.json_type.isin(containers)), children))
-        deeper = F.struct(below.alias("level"), F.concat(walk.seen, F.transform(walk.level, emptied)).alias("seen"))
-        return F.when(F.size(walk.level) > 0, deeper).otherwise(walk)
+def _exactly(view: Callable[[Any], Any], result_type: pa.DataType, text: Column) -> Column:
+    def view_documents(texts: pa.Array) -> pa.Array:
+        encoded = texts.dictionary_encode()
+        views = [view(read_document(document)) for document in encoded.dictionary.to_pylist()]
+        return pa.array(views, result_type).take(encoded.indices)
 
-    # The walk goes level by level. No document is deeper than it has opening brackets, and the steps
-    # past its last level do nothing.
-    levels = F.sequence(F.lit(1), F.regexp_count(text, F.lit(r"[\[{]")))
-    nodes = "array<struct<path:string,json_type:string,value:variant>>"
-    top_level = member_nodes(F.lit("$"), parse_object(text))
-    start = F.struct(top_level, F.array()).cast(f"struct<level:{nodes},seen:{nodes}>")
-    return F.aggregate(levels, start, descend, lambda walk: F.when(walk.level.isNotNull(), walk.seen))
+    return F.arrow_udf(view_documents, from_arrow_type(result_type))(text)

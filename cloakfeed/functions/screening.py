@@ -20,19 +20,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from cloakfeed.functions.envelope_format import DEFAULTS, OBJECTS, SNAPSHOT_WORDS, plain_payload_pattern
+from cloakfeed.functions.exact_json import any_depth, as_written, escape_halves, read_value
 
 FINDINGS = {
     "reason": pa.string(),
     "payload": pa.string(),
     "written_payload": pa.string(),
     "descriptor": pa.string(),
+    "fills_line": pa.bool_(),
     "unknown_keys": pa.list_(pa.struct({"object_kind": pa.string(), "key_name": pa.string()})),
 }
 
 _PAYLOAD_KEY = b',"payload":'
 _LEAST_PAYLOAD = b'{"source":{}}}'
 _PLAIN_ENDING = _PAYLOAD_KEY.decode() + plain_payload_pattern() + r"\}\z"
-_COMPACT = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"))
 _BAD_TYPE = ("", "")
 _MAX_REMEMBERED_BYTES = 16 << 20
 
@@ -46,9 +47,12 @@ def screen(line: Column, *findings: str, drop_unknown_keys: bool = False) -> Col
     ``payload``
         The payload of a valid line, spelled so that ``from_json`` reads it without loss.
     ``written_payload``
-        The payload of a valid line with the keys and JSON types that its producer gave it.
+        The payload of a valid line with the keys and JSON types that its producer gave it. What lies
+        inside a free-form value, which may be deeper than ``from_json`` goes, can be left out.
     ``descriptor``
         The canonical JSON of a valid line's descriptor, with every key at every depth.
+    ``fills_line``
+        Whether nothing follows the envelope of a valid line.
     ``unknown_keys``
         The distinct keys that the format lacks, each with the kind of object that holds it.
         They make a line invalid unless ``drop_unknown_keys`` is set.
@@ -70,8 +74,6 @@ class LineScreen:
         self._drop_unknown_keys = drop_unknown_keys
         self._descriptors: dict[bytes, tuple[str | None, set]] = {}
         self._remembered_bytes = 0
-        # Numbers stay bytes: that keeps their spelling and tells them from strings.
-        self._decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
 
     def __call__(self, lines: pa.Array) -> pa.StructArray:
         lines = lines.cast(pa.binary()).fill_null(b"")
@@ -80,9 +82,10 @@ class LineScreen:
         heads = pc.list_element(halves, 0).dictionary_encode()
         payloads = pc.binary_slice(pc.list_element(halves, 1), 0, -1).view(pa.string())
 
-        # A plain payload is valid, so its line gets the same verdict with any other valid payload.
-        by_head = [self._examine(head + _PAYLOAD_KEY + _LEAST_PAYLOAD) for head in heads.dictionary.to_pylist()]
-        by_line = [self._examine(line) for line in lines.filter(pc.invert(is_plain)).to_pylist()]
+        with any_depth():
+            # A plain payload is valid, so its line gets the same verdict with any other valid payload.
+            by_head = [self._examine(head + _PAYLOAD_KEY + _LEAST_PAYLOAD) for head in heads.dictionary.to_pylist()]
+            by_line = [self._examine(line) for line in lines.filter(pc.invert(is_plain)).to_pylist()]
         # Findings are put together with the odd lines first; this is each line's place among them.
         input_order = pc.sort_indices(pc.sort_indices(is_plain))
 
@@ -100,17 +103,18 @@ class LineScreen:
     def _examine(self, line: bytes) -> dict[str, Any]:
         text = line.decode(errors="replace").lstrip(" \t\r\n")
         try:
-            envelope, end = self._decoder.raw_decode(text)
-            return self._findings_of(envelope, end == len(text)) if type(envelope) is dict else {"reason": "malformed"}
-        except (ValueError, RecursionError):
+            envelope, end = read_value(text)
+        except ValueError:
             return {"reason": "malformed"}
+        return self._findings_of(envelope, end == len(text)) if type(envelope) is dict else {"reason": "malformed"}
 
     def _findings_of(self, envelope: dict, fills_line: bool) -> dict[str, Any]:
         descriptor, problems = self._descriptor(envelope.pop("schema", None))
         problems = set(problems)
         payload = _bind("envelope", envelope, problems)["payload"]
-        found: dict[str, Any] = {"unknown_keys": [(kind, _utf8(key)) for kind, key in sorted(problems - {_BAD_TYPE})]}
-        if found["unknown_keys"] and not self._drop_unknown_keys:
+        unknown_keys = [(kind, escape_halves(key)) for kind, key in sorted(problems - {_BAD_TYPE})]
+        found: dict[str, Any] = {"unknown_keys": unknown_keys}
+        if unknown_keys and not self._drop_unknown_keys:
             return found | {"reason": "unknown_field"}
         if _BAD_TYPE in problems:
             return found | {"reason": "bad_type"}
@@ -118,11 +122,17 @@ class LineScreen:
             return found | {"reason": "missing_field"}
         found |= {"descriptor": descriptor, "payload": json.dumps(payload), "fills_line": fills_line}
         if "written_payload" in self._findings:
-            found["written_payload"] = _utf8(_as_written(envelope["payload"]))
+            written = envelope["payload"]
+            free_form = (key for key in ("updateDescription", "transaction") if type(written.get(key)) in (dict, list))
+            found["written_payload"] = as_written(written | {key: type(written[key])() for key in free_form})
         return found
 
     def _descriptor(self, value: Any) -> tuple[str | None, set]:
-        key = marshal.dumps(value, 2)
+        try:
+            key = marshal.dumps(value, 2)
+        except ValueError:
+            # Too deep for the quick way.
+            key = as_written(value).encode()
         if key not in self._descriptors:
             if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
                 self._descriptors, self._remembered_bytes = {}, 0
@@ -130,8 +140,7 @@ class LineScreen:
             problems: set = set()
             bound = _bind("descriptor", value, problems)
             is_wanted = bound is not None and "descriptor" in self._findings
-            text = _utf8(_COMPACT.encode(bound)) if is_wanted else None
-            self._descriptors[key] = text, problems
+            self._descriptors[key] = as_written(bound) if is_wanted else None, problems
         return self._descriptors[key]
 
 
@@ -152,7 +161,7 @@ def _bind(kind: str, value: Any, problems: set) -> Any:
         case "fields", list():
             return [_bind("field", field, problems) for field in value if field is not None]
         case ("json", _) | ("transaction", dict()) | ("text" | "transaction", bytes() | bool()):
-            return _utf8(_as_written(value))
+            return as_written(value)
         case "flag" | "snapshot", "true" | "false":
             return value == "true"
         case "snapshot", str() if value in SNAPSHOT_WORDS:
@@ -172,24 +181,3 @@ def _whole_number(kind: str, value: bytes | str) -> int | None:
         return None
     limit = 2**31 if kind == "int" else 2**63
     return int(number) if -limit - 1 < number < limit else None
-
-
-def _as_written(value: Any) -> str:
-    """Compact JSON with the given key order and the given spelling of numbers."""
-    match value:
-        case bytes():
-            return value.decode()
-        case list():
-            return "[" + ",".join([_as_written(item) for item in value]) + "]"
-        case dict():
-            return "{" + ",".join([f"{_as_written(key)}:{_as_written(value[key])}" for key in value]) + "}"
-    return _COMPACT.encode(value)
-
-
-def _utf8(text: str) -> str:
-    """Half a surrogate pair has no UTF-8 form, so it goes back to being an escape."""
-    return text.encode(errors="backslashreplace").decode()
-
-
-def _refuse(word: str) -> None:
-    raise ValueError(f"{word} is not standard JSON")

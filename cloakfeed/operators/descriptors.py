@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cloakfeed.functions import descriptors
 from cloakfeed.functions.columns import or_empty
-from cloakfeed.functions.documents import allow_repeated_keys, members, parse_object, string_value
+from cloakfeed.functions.documents import allow_repeated_keys, json_type, parse_object
 from cloakfeed.functions.envelope_format import OBJECTS
 from cloakfeed.functions.screening import screen
 from cloakfeed.operators.envelopes import written_values
@@ -93,22 +93,23 @@ def conformance_problems(lines: DataFrame, *keep: str) -> DataFrame:
         .where(F.col("found.descriptor").isNotNull())
         .withColumn("rules", descriptors.rules(F.col("found.descriptor")))
         .withColumn("written", written_values(text))
+        .withColumns({"in_payload": parse_object(text), "in_source": parse_object(text, within="source")})
     )
     problems = F.concat(
-        _problems("payload", "", written, parse_object(text)),
-        _problems("source", "source.", written.source, members(parse_object(text)["source"])),
+        _problems("payload", "", written, F.col("in_payload")),
+        _problems("source", "source.", written.source, F.col("in_source")),
     )
     return checked.select(*keep, F.inline(F.array_distinct(problems)))
 
 
-def _problems(kind: str, prefix: str, texts: Column, variants: Column) -> Column:
-    """``variants`` is evaluated only for a value whose text is not allowed, to see whether it is a string."""
+def _problems(kind: str, prefix: str, texts: Column, members: Column) -> Column:
+    """Only a string can be a wrong choice, and ``members`` tells which values are strings."""
     rules = F.col("rules")[kind]
     present = F.array_compact(F.array(*(F.when(texts[key].isNotNull(), key) for key in OBJECTS[kind])))
 
     def is_broken(choice: Column) -> Column:
         text = F.coalesce(*(F.when(choice.key == key, texts[key]) for key in OBJECTS[kind] if key != "source"))
-        return ~F.array_contains(F.split(choice.allowed, ","), text) & string_value(variants[choice.key]).isNotNull()
+        return ~F.array_contains(F.split(choice.allowed, ","), text) & (json_type(members[choice.key]) == "string")
 
     def named(keys: Column, problem: str) -> Column:
         return F.transform(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakfeed.functions.columns import if_any
-from cloakfeed.functions.documents import allow_repeated_keys, members, parse_object
+from cloakfeed.functions.documents import NO_JSON_LIMITS, allow_repeated_keys, json_type, parse_object
 from cloakfeed.functions.envelope_format import DEFAULTS, OBJECTS, SNAPSHOT_WORDS, spark_type
 from cloakfeed.functions.screening import screen
 
@@ -41,7 +41,7 @@ FLAT_NAMES = {
 # What identifies a change in its database's log.
 POSITION = ("rs", "source_ts_ms", "ord")
 
-_READ_EXACTLY = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+_READ_EXACTLY = {"mode": "FAILFAST", **NO_JSON_LIMITS}
 _WRITE_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -69,7 +69,7 @@ def strict_refusals(lines: DataFrame) -> DataFrame:
     allow_repeated_keys(lines.sparkSession)
     screened = lines.withColumn("found", screen(F.col("line"), "written_payload"))
     text, written = F.col("found.written_payload"), F.col("written")
-    is_object = written.transaction.startswith("{") & members(parse_object(text)["transaction"]).isNotNull()
+    is_object = written.transaction.startswith("{") & (json_type(parse_object(text)["transaction"]) == "object")
     reason = (
         F.when(written.isNull(), "invalid")
         .when(written.source.snapshot.isin(*SNAPSHOT_WORDS), "snapshot_word")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloakfeed.functions.documents import allow_repeated_keys, parse_object, string_value
+from cloakfeed.functions.documents import allow_repeated_keys, parse_object, string_value, write_object, write_string
 from cloakfeed.operators.envelopes import replace_document
 from cloakfeed.operators.skew import SLICE, running_sum, slice_by_value, with_ordered
 from cloakfeed.service import Client
@@ -87,7 +87,7 @@ def mask_document_fields(
 
     A string becomes the token that the service gives for it, and any other value becomes null. A text
     that is not a JSON object cannot be masked in part, so it is ``withheld``: the column becomes null.
-    ``tokens`` holds the new strings by field name.
+    ``tokens`` holds the new strings by field name. All other members keep their exact value.
     """
     allow_repeated_keys(rows.sparkSession)
     document, tokens = F.col("document"), F.col("tokens")
@@ -96,15 +96,12 @@ def mask_document_fields(
         F.lit(list(fields)), F.transform("answers", lambda answer: F.get_json_object(answer, "$.token"))
     )
     masked = F.transform_values(
-        document,
-        lambda key, value: F.when(
-            key.isin(*fields), F.coalesce(tokens[key].cast("variant"), F.parse_json(F.lit("null")))
-        ).otherwise(value),
+        document, lambda key, value: F.when(key.isin(*fields), write_string(tokens[key])).otherwise(value)
     )
     return (
         rows.withColumn("document", parse_object(F.col(column)))
         .withColumn("answers", answers)
         .withColumn("tokens", token_by_field)
-        .withColumns({"withheld": F.col(column).isNotNull() & document.isNull(), column: F.to_json(masked)})
+        .withColumns({"withheld": F.col(column).isNotNull() & document.isNull(), column: write_object(masked)})
         .drop("document", "answers")
     )

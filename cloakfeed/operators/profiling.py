@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakfeed.functions.columns import with_value
-from cloakfeed.functions.documents import allow_repeated_keys, nested_values, shape
+from cloakfeed.functions.documents import allow_repeated_keys, nested_types, shape
 from cloakfeed.functions.times import utc_date
 
 # The two halves of an e-mail address.
@@ -21,7 +21,7 @@ _SKETCH_BITS = 14
 def path_profile(events: DataFrame) -> DataFrame:
     """Per collection, each path and JSON type in its documents: how often it occurs, and in how many events."""
     allow_repeated_keys(events.sparkSession)
-    kinds = F.transform(nested_values(F.col("shape")), lambda found: found.dropFields("value"))
+    kinds = nested_types(F.col("shape"))
 
     def tally(found: Column, occurrences: Column, in_events: Column) -> Column:
         return F.transform(

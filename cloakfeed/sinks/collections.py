@@ -3,6 +3,7 @@
 import itertools
 import re
 import uuid
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import NamedTuple
@@ -14,8 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from cloakfeed.functions.columns import with_value
-from cloakfeed.functions.documents import allow_repeated_keys, members, nested_values, parse_object, shape
+from cloakfeed.functions.documents import (
+    allow_repeated_keys,
+    exceeds_variant,
+    json_type,
+    leaves,
+    members,
+    parse_variant,
+    shape,
+    string_value,
+)
 from cloakfeed.functions.text import folder_name
 from cloakfeed.operators.changes import newest_per_key
 from cloakfeed.sinks.table import BatchTable
@@ -28,7 +37,9 @@ _LOADS = """
     db string, coll string, batch_id bigint, folder string,
     columns array<struct<column_name: string, path: string, column_type: string, filled_rows: bigint>>
 """
-_TABLES_AT_ONCE = 8
+_LAYOUTS_AT_ONCE = 8
+_DECIMAL = "decimal(38,18)"
+_FITS_DECIMAL = r"\A-?\d{1,20}(?:\.\d{1,18})?\z"
 
 
 class _Column(NamedTuple):
@@ -42,14 +53,16 @@ class CollectionTables:
     """Flattens the documents of typed changes into one row each.
 
     Nested objects become columns such as ``place_geo_x``, and arrays stay whole as ``variant``. A column
-    that has held ``bigint`` and ``double`` becomes ``double``; any other conflict makes it ``variant``.
-    Earlier loads are never rewritten: they are widened as they are read.
+    of numbers is ``bigint`` or, if that is too narrow, ``decimal(38,18)``; any other conflict makes it
+    ``variant``. With a value that even a variant might change it is ``json``, which is JSON text. Earlier
+    loads are never rewritten: they are widened as they are read.
 
-    No value is dropped. Past ``max_columns``, the rarest paths go into the map ``other_values``, and a
-    text that is not a JSON object goes into ``unparsed_doc``.
+    No value is dropped or rounded. Every path gets a column, and a text that is not a JSON object goes into
+    ``unparsed_doc``. Where documents use ids as keys, set ``max_columns``: the rarest paths past it then go
+    into the map ``other_values``, as JSON text.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_columns: int = 500):
+    def __init__(self, spark: SparkSession, path: str, max_columns: int | None = None):
         self._spark = spark
         self._root = Folder.at(spark, path)
         self._max_columns = max_columns
@@ -67,10 +80,7 @@ class CollectionTables:
         parts = []
         for types, alike in itertools.groupby(loads, lambda load: {name: kind for name, _, kind, _ in load.columns}):
             stored = self._spark.read.parquet(*(self._root.uri_of(load.folder) for load in alike))
-            widened = (
-                (F.col(name) if name in types else F.lit(None)).cast(column_type).alias(name)
-                for name, _, column_type, _ in loads[-1].columns
-            )
+            widened = (_widened(name, types.get(name), wider).alias(name) for name, _, wider, _ in loads[-1].columns)
             parts.append(stored.select(*_CHANGE_COLUMNS, *widened, *_LEFTOVER_COLUMNS))
         return reduce(DataFrame.union, parts)
 
@@ -82,43 +92,51 @@ class CollectionTables:
         run = f"batch-{batch_id}-{uuid.uuid4().hex}"
         staging = f"_staging/{run}"
 
-        # Each table needs a write of its own. Sorting the batch into folders first lets it read only its share.
+        # Each layout needs a write of its own. Sorting the batch into folders first lets it read only its share.
         table = F.concat_ws(".", folder_name(F.col("db")), folder_name(F.col("coll"))).alias("table")
         documents = events.select(table, *_COLLECTION, *_CHANGE_COLUMNS, "after_doc").dropna(subset="after_doc")
         documents.write.partitionBy("table").parquet(self._root.uri_of(staging))
         staged = self._spark.read.schema(documents.schema).parquet(self._root.uri_of(staging))
 
-        def write_table(collection: Row) -> tuple:
+        loads, tables_by_layout, folders = [], defaultdict(list), {}
+        for collection in self._tables_to_write(staged).collect():
             columns = self._widen([_Column(*known) for known in collection.columns or ()], collection.paths or [])
-            folder = f"{collection.table}/{run}"
-            own = staged.where(F.col("table") == collection.table)
-            _typed_rows(own, columns, len(columns) >= self._max_columns).write.parquet(self._root.uri_of(folder))
-            return collection.db, collection.coll, batch_id, folder, columns
-
-        with ThreadPoolExecutor(_TABLES_AT_ONCE) as threads:
-            writes = [
-                threads.submit(inheritable_thread_target(self._spark)(write_table), collection)
-                for collection in self._tables_to_write(staged).collect()
-            ]
-        self._loads.add(_as_frame(self._spark, [write.result() for write in writes]), batch_id)
+            layout = tuple(sorted(column._replace(filled_rows=0) for column in columns))
+            tables_by_layout[layout].append(collection.table)
+            folder = folders.setdefault(layout, f"{run}/layout-{len(folders)}")
+            loads.append((collection.db, collection.coll, batch_id, f"{folder}/table={collection.table}", columns))
+
+        def write_tables(layout: tuple[_Column, ...]) -> None:
+            own = staged.where(F.col("table").isin(tables_by_layout[layout]))
+            typed = _typed_rows(own, layout, is_full=not self._has_room(len(layout)))
+            typed.write.partitionBy("table").parquet(self._root.uri_of(folders[layout]))
+
+        with ThreadPoolExecutor(_LAYOUTS_AT_ONCE) as threads:
+            inheriting = inheritable_thread_target(self._spark)
+            for write in [threads.submit(inheriting(write_tables), layout) for layout in folders]:
+                write.result()
+        self._loads.add(_as_frame(self._spark, loads), batch_id)
         self._root.discard_scratch(staging)
 
+    def _has_room(self, taken: int | Column) -> bool | Column:
+        return self._max_columns is None or taken < self._max_columns
+
     def _latest_columns(self) -> DataFrame:
         return newest_per_key(self._loads.read(), _COLLECTION, ["batch_id"]).select(*_COLLECTION, "columns")
 
     def _tables_to_write(self, staged: DataFrame) -> DataFrame:
-        """One row per table: its known ``columns``, and at most ``max_columns`` of the batch's ``paths``."""
+        """One row per table: its known ``columns``, and those of the batch's ``paths`` that can have a column."""
         shapes = staged.groupBy("table", *_COLLECTION, shape(F.col("after_doc")).alias("shape")).count()
         known = self.columns().select(*_COLLECTION, "path", F.lit(True).alias("is_known"))
         by_claim = Window.partitionBy("table").orderBy(F.isnull("path"), F.desc("is_known"), F.desc("filled"), "path")
         candidate = F.when(F.col("path").isNotNull(), F.struct("claim", "path", "types", "filled"))
         return (
-            shapes.select("*", F.explode_outer(_leaves(F.col("shape"))).alias("path", "value"))
+            shapes.select("*", F.explode_outer(leaves(F.col("shape"))).alias("path", "value"))
             .groupBy("table", *_COLLECTION, "path")
             .agg(F.collect_set(_column_type(F.col("value"))).alias("types"), F.sum("count").alias("filled"))
             .join(known, [*_COLLECTION, "path"], "left")
             .withColumn("claim", F.row_number().over(by_claim))
-            .where(F.col("claim") <= self._max_columns)
+            .where(F.lit(self._has_room(F.col("claim") - 1)))
             .groupBy("table", *_COLLECTION)
             .agg(F.sort_array(F.collect_list(candidate)).alias("paths"))
             .join(self._latest_columns(), _COLLECTION, "left")
@@ -126,12 +144,12 @@ class CollectionTables:
 
     def _widen(self, known: list[_Column], paths: list[Row]) -> list[_Column]:
         columns = {column.path: column for column in known}
-        taken = {*_CHANGE_COLUMNS, *_LEFTOVER_COLUMNS, *(column.column_name.lower() for column in known)}
+        taken = {"table", *_CHANGE_COLUMNS, *_LEFTOVER_COLUMNS, *(column.column_name.lower() for column in known)}
         for _, path, types, filled in paths:
             if old := columns.get(path):
                 column_type = _widest({*types, old.column_type})
                 columns[path] = _Column(old.column_name, path, column_type, old.filled_rows + filled)
-            elif len(columns) < self._max_columns:
+            elif self._has_room(len(columns)):
                 stem = re.sub(r"\W+", "_", path.removeprefix("$."), flags=re.ASCII) or "_"
                 spellings = itertools.chain([stem], (f"{stem}_{number}" for number in itertools.count(2)))
                 name = next(name for name in spellings if name.lower() not in taken)
@@ -145,42 +163,65 @@ def _as_frame(spark: SparkSession, loads: list[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_struct_array(rows)).coalesce(1)
 
 
-def _leaves(text: Column) -> Column:
-    """A document's non-null leaves by path. Dots in keys are escaped, so no two leaves share a path."""
-    values = nested_values(text, into_arrays=False, spell_key=lambda key: F.regexp_replace(key, r"[.\\]", r"\\$0"))
-    leaves = F.filter(values, lambda found: ~found.json_type.isin("object", "null"))
-    return F.map_from_entries(F.transform(leaves, lambda leaf: leaf.dropFields("json_type")))
-
-
 def _leaf_at(document: Column, path: str) -> Column:
+    """What ``leaves`` has at ``path``, taken straight from a document's parsed members."""
     first, *inner = (re.sub(r"\\([.\\])", r"\1", key) for key in re.findall(r"\.((?:\\.|[^.\\])*)", path))
-    value = reduce(lambda parent, key: members(parent)[key], inner, document[first])
-    return F.when(members(value).isNull() & ~F.is_variant_null(value), value)
+    value = document[first]
+    if inner:
+        value = F.aggregate(F.lit(inner), value, lambda parent, key: members(parent)[key])
+    return F.when((F.coalesce(F.size(members(value)), F.lit(0)) <= 0) & ~F.is_variant_null(value), value)
 
 
 def _column_type(value: Column) -> Column:
-    return with_value(
-        F.lower(F.schema_of_variant(value)),
-        lambda name: F.when(name.isin("bigint", "string", "boolean"), name)
-        .when((name == "double") | name.startswith("decimal"), "double")
-        .otherwise("variant"),
+    return (
+        F.when(json_type(value).isin("string", "boolean"), json_type(value))
+        .when(value.try_cast("bigint").isNotNull(), "bigint")
+        .when(value.rlike(_FITS_DECIMAL), _DECIMAL)
+        .when(exceeds_variant(value), "json")
+        .otherwise("variant")
     )
 
 
 def _widest(types: set[str]) -> str:
     if len(types) == 1:
         return next(iter(types))
-    return "double" if types == {"bigint", "double"} else "variant"
+    if types == {"bigint", _DECIMAL}:
+        return _DECIMAL
+    return "json" if "json" in types else "variant"
+
+
+def _from_variant(value: Column, column_type: str) -> Column:
+    return F.to_json(value) if column_type == "json" else value.cast(column_type)
+
 
+def _from_text(value: Column, column_type: str) -> Column:
+    conversions = {"json": value, "string": string_value(value), "variant": F.parse_json(value)}
+    return conversions[column_type] if column_type in conversions else value.cast(column_type)
 
-def _typed_rows(documents: DataFrame, columns: list[_Column], is_full: bool) -> DataFrame:
-    text, document = F.col("after_doc"), F.col("document")
-    others = F.lit(None).cast("map<string,variant>")
-    if is_full:
-        others = F.map_filter(_leaves(text), lambda path, _: ~path.isin([column.path for column in columns]))
-    return documents.withColumn("document", parse_object(text)).select(
+
+def _widened(name: str, stored_type: str | None, column_type: str) -> Column:
+    if stored_type == column_type:
+        return F.col(name)
+    return _from_variant((F.col(name) if stored_type else F.lit(None)).cast("variant"), column_type)
+
+
+def _typed_rows(documents: DataFrame, columns: tuple[_Column, ...], is_full: bool) -> DataFrame:
+    """Ordinary documents stay in the JVM. Only the others, and all of a full table, are walked in Python."""
+    text, document, walked = F.col("after_doc"), F.col("document"), F.col("walked")
+    parsed = documents.withColumns(
+        {"document": members(parse_variant(text)), "walked": leaves(F.when(exceeds_variant(text) | is_full, text))}
+    )
+    values = (
+        F.when(walked.isNull(), _from_variant(_leaf_at(document, path), column_type))
+        .otherwise(_from_text(walked[path], column_type))
+        .alias(name)
+        for name, path, column_type, _ in columns
+    )
+    others = F.map_filter(walked, lambda path, _: ~path.isin([column.path for column in columns]))
+    return parsed.select(
+        "table",
         *_CHANGE_COLUMNS,
-        *(_leaf_at(document, path).cast(column_type).alias(name) for name, path, column_type, _ in columns),
-        others.alias("other_values"),
-        F.when(document.isNull(), text).alias("unparsed_doc"),
+        *values,
+        F.when(F.lit(is_full), others).alias("other_values"),
+        F.when(document.isNull() & walked.isNull(), text).alias("unparsed_doc"),
     )

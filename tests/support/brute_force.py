@@ -47,13 +47,13 @@ def compact(value) -> str:
 
 def json_value(text: str) -> str:
     """One spelling for all texts of the same JSON value."""
-    value = json.loads(text, parse_int=Fraction, parse_float=lambda spelling: Fraction(float(spelling)))
+    value = json.loads(text, parse_int=Fraction, parse_float=Fraction)
     return json.dumps(value, sort_keys=True, default=lambda number: ["number", str(number)])
 
 
 def json_object(text: str | None) -> dict | None:
     try:
-        value = json.loads(text or "", parse_constant=_not_json)
+        value = _DECODER.decode(text or "")
     except ValueError:
         return None
     return value if isinstance(value, dict) else None

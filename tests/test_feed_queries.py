@@ -43,7 +43,7 @@ def test_partial_updates_equal_a_step_by_step_replay(spark, tables):
             "field_name": name,
             "json_type": json_type(value),
             "string_value": value if isinstance(value, str) else None,
-            "number_value": float(value) if json_type(value) == "number" else None,
+            "number_value": float(value.spelling) if json_type(value) == "number" else None,
             "array_length": len(value) if isinstance(value, list) else None,
             "value_json": compact(value),
         }
