@@ -4,6 +4,7 @@ The features are *terms*: a word in lower case followed by a space, or its first
 all of its inflections. A model is a short list of terms with weights, which a person can read.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +20,8 @@ from cloakfeed.llm.tasks import with_computed
 from cloakfeed.session import materialize
 
 _STEM_LENGTHS = range(3, 8)
-# Counts are taken as a share of the text's words and these more, so that a very short text is not all evidence.
-_EXTRA_WORDS = 100
+# Beyond about this many words, a text's length begins to dilute its counts.
+_PASSAGE_WORDS = 100
 _CENSUS_BYTES = 1 << 20
 
 
@@ -102,21 +103,25 @@ def _examples(docs: DataFrame, labels: DataFrame, grade: str, bound: int) -> Dat
 
 
 def _telling_terms(examples: DataFrame, bound: int) -> pa.Array:
-    """The terms whose documents lie the most standard errors above the mean grade."""
+    """The terms whose documents lie beyond some grade more often than chance, by the most standard errors."""
+    by_grade = dict(examples.groupBy("grade").count().collect())
+    cuts = sorted(by_grade)[:-1]
+    shares = [sum(count for grade, count in by_grade.items() if grade > cut) / sum(by_grade.values()) for cut in cuts]
 
-    def census(batches):
+    def census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in stretches(byte_lengths(batch["text"]), _CENSUS_BYTES):
                 terms, features = _term_counts(batch["text"][part])
-                documents = np.bincount(features.columns, minlength=len(terms))
-                grades = np.bincount(features.columns, batch["grade"][part].to_numpy()[features.rows], len(terms))
-                yield pa.record_batch({"term": terms, "documents": documents, "grades": grades.astype(np.int64)})
-
-    mean = examples.agg(F.avg("grade")).first()[0] or 0.0
-    excess = (F.sum("grades") - mean * F.sum("documents")) / F.sqrt(F.sum("documents"))
-    counted = examples.mapInArrow(census, "term string, documents long, grades long").groupBy("term")
-    telling = counted.agg(excess.alias("excess"), F.sum("documents").alias("documents"))
-    ranked = telling.where((F.col("excess") > 0) & (F.col("documents") > 1)).orderBy(F.desc("excess"), "term")
+                grades = batch["grade"][part].to_numpy()[features.rows]
+                counts = (np.bincount(features.columns[grades > cut], minlength=len(terms)) for cut in (-1, *cuts))
+                yield pa.record_batch([terms, *counts], ["term", *names])
+
+    names = ["documents", *(f"beyond_{cut}" for cut in cuts)]
+    counted = examples.mapInArrow(census, ", ".join(["term string", *(f"{name} long" for name in names)]))
+    documents = F.sum("documents")
+    excesses = ((F.sum(name) - p * documents) / F.sqrt(p * (1 - p) * documents) for name, p in zip(names[1:], shares))
+    telling = counted.groupBy("term").agg(F.when(documents > 1, F.array_max(F.array(F.lit(0), *excesses))).alias("excess"))
+    ranked = telling.where(F.col("excess") > 0).orderBy(F.desc("excess"), "term")
     return pa.array([row.term for row in ranked.limit(bound).collect()], pa.string())
 
 
@@ -144,7 +149,10 @@ def _features(texts: pa.Array, terms: pa.Array) -> ordinal.Features:
 
 
 def _term_counts(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Array, ordinal.Features]:
-    """The square root of each term's share of each text, for the given ``terms`` or else for all that occur."""
+    """Each text's damped counts of the given ``terms``, or else of all that occur.
+
+    Length dilutes a count only by its square root, so one toxic passage still shows in a long text.
+    """
     chunks = split_words(texts)
     words = coded(pc.split_pattern_regex(pc.utf8_lower(chunks.vocabulary), r"[^\pL\pM\pN]+"))
     whole = pc.binary_join_element_wise(words.vocabulary, "", " ")
@@ -165,5 +173,5 @@ def _term_counts(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Arr
     columns = of_words[word, form][offsets_of(per_chunk)[chunks.codes[chunk]] + number]
     entries, counts = np.unique(chunks.rows[chunk] << 32 | columns, return_counts=True)
     rows = entries >> 32
-    values = np.sqrt(counts * _EXTRA_WORDS / (chunks.counts[rows] + _EXTRA_WORDS))
+    values = np.sqrt(counts / np.sqrt(1 + chunks.counts[rows] / _PASSAGE_WORDS))
     return terms, ordinal.Features(rows, entries & 0xFFFFFFFF, values, (len(texts), len(terms)))
