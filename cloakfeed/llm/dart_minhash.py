@@ -84,7 +84,8 @@ def _hits(elements: np.ndarray, weights: np.ndarray, limits: np.ndarray) -> Iter
             darts = mix(cells[cell] + throw.view(np.uint64))
             labels, entry = mix(darts), entries[owner[cell]]
             ranks = least_rank + (tier[cell] + _fraction(darts)) / width
-            hit = (ranks <= limits[entry]) & (least_weight + (column[cell] + _fraction(labels)) * width < weights[entry])
+            heights = least_weight + (column[cell] + _fraction(labels)) * width
+            hit = (ranks <= limits[entry]) & (heights < weights[entry])
             yield entry[hit], ranks[hit], labels[hit]
 
 

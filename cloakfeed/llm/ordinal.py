@@ -75,5 +75,6 @@ def _surprise(scores: np.ndarray, thresholds: np.ndarray, grades: np.ndarray) ->
     below, above, gaps = edges[grades] - scores, scores - edges[grades + 1], np.diff(edges)[grades]
     loss = np.logaddexp(0, below) + np.logaddexp(0, above) - np.log(-np.expm1(-gaps))
     too_low, too_high, squeeze = logistic(below), logistic(above), np.exp(-gaps) / -np.expm1(-gaps)
-    by_edge = np.bincount(grades, too_low + squeeze, len(edges)) - np.bincount(grades + 1, too_high + squeeze, len(edges))
+    by_edge = np.bincount(grades, too_low + squeeze, len(edges))
+    by_edge -= np.bincount(grades + 1, too_high + squeeze, len(edges))
     return loss.sum(), too_high - too_low, by_edge[1:-1]

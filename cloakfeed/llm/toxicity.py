@@ -120,8 +120,8 @@ def _telling_terms(examples: DataFrame, bound: int) -> pa.Array:
     counted = examples.mapInArrow(census, ", ".join(["term string", *(f"{name} long" for name in names)]))
     documents = F.sum("documents")
     excesses = ((F.sum(name) - p * documents) / F.sqrt(p * (1 - p) * documents) for name, p in zip(names[1:], shares))
-    telling = counted.groupBy("term").agg(F.when(documents > 1, F.array_max(F.array(F.lit(0), *excesses))).alias("excess"))
-    ranked = telling.where(F.col("excess") > 0).orderBy(F.desc("excess"), "term")
+    excess = F.when(documents > 1, F.array_max(F.array(F.lit(0), *excesses))).alias("excess")
+    ranked = counted.groupBy("term").agg(excess).where(F.col("excess") > 0).orderBy(F.desc("excess"), "term")
     return pa.array([row.term for row in ranked.limit(bound).collect()], pa.string())
 
 

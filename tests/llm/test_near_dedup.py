@@ -48,7 +48,8 @@ def test_signatures_agree_as_often_as_sets_are_similar(elements, scale):
     sets = WeightedSets(np.tile(names, 3), np.concatenate((one, other, one)), np.arange(4) * elements)
     first, second, again = signatures(sets, 2000)
     assert (first == again).all() and len(set(first)) == 2000
-    assert (first == second).mean() == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.04)
+    similarity = np.minimum(one, other).sum() / np.maximum(one, other).sum()
+    assert (first == second).mean() == pytest.approx(similarity, abs=0.04)
 
 
 def test_the_query_matches_brute_force(spark, corpus):
