@@ -12,6 +12,9 @@ from cloakfeed.session import materialize
 
 # Scales a median absolute deviation to the standard deviation of normal noise.
 _MAD_TO_SIGMA = 1.4826
+# So many of a shard's changes, or this share if that is more, may lie before or after its active span.
+_STRAY_EVENTS = 3
+_STRAY_SHARE = 0.001
 
 
 def forecast_calls(events: DataFrame) -> DataFrame:
@@ -23,8 +26,9 @@ def forecast_calls(events: DataFrame) -> DataFrame:
     hour_ms, calls = F.col("hour_ms"), F.col("calls")
     documents = events.where(F.col("after_doc").isNotNull())
     counted = materialize(documents.groupBy("db", _arrival_hour()).agg(F.count("*").alias("calls")))
-    hours, _, last_ms = _every_hour(counted, "db")
-    hours = hours.fillna(0, ["calls"])
+    first_ms, last_ms = (end or 0 for end in counted.agg(F.min(hour_ms), F.max(hour_ms)).first())
+    calendar = _every_hour(counted.select("db").distinct(), F.lit(first_ms).cast("long"), F.lit(last_ms))
+    hours = calendar.join(counted, ["db", "hour_ms"], "left").fillna(0, ["calls"])
 
     training = hours.where(hour_ms <= last_ms - DAY_MS)
     means = training.groupBy("db").agg(F.avg(calls).alias("mean")).where(F.col("mean") > 0)
@@ -46,9 +50,15 @@ def feed_anomalies(events: DataFrame, threshold: float = 3.5) -> DataFrame:
     ``anomaly`` is ``stall`` or ``flood`` for its volume against that time of day, ``lag`` for its median
     capture lag, ``replay`` for the share of changes that it had sent before, and ``deletes`` or
     ``snapshot`` for the share of those operations. ``observed`` and ``expected`` are in those units.
+
+    A shard's normal volume comes from its own active span, so neither a stray timestamp nor a shard that
+    joins late shifts it. A shard that falls silent while others go on has stalled.
     """
-    hours, first_ms, last_ms = _every_hour(materialize(_shard_hours(events)), "rs")
-    hours = hours.fillna(0, ["events"])
+    hourly = materialize(_shard_hours(events))
+    spans = materialize(_active_spans(hourly))
+    feed_end_ms = F.lit(spans.agg(F.max("last_ms")).first()[0] or 0)
+    calendar = _every_hour(spans, F.col("first_ms"), feed_end_ms).select("rs", "hour_ms")
+    hours = calendar.join(hourly, ["rs", "hour_ms"], "full").join(spans, "rs").fillna(0, ["events"])
     count = F.col("events")
     shard = Window.partitionBy("rs")
 
@@ -63,8 +73,8 @@ def feed_anomalies(events: DataFrame, threshold: float = 3.5) -> DataFrame:
         departure = 2 * F.sqrt(count) * (F.asin(F.sqrt(observed)) - F.asin(F.sqrt(expected)))
         return signal(name, None, observed, expected, departure)
 
-    # The feed covers its first and its last hour only in part, so little volume there is no stall.
-    is_whole_hour = ~F.col("hour_ms").isin(first_ms, last_ms)
+    # A shard's first hour and the feed's last are covered only in part, so little volume there is no stall.
+    is_whole_hour = (F.col("hour_ms") > F.col("first_ms")) & (F.col("hour_ms") < feed_end_ms)
     lag, usual_lag = F.col("lag_ms"), F.median("lag_ms").over(shard)
     signals = F.array(
         signal("flood", F.when(is_whole_hour, "stall"), count, F.col("usual"), 2 * (F.sqrt(count) - F.sqrt("usual"))),
@@ -75,7 +85,7 @@ def feed_anomalies(events: DataFrame, threshold: float = 3.5) -> DataFrame:
     ).cast("array<struct<anomaly:string,observed:double,expected:double,departure:double>>")
     noise = _MAD_TO_SIGMA * F.median(F.abs("departure")).over(Window.partitionBy("rs", "signal"))
     return (
-        _with_usual(hours, hours, "rs", count)
+        _with_usual(hours, hours.where(F.col("hour_ms").between(F.col("first_ms"), F.col("last_ms"))), "rs", count)
         .withColumn("signals", signals)
         .select("rs", "hour_ms", "events", F.posexplode("signals").alias("signal", "values"))
         .select("rs", from_epoch_ms(F.col("hour_ms")).alias("hour_start"), "events", "signal", "values.*")
@@ -103,12 +113,22 @@ def _shard_hours(events: DataFrame) -> DataFrame:
     return totals.join(fresh, ["rs", "hour_ms"], "left").withColumn("repeats", repeats)
 
 
-def _every_hour(hourly: DataFrame, key: str) -> tuple[DataFrame, int, int]:
-    """``hourly`` with a row for every key and every hour from its first to its last, and those two hours."""
-    first_ms, last_ms = (end or 0 for end in hourly.agg(F.min("hour_ms"), F.max("hour_ms")).first())
-    calendar = F.sequence(F.lit(first_ms).cast("long"), F.lit(last_ms), F.lit(HOUR_MS))
-    grid = hourly.select(key).distinct().withColumn("hour_ms", F.explode(calendar))
-    return grid.join(hourly, [key, "hour_ms"], "left"), first_ms, last_ms
+def _active_spans(hourly: DataFrame) -> DataFrame:
+    """Each shard's ``first_ms`` and ``last_ms`` hour, leaving out a few changes at either end."""
+    shard = Window.partitionBy("rs")
+    total, so_far = F.sum("events").over(shard), F.sum("events").over(shard.orderBy("hour_ms"))
+    strays = F.least(F.greatest(total * _STRAY_SHARE, F.lit(_STRAY_EVENTS)), total / 4)
+    marked = hourly.withColumns({"has_begun": so_far > strays, "goes_on": total - so_far + F.col("events") > strays})
+    active = marked.where(F.col("has_begun") & F.col("goes_on"))
+    return active.groupBy("rs").agg(F.min("hour_ms").alias("first_ms"), F.max("hour_ms").alias("last_ms"))
+
+
+def _every_hour(keys: DataFrame, first_ms: Column, last_ms: Column) -> DataFrame:
+    """Each row once for every ``hour_ms`` from the first to the last. No array is longer than a year."""
+    year_ms = 365 * DAY_MS
+    years = keys.withColumn("year_ms", F.explode(F.sequence(first_ms, last_ms, F.lit(year_ms))))
+    hours = F.sequence("year_ms", F.least(last_ms, F.col("year_ms") + (year_ms - HOUR_MS)), F.lit(HOUR_MS))
+    return years.withColumn("hour_ms", F.explode(hours)).drop("year_ms")
 
 
 def _with_usual(hours: DataFrame, history: DataFrame, key: str, value: Column) -> DataFrame:

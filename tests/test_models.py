@@ -114,3 +114,15 @@ def test_anomalies_are_rare_and_fully_described(spark, tables):
     hours = {(row["rs"], row["received_at"].strftime("%F %H")) for row in tables["change_events"]}
     assert len(rows) <= 3 + len(hours) / 10
     assert all(None not in row.values() and row["score"] > 3.5 for row in rows)
+
+
+def test_neither_a_stray_row_nor_a_late_shard_changes_what_is_normal(spark, sample_tables):
+    def found(events):
+        rows = rows_of(seasonality.feed_anomalies(frame(spark, "change_events", events)))
+        return {(row["rs"], row["hour_start"], row["anomaly"]) for row in rows}
+
+    events = sample_tables["change_events"]
+    last = max(row["received_at"] for row in events)
+    stray = {**events[0], "event_id": -1, "ord": -1, "received_at": last - 13 * DAY}
+    joiner = [event(-2 - at, rs="joiner", op="c", ord=at, received_at=last - at // 50 * HOUR) for at in range(1000)]
+    assert len(found(events) ^ found([*events, stray, *joiner])) <= 2
