@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from cloakfeed.functions.documents import allow_repeated_keys, parse_object, string_value, write_object, write_string
 from cloakfeed.operators.envelopes import replace_document
-from cloakfeed.operators.skew import SLICE, running_sum, slice_by_value, with_ordered
+from cloakfeed.operators.skew import SLICE, running_sum, slice_by_range, with_ordered
 from cloakfeed.service import Client
-from cloakfeed.session import materialize, shuffle_partitions
+from cloakfeed.session import materialize, work_folder
 
 PERSONAL_FIELDS = ("name", "email", "phone")
-_ORDERED_RUN_BITS = 11
+_WAVE_BYTES_PER_TASK = 64 << 20
 
 
 def mask_envelopes(envelopes: DataFrame, client: Client) -> DataFrame:
@@ -34,14 +34,10 @@ def mask_column(rows: DataFrame, client: Client, column: str = "after_doc") -> D
 def mask_in_order(rows: DataFrame, client: Client, group: str, order: str, column: str = "after_doc") -> DataFrame:
     """Mask ``column`` and add ``emitted_no``, the place from 1 at which a row left the lookup in its group.
 
-    ``order`` is a whole number that is unique within ``group``. A long group is looked up as consecutive
-    runs on several tasks, each of which emits its results in input order.
+    ``order`` is unique within ``group``, and may have gaps. A long group is looked up as consecutive runs
+    on several tasks, each of which emits its results in input order.
     """
-    runs = (
-        slice_by_value(rows, [group], order, _ORDERED_RUN_BITS)
-        .repartition(shuffle_partitions(rows.sparkSession), SLICE)
-        .sortWithinPartitions(group, order)
-    )
+    runs = slice_by_range(materialize(rows), [group], [order]).sortWithinPartitions(group, order)
     masked = mask_column(runs, client, column).drop("lookup")
     emitted = materialize(masked.withColumn("emitted_at", F.monotonically_increasing_id()))
     return with_ordered(emitted, ["emitted_at"], emitted_no=running_sum(F.lit(1))).drop(SLICE, "emitted_at")
@@ -50,7 +46,8 @@ def mask_in_order(rows: DataFrame, client: Client, group: str, order: str, colum
 def post_within_limit(rows: DataFrame, client: Client, column: str, limit: int) -> DataFrame:
     """Add the ``lookup`` of ``column``, with at most ``limit`` calls pending in the whole cluster.
 
-    The limit is shared out among a fixed number of tasks, so tasks need not coordinate.
+    The calls are made now, in waves of tasks of ordinary size, and the result is stored. The tasks of a wave
+    share the limit out among them, so they need not coordinate, and a lost one repeats only its own calls.
     """
     spark = rows.sparkSession
     if limit < 1:
@@ -58,8 +55,18 @@ def post_within_limit(rows: DataFrame, client: Client, column: str, limit: int)
     if spark.conf.get("spark.speculation", "false").lower() == "true":
         raise ValueError("speculative copies of tasks would exceed the limit; turn spark.speculation off")
     tasks = min(limit, spark.sparkContext.defaultParallelism)
-    limited = dataclasses.replace(client, capacity=min(client.capacity, limit // tasks))
-    return rows.repartition(tasks).withColumn("lookup", limited.post(F.col(column)))
+    share, spare = divmod(min(limit, tasks * client.capacity), tasks)
+    lookup = dataclasses.replace(client, capacity=share, spare_places=spare).post(F.col(column))
+    waves = 1 + (rows.agg(F.sum(F.octet_length(column))).first()[0] or 0) // (tasks * _WAVE_BYTES_PER_TASK)
+
+    work = work_folder(spark, "waves")
+    dealt = rows.withColumn("_wave", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(waves)))
+    dealt.write.partitionBy("_wave").parquet(f"{work}/waiting")
+    waiting = spark.read.schema(dealt.schema).parquet(f"{work}/waiting")
+    for number in range(waves):
+        answered = waiting.where(F.col("_wave") == number).drop("_wave").repartition(tasks).withColumn("lookup", lookup)
+        answered.write.parquet(f"{work}/answered", mode="append")
+    return spark.read.schema(answered.schema).parquet(f"{work}/answered")
 
 
 def mask_value_fields(events: DataFrame, client: Client) -> DataFrame:

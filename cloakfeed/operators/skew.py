@@ -174,9 +174,8 @@ def exact_percentiles(
         F.count(value).alias("_count"), *(F.sum(term).alias(name) for name, term in sums.items())
     )
     count = F.col("_count")
-    ranked = with_ordered(
-        slice_by_value(histogram, keys, "_value"), ["_value"], _rank=running_sum(count), _total=group_sum(count)
-    )
+    sliced = slice_by_value(materialize(histogram), keys, "_value")
+    ranked = with_ordered(sliced, ["_value"], _rank=running_sum(count), _total=group_sum(count))
     return ranked.groupBy(*keys).agg(
         *(F.sum(name).alias(name) for name in sums),
         *(

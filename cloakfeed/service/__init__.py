@@ -5,12 +5,13 @@ from cloakfeed.service.http import HttpService
 from cloakfeed.service.lookups import LookupFailed
 from cloakfeed.service.protocol import BlockingService, Limits, Reply, Request, Service
 from cloakfeed.service.retry import RetryPolicy
-from cloakfeed.service.stand_in import RecordedStandIn, TokenStandIn
+from cloakfeed.service.stand_in import GatewayStandIn, RecordedStandIn, TokenStandIn
 
 __all__ = [
     "DEFAULT_URL",
     "BlockingService",
     "Client",
+    "GatewayStandIn",
     "HttpService",
     "Limits",
     "LookupFailed",

@@ -24,9 +24,9 @@ TIMEOUTS_PER_DEADLINE = 2
 class Client:
     """How Spark tasks call a service. ``post`` and ``get`` work on batch and streaming DataFrames.
 
-    They give a struct of ``outcome`` (``ok``, ``rejected``, ``expired``, ``exhausted``, or ``skipped``
-    for a null request), the ``body`` of a success, the last ``status`` or ``fault``, ``attempts``,
-    ``waited_ms``, ``elapsed_ms``, ``request_bytes`` and, when tracing, the times of all ``calls``.
+    They give a struct of ``outcome`` (``ok``, ``rejected``, ``expired``, ``exhausted``, ``abandoned``, or
+    ``skipped`` for a null request), the ``body`` of a success, the last ``status`` or ``fault``, ``attempts``,
+    ``waited_ms``, ``elapsed_ms``, ``request_bytes`` and, when tracing, the task and the times of all ``calls``.
 
     Only the request column leaves the JVM, and no shuffle is added. Every action on the result calls
     again, as does a retried task, so the service must be idempotent.
@@ -40,9 +40,13 @@ class Client:
         has_deadline: Without a deadline, a lookup goes on for as long as ``retry`` allows.
         retry: Which replies are final, and the waits between attempts.
         gzip: Whether posted bodies are compressed.
-        on_error: ``fail`` stops the job at a lookup that does not succeed; ``mark`` keeps its row.
+        on_error: ``fail`` stops the job at a lookup that does not succeed; ``mark`` keeps its row; ``halt``
+            keeps it too, but the task then abandons the lookups that it has not begun.
         trace: Whether to fill ``calls``.
         context: Name of a column that is handed to the service with each of the row's requests.
+        max_connections: Calls that one task may have in flight. By default twice the capacity, so that
+            abandoned calls do not starve the others.
+        spare_places: So many tasks of a stage, from the first, may have one more lookup pending.
     """
 
     service: Service
@@ -53,20 +57,23 @@ class Client:
     has_deadline: bool = True
     retry: RetryPolicy = RetryPolicy()
     gzip: bool = True
-    on_error: Literal["fail", "mark"] = "fail"
+    on_error: Literal["fail", "mark", "halt"] = "fail"
     trace: bool = False
     context: str | None = None
+    max_connections: int | None = None
+    spare_places: int = 0
 
     def __post_init__(self) -> None:
-        if self.capacity < 1 or self.timeout_s <= 0:
-            raise ValueError("capacity and timeout must be positive")
-        if self.on_error not in ("fail", "mark"):
-            raise ValueError(f"on_error must be 'fail' or 'mark', not {self.on_error!r}")
+        if self.capacity < 1 or self.limits.connections < 1 or self.timeout_s <= 0:
+            raise ValueError("capacity, connections and timeout must be positive")
+        if self.on_error not in ("fail", "mark", "halt"):
+            raise ValueError(f"on_error must be 'fail', 'mark' or 'halt', not {self.on_error!r}")
 
     @property
     def limits(self) -> Limits:
-        """Twice as many connections as lookups, so that abandoned calls do not starve the others."""
-        return Limits(CONNECTIONS_PER_LOOKUP * self.capacity, self.timeout_s, self.socket_timeout_s)
+        """What one task may use."""
+        connections = CONNECTIONS_PER_LOOKUP * self.capacity if self.max_connections is None else self.max_connections
+        return Limits(connections, self.timeout_s, self.socket_timeout_s)
 
     @property
     def deadline_ms(self) -> int | None:

@@ -11,6 +11,7 @@ from contextlib import closing, contextmanager
 from typing import TYPE_CHECKING, Any, NamedTuple
 
 import pyarrow as pa
+from pyspark import TaskContext
 
 from cloakfeed.service.protocol import Reply, Request
 
@@ -29,6 +30,7 @@ _CALL = pa.struct(
         "ready_us": pa.int64(),
         "sent_us": pa.int64(),
         "done_us": pa.int64(),
+        "task_id": pa.int64(),
     }
 )
 RESULT = pa.struct(
@@ -69,7 +71,12 @@ class TaskLookups:
         self._client = client
         self._method = method
         self._service = copy.copy(client.service)
-        self._places = asyncio.Semaphore(client.capacity)
+        task = TaskContext.get()
+        self._task_id = task.taskAttemptId() if task else 0
+        self._capacity = client.capacity + bool(task and task.partitionId() < client.spare_places)
+        self._places = asyncio.Semaphore(self._capacity)
+        self._connections = asyncio.Semaphore(client.limits.connections)
+        self._has_halted = False
 
     def run(self, batches: Iterator[pa.StructArray]) -> Iterator[pa.StructArray]:
         """The results of each batch, in the order of its requests.
@@ -99,10 +106,12 @@ class TaskLookups:
                     if text is not None:
                         results[index] = await self._look_up(text, earlier, context, ready_us)
 
-        await asyncio.gather(*(fill_one_place() for _ in range(min(self._client.capacity, len(requests)))))
+        await asyncio.gather(*(fill_one_place() for _ in range(min(self._capacity, len(requests)))))
         return pa.array(results, RESULT)
 
     async def _look_up(self, text: str, earlier: int, context: Any, ready_us: int) -> _Result:
+        if self._has_halted:
+            return _Result("abandoned")
         client, method = self._client, self._method
         url, headers, body = (text, {}, None) if method == "GET" else (client.url, _JSON_HEADERS, text.encode())
         request_bytes = len(body or b"")
@@ -116,10 +125,13 @@ class TaskLookups:
         while True:
             attempt = earlier + len(calls) + 1
             time_left_s = (deadline_ms - elapsed_ms) / 1000 if client.has_deadline else None
-            sent_us, began_ns = _now_us(), time.monotonic_ns()
-            reply = await self._attempt(Request(method, url, headers, body, attempt, time_left_s, context))
-            took_us = (time.monotonic_ns() - began_ns) // 1000
-            calls.append((attempt, reply.status, reply.fault, min(ready_us, sent_us), sent_us, sent_us + took_us))
+            # Like the wait for a place, the wait for a connection is not charged to the deadline.
+            async with self._connections:
+                sent_us, began_ns = _now_us(), time.monotonic_ns()
+                reply = await self._attempt(Request(method, url, headers, body, attempt, time_left_s, context))
+                took_us = (time.monotonic_ns() - began_ns) // 1000
+            times = min(ready_us, sent_us), sent_us, sent_us + took_us
+            calls.append((attempt, reply.status, reply.fault, *times, self._task_id))
 
             elapsed_ms += took_us / 1000 if reply.latency_ms is None else reply.latency_ms
             outcome = client.retry.outcome(reply.status, len(calls))
@@ -135,6 +147,7 @@ class TaskLookups:
 
         if outcome != "ok" and client.on_error == "fail":
             raise LookupFailed(f"{method} {url} {outcome} after attempt {attempt}: {reply.status or reply.fault}")
+        self._has_halted |= outcome != "ok" and client.on_error == "halt"
         return _Result(
             outcome,
             reply.body.decode(errors="replace") if outcome == "ok" else None,

@@ -22,11 +22,13 @@ _FEW_ATTEMPTS = 10_000
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
 
-def _token(request: Request) -> bytes:
+def _text(request: Request) -> bytes:
     text = request.url.encode() if request.body is None else request.body
-    if request.headers.get("Content-Encoding") == "gzip":
-        text = zlib.decompress(text, _GZIP_FORMAT)
-    return b'{"token":"%s"}' % hashlib.sha256(text).hexdigest().encode()
+    return zlib.decompress(text, _GZIP_FORMAT) if request.headers.get("Content-Encoding") == "gzip" else text
+
+
+def _token(request: Request) -> bytes:
+    return b'{"token":"%s"}' % hashlib.sha256(_text(request)).hexdigest().encode()
 
 
 class TokenStandIn(Service):
@@ -47,6 +49,22 @@ class TokenStandIn(Service):
         return Reply(200, _token(request))
 
 
+class GatewayStandIn(TokenStandIn):
+    """The token service behind a gateway that refuses empty texts with 400, and those over ``max_bytes`` with 413."""
+
+    name = "gateway stand-in"
+
+    def __init__(self, max_bytes: int, latency_ms: float = 0):
+        super().__init__(latency_ms)
+        self._max_bytes = max_bytes
+
+    async def send(self, request: Request) -> Reply:
+        size = len(_text(request))
+        if size == 0 or size > self._max_bytes:
+            return Reply(413 if size else 400)
+        return await super().send(request)
+
+
 class RecordedStandIn(Service):
     """Plays back how a service treated each attempt, without letting the time really pass.
 

@@ -163,6 +163,18 @@ def test_a_cluster_limit_below_the_number_of_cores_holds(spark):
     assert len(calls) == 60 and max(itertools.accumulate(step for _, step in steps)) <= 3
 
 
+def test_waves_share_out_the_whole_limit(spark, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("cloakfeed.operators.masking._WAVE_BYTES_PER_TASK", 500)
+    rows = spark.range(10_000, 10_000 + 120 * tasks).select(F.col("id").cast("string").alias("text"))
+    looked_up = post_within_limit(rows, Client(Crowd(), gzip=False, trace=True), "text", 2 * tasks - 1)
+    peaks = {}
+    for (lookup,) in looked_up.select("lookup").collect():
+        task = lookup.calls[0].task_id
+        peaks[task] = max(peaks.get(task, 0), json.loads(lookup.body)[1])
+    assert (looked_up.count(), len(peaks), sum(peaks.values())) == (120 * tasks, 2 * tasks, 2 * (2 * tasks - 1))
+
+
 def test_the_fields_to_mask_can_be_chosen(spark):
     rows = spark.createDataFrame([('{"name":"kept","a.b":"hidden"}',), (None,)], "after_doc string")
     masked, absent = mask_document_fields(rows, Client(TokenStandIn()), ["a.b"]).collect()
