@@ -1,14 +1,25 @@
 """Questions to a lake's records, as ``cloakfeed.sources.lake.records`` gives them."""
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cloakfeed.functions.columns import if_any
 from cloakfeed.functions.documents import allow_repeated_keys, parse_object, string_value
+from cloakfeed.functions.text import is_visible
 from cloakfeed.operators.envelopes import POSITION, flat
 from cloakfeed.operators.skew import broadcast_if_small
-from cloakfeed.session import materialize
+from cloakfeed.session import materialize, shuffle_partitions
 from cloakfeed.sinks.lake import Lake
+from cloakfeed.sources.lake import file_path
+
+# The folders in which jobs keep their markers and lists. They hold no record.
+_BOOKKEEPING = ("_pending", "_committed", "_damaged", "_erased", "_not_cleared")
+_ENTRY = pa.struct({"folder": pa.string(), "file_name": pa.string(), "file_bytes": pa.int64()})
 
 
 def hourly_activity(records: DataFrame) -> DataFrame:
@@ -77,3 +88,33 @@ def file_sizes(lake: Lake) -> DataFrame:
         F.sum("file_bytes").alias("total_bytes"),
         F.max(F.when(F.col("count") > 1, F.col("file_bytes"))).alias("largest_bytes"),
     ).fillna(0)
+
+
+def folder_sizes(lake: Lake) -> DataFrame:
+    """Per folder, its ``envelopes``, its ``files`` and their compressed ``total_bytes``."""
+    files = lake.read().groupBy("folder", "file_name", "file_bytes").count()
+    return files.groupBy("folder").agg(
+        F.sum("count").alias("envelopes"), F.count("*").alias("files"), F.sum("file_bytes").alias("total_bytes")
+    )
+
+
+def unlisted_files(lake: Lake) -> DataFrame:
+    """The ``folder`` and ``file_name`` of the hidden and the empty files, which Spark's readers pass over.
+
+    Tasks list the lake one level of folders at a time.
+    """
+    root = lake.root
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
+            entries = [(folder, entry.base_name, entry.size) for entry in root.entries(folder)]
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, _ENTRY))
+
+    levels, folders = [], lake.spark.range(1).select(F.lit("").alias("path"))
+    while count := folders.count():
+        dealt_out = folders.repartition(min(count, shuffle_partitions(lake.spark)))
+        levels.append(materialize(dealt_out.mapInArrow(list_folders, from_arrow_type(_ENTRY))))
+        below = levels[-1].where(F.col("file_bytes").isNull()).select(file_path())
+        folders = below.where(~F.col("path").isin(*_BOOKKEEPING))
+    files = reduce(DataFrame.union, levels).where(F.col("file_bytes").isNotNull())
+    return files.where(~is_visible(file_path()) | (F.col("file_bytes") == 0)).select("folder", "file_name")

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from cloakfeed.functions.times import YEAR_10000_MS, hour_folder
 from cloakfeed.operators.audit import total_bytes
 from cloakfeed.operators.envelopes import POSITION, flat
+from cloakfeed.operators.skew import with_group_stats
 from cloakfeed.session import materialize, persisted
 from cloakfeed.sinks.lake import Lake
+from cloakfeed.sinks.staging import FILE
 from cloakfeed.sinks.table import BatchTable
-from cloakfeed.sources.lake import records, unpack
+from cloakfeed.sources.lake import named_files, records, unpack
+
+# The names that this library gives to its files, which are known to be JSON Lines.
+_OWN_NAME = r"\Apart-\d+-[0-9a-f]{32}\.json\.gz\z"
 
 
 class Migration(NamedTuple):
@@ -43,32 +48,32 @@ def migrate(files: DataFrame, target: Lake) -> Migration:
 
 
 def compact(lake: Lake, hours: tuple[datetime, datetime] | None = None) -> DataFrame:
-    """Replace the readable files of each folder by as few full-sized ones as hold their records.
+    """Merge the small files of each folder, and those of older jobs, into as few full-sized ones as hold them.
 
-    Hidden and damaged files stay as they are. Returns, per folder with records, the number of readable
-    files before and after, and the records and document bytes as read back.
+    Full, hidden and damaged files stay as they are, and so does a folder's only small file: compacting again
+    rewrites nothing. Returns, per folder with records, the number of readable files before and after, and the
+    records and document bytes as read back.
     """
     lake.recover()
-    is_first_of_file = F.coalesce("record_no", F.lit(1)) == 1
-    with persisted(_readable(lake, hours).select("folder", "file_name", "record_no", "line")) as old:
-        old_files = materialize(old.where(is_first_of_file).select("folder", "file_name"))
-        lake.write(old.where(F.col("record_no").isNotNull()), replaces=old_files)
-
-    before = old_files.groupBy("folder").agg(F.count("*").alias("files_before"))
-    after = (
-        _readable(lake, hours)
-        .groupBy("folder")
-        .agg(
-            F.count("record_no").alias("records"),
-            total_bytes("payload.after").alias("after_bytes"),
-            F.count_if(is_first_of_file).alias("files_after"),
-        )
+    before = materialize(_readable_files(lake, hours))
+    is_foreign = ~F.col("file_name").rlike(_OWN_NAME)
+    is_worthwhile = (F.bool_or(is_foreign) | (F.count("*") > 1)).alias("is_worthwhile")
+    loose = before.where(is_foreign | (F.col("file_bytes") < lake.file_bytes)).select(*FILE)
+    old = materialize(with_group_stats(loose, ["folder"], ["file_name"], is_worthwhile, having=F.col("is_worthwhile")))
+    after = before
+    if not old.isEmpty():
+        lake.write(records(named_files(lake.root, old)), replaces=old)
+        after = _readable_files(lake, hours)
+
+    totals = after.groupBy("folder").agg(
+        F.sum("records").alias("records"), F.sum("after_bytes").alias("after_bytes"), F.count("*").alias("files_after")
     )
-    return before.join(after.where(F.col("records") > 0), "folder")
+    return before.groupBy("folder").agg(F.count("*").alias("files_before")).join(totals.where("records > 0"), "folder")
 
 
-def _readable(lake: Lake, hours: tuple[datetime, datetime] | None) -> DataFrame:
-    return unpack(lake.files(hours)).where(~F.col("is_damaged"))
+def _readable_files(lake: Lake, hours: tuple[datetime, datetime] | None) -> DataFrame:
+    by_file = unpack(lake.files(hours)).where(~F.col("is_damaged")).groupBy(*FILE, "file_bytes")
+    return by_file.agg(F.count("record_no").alias("records"), total_bytes("payload.after").alias("after_bytes"))
 
 
 def refile_by_event_hour(files: DataFrame, target: Lake) -> DataFrame:

@@ -9,13 +9,12 @@ from cloakfeed.operators.envelopes import POSITION, decode, encode, event_payloa
 from cloakfeed.operators.masking import mask_column
 from cloakfeed.operators.skew import broadcast_if_small
 from cloakfeed.service import Client
-from cloakfeed.session import materialize, persisted
+from cloakfeed.session import materialize
 from cloakfeed.sinks.lake import Lake
-from cloakfeed.sources.files import join_files
-from cloakfeed.sources.lake import records
+from cloakfeed.sinks.staging import FILE
+from cloakfeed.sources.lake import named_files, records
 
 TOKEN_START = '{"token":"'
-_FILE = ["folder", "file_name"]
 
 
 def repair(lake: Lake, events: DataFrame, client: Client) -> DataFrame:
@@ -29,26 +28,24 @@ def repair(lake: Lake, events: DataFrame, client: Client) -> DataFrame:
     record of the mended lake with its ``action``, which for all others is ``kept``.
     """
     lake.recover()
-    files = lake.files()
     is_damaged = ~F.coalesce(F.col("payload.after").startswith(TOKEN_START), F.lit(True))
     index = materialize(
-        records(files).select(
-            *_FILE, *flat(*POSITION, "db", "after_doc"), F.when(is_damaged, F.col("line")).alias("line")
+        records(lake.files()).select(
+            *FILE, *flat(*POSITION, "db", "after_doc"), F.when(is_damaged, F.col("line")).alias("line")
         )
     )
-    damaged = index.where(F.col("line").isNotNull()).select(*_FILE, *POSITION, "line")
+    damaged = index.where(F.col("line").isNotNull()).select(*FILE, *POSITION, "line")
     answers = materialize(mask_column(_needed_originals(events, index), client).drop("lookup"))
 
     mended = damaged.join(answers.select(*POSITION, "after_doc"), list(POSITION), "left")
     inserted = answers.where("is_lost").withColumn("folder", hour_folder(to_epoch_ms(F.col("received_at"))))
-    affected = damaged.select(*_FILE).distinct()
+    affected = damaged.select(*FILE).distinct()
 
-    unharmed_lines = records(join_files(files, affected, _FILE)).where(~is_damaged).select("folder", "line")
+    unharmed_lines = records(named_files(lake.root, affected)).where(~is_damaged).select("folder", "line")
     mended_envelopes = replace_document(decode(mended), F.col("after_doc"))
     mended_lines = mended_envelopes.select("folder", encode(F.col("payload"), F.col("schema")))
     inserted_lines = inserted.select("folder", encode(event_payload()))
-    with persisted(unharmed_lines.union(mended_lines).union(inserted_lines)) as lines:
-        lake.write(lines, replaces=affected)
+    lake.write(unharmed_lines.union(mended_lines).union(inserted_lines), replaces=affected)
 
     columns = ("folder", *POSITION, "after_doc")
     return (

@@ -16,9 +16,9 @@ from cloakfeed.service.client import DEFAULT_CAPACITY, Client
 from cloakfeed.service.retry import is_failure
 
 TRACES = """
-    call_id bigint, lookup_id bigint, task_id bigint, client_lib string, http_method string, url string,
-    request_bytes bigint, attempt int, started_at timestamp_ntz, queue_ms bigint, latency_ms bigint,
-    status int, fault string
+    call_id bigint, lookup_id bigint, event_id bigint, job_id bigint, task_id bigint, attempt int,
+    client_lib string, http_method string, url string, started_at timestamp_ntz,
+    queue_ms bigint, latency_ms bigint, request_bytes bigint, status int, fault string
 """
 
 # Slices of 2**20 ms, about 17 minutes.
@@ -37,7 +37,6 @@ def call_traces(looked_up: DataFrame, client: Client, *keep: str, get_url: Colum
     lookups = looked_up.select(
         *keep,
         F.xxhash64(F.monotonically_increasing_id(), "lookup.calls.sent_us").alias("lookup_id"),
-        F.spark_partition_id().cast("long").alias("task_id"),
         F.lit(client.service.name).alias("client_lib"),
         F.lit("POST" if get_url is None else "GET").alias("http_method"),
         F.lit(client.url if get_url is None else get_url).alias("url"),
@@ -48,6 +47,7 @@ def call_traces(looked_up: DataFrame, client: Client, *keep: str, get_url: Colum
     return lookups.select(*shared, F.inline("calls")).select(
         F.xxhash64("lookup_id", "attempt").alias("call_id"),
         *shared,
+        "task_id",
         "attempt",
         from_epoch_ms(F.expr("sent_us div 1000")).alias("started_at"),
         span_ms("ready_us", "sent_us").alias("queue_ms"),
@@ -195,3 +195,16 @@ def outages(traces: DataFrame, min_calls: int = 3, min_minutes: int = 2) -> Data
         )
         .agg(*counts, F.count_distinct(F.when(F.col("failed"), F.col("event_id"))).alias("events_hit"))
     )
+
+
+def write_call_reports(traces: DataFrame, job_settings: DataFrame, path: str) -> dict[str, DataFrame]:
+    """Write the reports ``lookups``, ``outages`` and ``concurrency`` into a new folder, and give them as stored."""
+    reports = {
+        "lookups": rebuild_lookups(traces),
+        "outages": outages(traces),
+        "concurrency": concurrency_peaks(traces, job_settings),
+    }
+    for name, report in reports.items():
+        report.write.parquet(f"{path}/{name}")
+    reader = traces.sparkSession.read
+    return {name: reader.schema(report.schema).parquet(f"{path}/{name}") for name, report in reports.items()}

@@ -21,8 +21,8 @@ def write_hourly_gzip_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the typed feed into the hours in which it was received, and summarize each folder as read back."""
     lake = Lake(spark, work_folder(spark, "lake"))
     envelopes = read_table(spark, sf_dir, "change_events", spread=True).withColumn("payload", event_payload())
-    lake.write_envelopes(envelopes, clock=to_epoch_ms(F.col("received_at")), persist=False)
-    return folder_summary(decode(lake.read(), descriptors=False))
+    lake.write_envelopes(envelopes, clock=to_epoch_ms(F.col("received_at")))
+    return folder_summary(lake.read())
 
 
 def write_bounded_files(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,42 +1,34 @@
 """Writing lines into a lake as ``<folder>/*.json.gz``, in files of a chosen size, exactly once.
 
-Spark writes the files into a hidden staging folder. One small marker file then commits them, and they
-are renamed into place. A run that stops before the marker has shown readers nothing; one that stops
-after it is finished by the next run, without computing anything again.
+Tasks write the files into a hidden staging folder. One small marker file then commits them, and tasks rename
+them into place. A run that stops before the marker has shown readers nothing. From the marker on, this
+library's readers see the whole write, and the next run finishes it without computing anything again.
 """
 
-import math
+import json
 import uuid
-import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import nullcontext
 from datetime import datetime
-from urllib.parse import unquote
+from itertools import batched
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakfeed.functions.times import hour_folder, processing_time_ms
 from cloakfeed.operators.envelopes import encode
-from cloakfeed.session import for_each_partition, persisted
-from cloakfeed.sources.lake import lake_files, read_lake
+from cloakfeed.session import for_each_partition
+from cloakfeed.sinks.staging import FILE, Staging, pending_writes
+from cloakfeed.sources.lake import file_path, lake_files, read_lake
 from cloakfeed.storage import Folder
 
 DEFAULT_FILE_BYTES = 1 << 20
 
-_BEST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_COMPRESSION"}
-_FILES_PER_TASK = 16
-_MAX_BROADCAST_FOLDERS = 200_000
-_SAMPLE_LINES = 5000
-_SAMPLE_LINES_PER_TASK = 1000
-_MOVES_PER_TASK = 1000
 _MOVES_AT_ONCE = 8
 
 
 class Lake:
-    """A lake at ``path`` whose files aim at ``file_bytes`` compressed bytes. One writer replaces at a time."""
+    """A lake at ``path`` whose files roll at ``file_bytes`` compressed bytes. One writer replaces at a time."""
 
     def __init__(self, spark: SparkSession, path: str, file_bytes: int = DEFAULT_FILE_BYTES):
         if file_bytes < 1:
@@ -59,36 +51,32 @@ class Lake:
 
     def recover(self) -> None:
         """Finish the writes that were committed but stopped before all their files were in place."""
-        for commit in self.root.files("_pending"):
+        for commit, staging in pending_writes(self.spark, self.root):
             try:
-                self._publish(commit)
-            except OSError:
+                self._move_into_place(commit, staging)
+                self.root.move(f"_pending/{commit}", f"_committed/{commit}")
+            except Exception:
                 # Its own writer may be alive after all, and have finished it in the meantime.
-                if not self.root.exists(f"_committed/{commit}"):
+                if self.root.exists(f"_pending/{commit}"):
                     raise
 
-    def write_envelopes(
-        self, envelopes: DataFrame, clock: Column | None = None, commit: str | None = None, persist: bool = True
-    ) -> None:
+    def write_envelopes(self, envelopes: DataFrame, clock: Column | None = None, commit: str | None = None) -> None:
         """Encode ``payload`` and, if there is one, ``schema`` into the hourly folders of ``clock``.
 
-        The clock is in epoch milliseconds, and by default is the time of processing. The envelopes are
-        persisted so that their lookups run once; turn that off for ones that are cheap to read again.
+        The clock is in epoch milliseconds, and by default is the time of processing.
         """
         folder = hour_folder(processing_time_ms() if clock is None else clock)
-        parts = [name for name in ("payload", "schema") if name in envelopes.columns]
-        with (persisted if persist else nullcontext)(envelopes.select(folder.alias("folder"), *parts)) as rows:
-            self.write(rows.withColumn("line", encode(*map(F.col, parts))), commit, regroup=clock is not None)
+        line = encode(*(F.col(name) for name in ("payload", "schema") if name in envelopes.columns))
+        self.write(envelopes.select(folder.alias("folder"), line.alias("line")), commit, regroup=clock is not None)
 
     def write(
         self, lines: DataFrame, commit: str | None = None, regroup: bool = True, replaces: DataFrame | None = None
     ) -> None:
-        """Add ``lines`` (``folder``, ``line``) to the lake. They are measured first, so persist costly ones.
+        """Add ``lines`` (``folder``, ``line``), which are read once. Each folder gets full files and one smaller.
 
         Args:
             commit: Names the write. A second write of the same name does nothing.
-            regroup: Shuffle each folder's lines together, so that it gets few files. Turn it off when
-                all lines go to one folder; they then keep their order within each partition.
+            regroup: Have each task sort its lines by folder. Turn it off when all go to one folder.
             replaces: ``folder`` and ``file_name`` of files that the new ones stand in for. They are
                 never deleted, but kept under ``_replaced/<commit>``, where readers do not look.
         """
@@ -96,105 +84,37 @@ class Lake:
         self.recover()
         if self.has(commit):
             return
-        staging = f"_staging/{uuid.uuid4().hex}"
-        self.root.create(staging)
+        staging = self.new_staging()
+        staging.add_lines(lines.select("folder", F.lit(0).cast("long").alias("window"), "line"), regroup)
+        staging.merge_tails()
         if replaces is not None:
-            replaces.select("folder", "file_name").write.parquet(self.root.uri_of(f"{staging}/replaces"))
-        # The slash keeps the lake's root, whose name is empty, from becoming Spark's partition for nulls.
-        self._stage(lines.select(F.concat_ws("", F.lit("/"), "folder").alias("folder"), "line"), staging, regroup)
-        self.root.write(f"_pending/{commit}", staging.encode())
-        self._publish(commit)
-        self.root.discard_scratch(staging)
-
-    def _stage(self, lines: DataFrame, staging: str, regroup: bool, most_per_file: float = math.inf) -> None:
-        count = lines.count()
-        if count == 0:
-            return
-        per_file = max(1, int(min(self.file_bytes / _packed_bytes_per_line(lines, count), most_per_file)))
-        arranged = _regroup(lines, count, per_file) if regroup else lines.coalesce(math.ceil(count / per_file))
-        sizes = self._write_parts(arranged, staging, per_file)
-
-        # Spark rolls files by count. Where unusually large lines came together, their files are written again.
-        bloated = [part for part, size in sizes.items() if size > 2 * self.file_bytes]
-        if bloated and per_file > 1:
-            aside = f"{staging}/bloated/{per_file}"
-            self._move([(part, "/".join([aside, *part.split("/")[-2:]])) for part in bloated])
-            again = self.spark.read.schema("line string, folder string").text(self.root.uri_of(aside))
-            fills_a_file = F.octet_length("line") > self.file_bytes
-            self._write_parts(again.where(fills_a_file), staging, per_file=1)
-            self._stage(again.where(~fills_a_file), staging, regroup=False, most_per_file=per_file // 2)
-
-    def _write_parts(self, lines: DataFrame, staging: str, per_file: int) -> dict[str, int]:
-        target = f"{staging}/parts/{uuid.uuid4().hex}"
-        writer = lines.write.partitionBy("folder").options(maxRecordsPerFile=per_file, **_BEST_GZIP)
-        writer.text(self.root.uri_of(target))
-        return self._parts(target)
-
-    def _parts(self, under: str) -> dict[str, int]:
-        return {f"{under}/{path}": size for path, size in self.root.files(under).items() if _is_part(path)}
-
-    def _publish(self, commit: str) -> None:
-        staging = self.root.read(f"_pending/{commit}").decode()
-        if self.root.exists(f"{staging}/replaces"):
-            path = F.concat_ws("/", F.nullif("folder", F.lit("")), "file_name")
-            reader = self.spark.read.schema("folder string, file_name string")
-            replaced = reader.parquet(self.root.uri_of(f"{staging}/replaces"))
-            _move_in_tasks(self.root, replaced.select(path, F.concat(F.lit(f"_replaced/{commit}/"), path)))
-        self._move([(part, _published_path(part)) for part in self._parts(f"{staging}/parts")])
-        self.root.move(f"_pending/{commit}", f"_committed/{commit}")
-
-    def _move(self, moves: list[tuple[str, str]]) -> None:
-        if len(moves) <= _MOVES_PER_TASK:
-            _move_files(self.root, moves)
-        else:
-            listed = self.spark.createDataFrame(moves, "source string, target string")
-            _move_in_tasks(self.root, listed.repartition(math.ceil(len(moves) / _MOVES_PER_TASK)))
-
-
-def _packed_bytes_per_line(lines: DataFrame, count: int) -> float:
-    """What a line takes in a gzip file, as measured on a sample. Only file sizes depend on it."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = zlib.compress(b"\n".join(batch.column(0).to_pylist()))
-            yield pa.record_batch({"lines": [len(batch)], "packed_bytes": [len(packed)]})
-
-    sample = lines.select(F.col("line").cast("binary")).sample(min(1.0, _SAMPLE_LINES / count), seed=0)
-    # Gathered into a few tasks, since a handful of lines would pack far worse than a file of them.
-    gathered = sample.repartition(math.ceil(min(count, _SAMPLE_LINES) / _SAMPLE_LINES_PER_TASK))
-    measured = gathered.mapInArrow(pack, "lines long, packed_bytes long")
-    return measured.agg(F.sum("packed_bytes") / F.sum("lines")).first()[0]
-
-
-def _regroup(lines: DataFrame, count: int, per_file: int) -> DataFrame:
-    """Give each folder to one task, and a folder with more than a task's worth of lines to several."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    per_task = max(per_file, min(_FILES_PER_TASK * per_file, count // cores))
-    tasks = math.ceil(count / per_task)
-    if tasks == 1:
-        return lines.repartition(cores, "folder")
-    large = lines.groupBy("folder").count().where(F.col("count") > per_task)
-    shares = large.select("folder", F.ceil(F.col("count") / per_task).alias("shares"))
-    # There are fewer large folders than tasks, which bounds the broadcast.
-    shared = lines.join(F.broadcast(shares) if tasks <= _MAX_BROADCAST_FOLDERS else shares, "folder", "left")
-    salted = shared.withColumn("share", F.pmod(F.xxhash64(F.spark_partition_id(), "line"), "shares")).drop("shares")
-    return salted.repartition(max(tasks, cores), "folder", "share").drop("share")
-
-
-def _is_part(path: str) -> bool:
-    return path.endswith(".txt.gz") and "_temporary/" not in path
-
-
-def _published_path(part: str) -> str:
-    """Spark stages a file as ``folder=<escaped folder>/<unique name>.txt.gz``."""
-    *_, partition, name = part.split("/")
-    return f"{unquote(partition.removeprefix('folder='))}/{name.removesuffix('.txt.gz')}.json.gz".lstrip("/")
-
-
-def _move_files(root: Folder, moves: Iterable[tuple[str, str]]) -> None:
-    with ThreadPoolExecutor(_MOVES_AT_ONCE) as threads:
-        list(threads.map(lambda move: root.move(*move), moves))
-
-
-def _move_in_tasks(root: Folder, moves: DataFrame) -> None:
-    for_each_partition(moves.toDF("source", "target"), lambda rows: _move_files(root, rows))
+            staging.replace(replaces)
+        self.commit(commit, staging)
+        self.root.discard_scratch(staging.path)
+
+    def new_staging(self) -> Staging:
+        """A place in which to prepare a write."""
+        return Staging(self.spark, self.root, self.file_bytes)
+
+    def commit(self, name: str, staging: Staging, **notes: object) -> None:
+        """Make what is staged part of the lake. ``notes`` are kept in the marker ``_committed/<name>``."""
+        self.root.write(f"_pending/{name}", json.dumps({"staging": staging.path, **notes}).encode())
+        if staging.tally.files or staging.replaces_files():
+            self._move_into_place(name, staging)
+        self.root.move(f"_pending/{name}", f"_committed/{name}")
+
+    def _move_into_place(self, commit: str, staging: Staging) -> None:
+        """Replacements go folder by folder, so readers that know nothing of markers see few folders half done."""
+        changes, root, parts = staging.changes(), self.root, f"{staging.path}/parts"
+        if staging.replaces_files():
+            changes = changes.orderBy(*FILE)
+
+        def move(path: str, is_new: bool) -> None:
+            root.move(*((f"{parts}/{path}", path) if is_new else (path, f"_replaced/{commit}/{path}")))
+
+        def move_all(rows: Iterator[tuple]) -> None:
+            with ThreadPoolExecutor(_MOVES_AT_ONCE) as threads:
+                for some in batched(rows, _MOVES_AT_ONCE):
+                    list(threads.map(move, *zip(*some)))
+
+        for_each_partition(changes.select(file_path(), "is_new"), move_all)

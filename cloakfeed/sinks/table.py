@@ -10,18 +10,21 @@ from pyspark.sql.types import StructType
 from cloakfeed.session import no_rows
 from cloakfeed.storage import Folder
 
-_MAX_UNMERGED_BATCHES = 256
+_BATCHES_PER_TIER = 8
+_LARGE_BATCH_BYTES = 128 << 20
 
 
 class _Commit(NamedTuple):
+    """A folder with the rows of the batches from ``first_id`` through ``batch_id``."""
+
     batch_id: int
-    attempt: str
-    kind: str
+    first_id: int
     size: int
+    attempt: str
 
     @property
     def folder(self) -> str:
-        return f"batch-{self.batch_id}/{self.attempt}"
+        return f"batch-{self.batch_id}-{self.attempt}"
 
     @property
     def marker(self) -> str:
@@ -34,11 +37,12 @@ class BatchTable:
     Batch numbers must rise. Readers see whole batches only, and a replayed batch changes nothing.
 
     ``merge`` turns any mix of old and new rows into the table's rows, for instance by keeping the newest
-    per key. A batch stores only its own rows and readers merge; once those outweigh the last whole copy,
-    a new whole copy is written. Upserts thus cost in proportion to the batch, not to the table.
+    per key. A batch stores only its own rows and readers merge. Now and then it takes along the recent
+    batches that together outweigh the oldest of them. So small batches merge with each other, a large base is
+    rewritten only once as much has been added, and the number of folders grows with the logarithm of time.
 
-    Nothing is deleted. The markers of batches that a whole copy has made needless move to ``_superseded``,
-    which thereby lists the folders that are safe to remove.
+    Folders that such a merge made needless are removed at the next one, if this object wrote them. For all
+    others the marker moves to ``_superseded``, which thereby lists the folders that are safe to remove.
     """
 
     def __init__(
@@ -52,57 +56,77 @@ class BatchTable:
         self._root = Folder.at(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
+        self._written: set[_Commit] = set()
 
     def read(self, after_batch: int = -1) -> DataFrame:
-        """The table as of its last commit, or only what was written after a batch."""
-        commits = [commit for commit in self._live_commits() if commit.batch_id > after_batch]
+        """The table as of its last commit, or only the folders that hold a batch after ``after_batch``."""
+        commits = [commit for commit in _live(self._commits()) if commit.batch_id > after_batch]
         rows = self._scan(commits)
         return self._merge(rows) if self._merge and len(commits) > 1 else rows
 
     def last_batch_id(self) -> int:
         """The number of the last committed batch, or -1."""
-        return max((commit.batch_id for commit in self._live_commits()), default=-1)
+        return max((commit.batch_id for commit in self._commits()), default=-1)
 
     def has(self, batch_id: int) -> bool:
-        """Whether this batch was committed. Only one that was begun makes it necessary to list the markers."""
-        return self._root.exists(f"batch-{batch_id}") and batch_id <= self.last_batch_id()
+        """Whether this batch, or a later one, was committed."""
+        return batch_id <= self.last_batch_id()
 
     def add(self, rows: DataFrame, batch_id: int) -> bool:
         """Append or merge a batch. Returns false, without computing ``rows``, if it is already in."""
-        if self.has(batch_id):
+        commits = self._commits()
+        if commits and batch_id <= commits[-1].batch_id:
             return False
-        rows = rows.select(self._schema.names)
-        if self._merge is None:
-            self._commit(rows, batch_id, "part")
-        elif _is_due_for_a_whole_copy(commits := self._live_commits()):
-            self.replace(self._merge(self._scan(commits).unionByName(rows)), batch_id)
-        else:
-            self._commit(self._merge(rows), batch_id, "part")
+        rows, tier = rows.select(self._schema.names), self._full_tier(_live(commits))
+        if tier:
+            rows = self._scan(tier).unionByName(rows)
+        if self._merge:
+            rows = self._merge(rows)
+        elif tier:
+            rows = rows.hint("rebalance")
+        self._commit(rows, batch_id, tier[0].first_id if tier else batch_id)
+        if tier:
+            self._retire(commits)
         return True
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table, unless that batch is already in."""
-        if self.has(batch_id):
-            return
-        # One generation stays behind, since a reader may be just about to use it.
-        needless = set(self._commits()) - set(self._live_commits())
-        self._commit(rows, batch_id, "whole")
-        for commit in needless:
-            self._root.move(f"_commits/{commit.marker}", f"_superseded/{commit.marker}")
-
-    def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        commit = _Commit(batch_id, uuid.uuid4().hex, kind, 0)
+        if not self.has(batch_id):
+            commits = self._commits()
+            self._commit(rows, batch_id, first_id=0)
+            self._retire(commits)
+
+    def _full_tier(self, live: list[_Commit]) -> list[_Commit]:
+        """The recent commits that are worth merging now. Large ones that are only appended never are."""
+        tier, later_bytes = [], 0
+        for at, commit in reversed(list(enumerate(live))):
+            if self._merge is None and commit.size >= _LARGE_BATCH_BYTES:
+                break
+            if commit.size <= later_bytes:
+                tier = live[at:]
+            later_bytes += commit.size
+        return tier if len(tier) >= _BATCHES_PER_TIER or (self._merge and tier == live) else []
+
+    def _commit(self, rows: DataFrame, batch_id: int, first_id: int) -> None:
+        commit = _Commit(batch_id, first_id, 0, uuid.uuid4().hex)
         rows.select(self._schema.names).write.parquet(self._root.uri_of(commit.folder))
         commit = commit._replace(size=sum(self._root.files(commit.folder).values()))
         self._root.write(f"_commits/{commit.marker}")
+        self._written.add(commit)
+
+    def _retire(self, commits_before: list[_Commit]) -> None:
+        """One generation stays behind, since a reader may be just about to use it."""
+        for commit in set(commits_before) - set(_live(commits_before)):
+            if commit in self._written:
+                self._written.remove(commit)
+                self._root.discard_scratch(f"_commits/{commit.marker}")
+                self._root.discard_scratch(commit.folder)
+            else:
+                self._root.move(f"_commits/{commit.marker}", f"_superseded/{commit.marker}")
 
     def _commits(self) -> list[_Commit]:
         markers = (name.split(".") for name in self._root.files("_commits"))
-        return sorted(_Commit(int(batch_id), attempt, kind, int(size)) for batch_id, attempt, kind, size in markers)
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[max((at for at, commit in enumerate(commits) if commit.kind == "whole"), default=0) :]
+        return sorted(_Commit(*map(int, numbers), attempt) for *numbers, attempt in markers)
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
@@ -110,8 +134,10 @@ class BatchTable:
         return self._spark.read.schema(self._schema).parquet(*(self._root.uri_of(commit.folder) for commit in commits))
 
 
-def _is_due_for_a_whole_copy(commits: list[_Commit]) -> bool:
-    if len(commits) < 2:
-        return False
-    base, *later = commits
-    return len(later) >= _MAX_UNMERGED_BATCHES or sum(commit.size for commit in later) >= base.size
+def _live(commits: list[_Commit]) -> list[_Commit]:
+    """The commits whose rows no later one has taken over."""
+    live: list[_Commit] = []
+    for commit in reversed(commits):
+        if not live or commit.batch_id < live[-1].first_id:
+            live.append(commit)
+    return live[::-1]

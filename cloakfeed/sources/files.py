@@ -1,13 +1,20 @@
 """What the file readers share."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloakfeed.operators.skew import broadcast_if_small
 from cloakfeed.session import set_default
 from cloakfeed.storage import Folder
 
-_MAX_NAMED_FILES = 50_000
+# Local files are opened without looking for checksum files, which Hadoop cannot do for a name with a colon.
+ANY_NAMES = {
+    "recursiveFileLookup": "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+# For batch reads: brackets and stars in a path mean themselves.
+EXACT_PATHS = {**ANY_NAMES, "__globPaths__": "false"}
 
 
 def path_within(root: Folder) -> Column:
@@ -24,15 +31,15 @@ def expect_many_small_files(spark: SparkSession) -> None:
     set_default(spark, "spark.sql.files.openCostInBytes", 1 << 20)
 
 
-def join_files(scan: DataFrame, files: DataFrame, on: list[str]) -> DataFrame:
-    """Join a file scan to one row per wanted file, on columns that come from the file's path.
+def existing_uris(root: Folder, paths: DataFrame) -> list[str]:
+    """The addresses of those relative paths in the only column of ``paths`` that exist, to hand to a scan.
 
-    A join alone would read every file. So unless there are very many, the wanted ones are also named to
-    the scan, which then opens no others.
+    Such a scan lists and opens nothing else. Spark keeps the names of any scan's files in one process.
     """
-    identity = f"xxhash64({', '.join(on)})"
-    files = broadcast_if_small(files)
-    wanted = files.selectExpr(identity).take(_MAX_NAMED_FILES + 1)
-    if len(wanted) <= _MAX_NAMED_FILES:
-        scan = scan.where(f"{identity} IN ({', '.join(f'{row[0]}L' for row in wanted) or 'NULL'})")
-    return scan.join(files, on)
+
+    @F.arrow_udf("boolean")
+    def exists(relative: pa.Array) -> pa.Array:
+        return pa.array(map(root.exists, relative.to_pylist()), pa.bool_())
+
+    found = paths.toDF("path").distinct().where(exists("path")).toArrow()["path"]
+    return [root.uri_of(path) for path in sorted(found.to_pylist())]

@@ -2,54 +2,83 @@
 
 ``read_lake`` is for the JSON Lines that this library writes. ``lake_files`` with ``unpack`` also copes
 with older lakes, in which envelopes follow each other without a delimiter and files may be damaged;
-Spark's own JSON reader would silently give only the first record of such a file.
+Spark's own JSON reader would silently give only the first record of such a file. Both see a committed
+write whole, even if its writer stopped while it was moving the files.
 """
 
-import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cloakfeed.functions.exact_json import read_value
 from cloakfeed.functions.screening import LineScreen
 from cloakfeed.functions.text import is_visible
 from cloakfeed.operators.envelopes import type_payloads
 from cloakfeed.session import no_rows
-from cloakfeed.sources.files import expect_many_small_files, path_within
+from cloakfeed.sinks.staging import FILE, pending_writes
+from cloakfeed.sources.files import EXACT_PATHS, existing_uris, expect_many_small_files, path_within
 from cloakfeed.storage import Folder
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _WHITE_SPACE = re.compile(r"[ \t\r\n]*")
 _RECORDS_PER_BATCH = 10_000
+_LINES = "folder string, file_name string, file_bytes bigint, line string"
+_FILES = "folder string, file_name string, file_bytes bigint, modified_ms bigint, content binary"
 
 
-def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line``, with its ``folder``, ``file_name`` and ``file_bytes``. An unwritten lake is empty."""
-    expect_many_small_files(spark)
-    root = Folder.at(spark, path)
-    if not root.exists():
-        return no_rows(spark, "folder string, file_name string, file_bytes bigint, line string")
-    scan = spark.read.text(root.uri, recursiveFileLookup=True, pathGlobFilter="*.json.gz")
-    return _by_folder(scan, root, F.col("_metadata.file_size").alias("file_bytes"), F.col("value").alias("line"))
+def read_lake(spark: SparkSession, path: str, within: str = "") -> DataFrame:
+    """Every ``line``, with its ``folder``, ``file_name`` and ``file_bytes``. An unwritten lake is empty.
+
+    With ``within``, only that subfolder is read, and folders are named from there.
+    """
+
+    def scan(top: Folder) -> DataFrame:
+        if not top.exists(within):
+            return no_rows(spark, _LINES)
+        lines = spark.read.options(**EXACT_PATHS).text(top.uri_of(within), pathGlobFilter="*.json.gz")
+        return _by_folder(lines, top, F.col("_metadata.file_size").alias("file_bytes"), F.col("value").alias("line"))
+
+    lines = _as_committed(spark, Folder.at(spark, path), scan)
+    return lines.withColumn("folder", F.substr("folder", F.lit(len(within) + 2))) if within else lines
 
 
 def lake_files(spark: SparkSession, path: str, hours: tuple[datetime, datetime] | None = None) -> DataFrame:
-    """``folder``, ``file_name``, ``file_bytes`` and ``content`` of the visible files that are not empty.
+    """``folder``, ``file_name``, ``file_bytes``, ``modified_ms`` and ``content`` of the visible, non-empty files.
 
     With ``hours``, only the folders from the first hour up to but excluding the second are even listed.
     """
-    expect_many_small_files(spark)
-    root = Folder.at(spark, path)
-    folders = [folder for folder in (_hour_folders(*hours) if hours else [""]) if root.exists(folder)]
-    if not folders:
-        return no_rows(spark, "folder string, file_name string, file_bytes bigint, content binary")
-    scan = spark.read.load([root.uri_of(folder) for folder in folders], "binaryFile", recursiveFileLookup=True)
-    return _by_folder(scan, root, F.col("length").alias("file_bytes"), F.col("content"))
+    folders = list(hour_folders(*hours)) if hours else [""]
+
+    def scan(top: Folder) -> DataFrame:
+        return _whole_files(spark, top, [top.uri_of(folder) for folder in folders if top.exists(folder)])
+
+    return _as_committed(spark, Folder.at(spark, path), scan)
+
+
+def named_files(root: Folder, files: DataFrame) -> DataFrame:
+    """Like ``lake_files``, for just the ``folder`` and ``file_name`` in ``files``. Nothing else is listed."""
+    return _whole_files(files.sparkSession, root, existing_uris(root, files.select(file_path())))
+
+
+def file_path() -> Column:
+    """The path from the lake's root to the file of a row."""
+    return F.concat_ws("/", F.nullif("folder", F.lit("")), "file_name").alias("path")
+
+
+def hour_folders(start: datetime, end: datetime) -> Iterator[str]:
+    """The folders of the hour that holds ``start`` and of those after it that begin before ``end``."""
+    hour = start.replace(minute=0, second=0, microsecond=0)
+    while hour < end:
+        yield f"{hour:year=%Y/month=%m/day=%d/hour=%H}"
+        hour += timedelta(hours=1)
 
 
 def unpack(files: DataFrame) -> DataFrame:
@@ -69,6 +98,51 @@ def records(files: DataFrame) -> DataFrame:
     return unpack(files).where(F.col("record_no").isNotNull()).drop("is_damaged")
 
 
+def split_by_parsing(content: bytes) -> list[str]:
+    """The JSON values of a file, each on one line. Damage comes out as one line that is not an envelope."""
+    text, lines, end = _inflate(content), [], 0
+    try:
+        while (start := _WHITE_SPACE.match(text, end).end()) < len(text):
+            _, end = read_value(text, start)
+            lines.append(text[start:end].replace("\n", " ").replace("\r", " "))
+    except ValueError:
+        return [""]
+    return lines
+
+
+def _split_at_seams(content: bytes) -> list[str]:
+    """A guess at the same without parsing: records usually end a line, or are followed by the next one's start."""
+    return list(filter(None, _inflate(content).replace('}{"schema":', '}\n{"schema":').replace("\r", "\n").split("\n")))
+
+
+def _inflate(content: bytes) -> str:
+    """A file's text, or a word that is no JSON if it is not complete gzip members of UTF-8."""
+    try:
+        if content.startswith(_GZIP_MAGIC):
+            return pa.CompressedInputStream(pa.BufferReader(content), "gzip").read().decode()
+    except (OSError, ValueError):
+        pass
+    return "damaged"
+
+
+def _as_committed(spark: SparkSession, root: Folder, scan: Callable[[Folder], DataFrame]) -> DataFrame:
+    expect_many_small_files(spark)
+    rows = scan(root)
+    for _, staging in pending_writes(spark, root):
+        changes = staging.changes()
+        unmoved = scan(staging.parts).join(changes, FILE, "left_semi")
+        rows = rows.join(changes.where(~F.col("is_new")), FILE, "left_anti").unionByName(unmoved)
+    return rows
+
+
+def _whole_files(spark: SparkSession, root: Folder, uris: list[str]) -> DataFrame:
+    if not uris:
+        return no_rows(spark, _FILES)
+    scan = spark.read.load(uris, "binaryFile", **EXACT_PATHS)
+    modified_ms = F.unix_millis("modificationTime").alias("modified_ms")
+    return _by_folder(scan, root, F.col("length").alias("file_bytes"), modified_ms, F.col("content"))
+
+
 def _by_folder(scan: DataFrame, root: Folder, *columns: Column) -> DataFrame:
     path = path_within(root)
     name = F.substring_index(path, "/", -1)
@@ -76,63 +150,46 @@ def _by_folder(scan: DataFrame, root: Folder, *columns: Column) -> DataFrame:
     return scan.where(is_visible(path)).select(folder.alias("folder"), name.alias("file_name"), *columns)
 
 
-def _hour_folders(start: datetime, end: datetime) -> Iterator[str]:
-    hour = start.replace(minute=0, second=0, microsecond=0)
-    while hour < end:
-        yield f"{hour:year=%Y/month=%m/day=%d/hour=%H}"
-        hour += timedelta(hours=1)
-
-
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Files are inflated a few at a time, so memory does not grow with a task's share of the lake."""
-    screen = LineScreen(["payload"])
+    """A file is parsed in Python only if some piece between its seams is not exactly one valid envelope."""
+    screen = LineScreen(["payload", "fills_line"])
     for batch in batches:
-        files = pa.Table.from_batches([batch.drop_columns("content")])
-        group: list[list[str]] = []
-        held = 0
-        for number, content in enumerate(batch["content"], start=1):
-            group.append(_split(content.as_py()))
-            held += len(group[-1])
-            if held >= _RECORDS_PER_BATCH or number == len(batch):
-                yield from _rows(files.slice(number - len(group), len(group)), group, screen)
-                group, held = [], 0
-
-
-def _split(content: bytes) -> list[str]:
-    """The JSON values of a file, each on one line. Damage comes out as one line that is not an envelope."""
-    if not content.startswith(_GZIP_MAGIC):
-        return [""]
-    decoder = json.JSONDecoder(parse_int=str, parse_float=str)
-    lines = []
-    try:
-        text = pa.CompressedInputStream(pa.BufferReader(content), "gzip").read().decode()
-        end = 0
-        while (start := _WHITE_SPACE.match(text, end).end()) < len(text):
-            _, end = decoder.raw_decode(text, start)
-            lines.append(text[start:end].replace("\n", " ").replace("\r", " "))
-    except (OSError, ValueError, RecursionError):
-        return [""]
-    return lines
+        for files, pieces in _inflated(pa.Table.from_batches([batch]), _split_at_seams):
+            rows, is_doubtful = _screened(files, pieces, screen)
+            yield from rows.filter(pc.invert(rows["is_damaged"])).to_batches()
+            for doubtful, values in _inflated(files.filter(is_doubtful), split_by_parsing):
+                yield from _screened(doubtful, values, screen)[0].to_batches()
 
 
-def _rows(files: pa.Table, lines_by_file: list[list[str]], screen: LineScreen) -> Iterator[pa.RecordBatch]:
-    """Screen the lines of several files in one go. ``owners`` holds the place in ``files`` of each line's file."""
+def _inflated(files: pa.Table, split: Callable[[bytes], list[str]]) -> Iterator[tuple[pa.Table, list[list[str]]]]:
+    """Files with their lines, a few at a time, so memory does not grow with a task's share of the lake."""
+    group, held = [], 0
+    for number, content in enumerate(files["content"], start=1):
+        group.append(split(content.as_py()))
+        held += len(group[-1])
+        if held >= _RECORDS_PER_BATCH or number == len(files):
+            yield files.slice(number - len(group), len(group)), group
+            group, held = [], 0
 
-    def with_columns(owners: np.ndarray, is_damaged: np.ndarray, *values: pa.Array) -> pa.Table:
-        rows = files.take(owners).append_column("is_damaged", pa.array(is_damaged[owners]))
+
+def _screened(files: pa.Table, lines_by_file: list[list[str]], screen: LineScreen) -> tuple[pa.Table, np.ndarray]:
+    """The rows of several files, and which files are damaged. ``owners`` holds the place of each line's file."""
+
+    def with_columns(owners: np.ndarray, *values: pa.Array) -> pa.Table:
+        rows = files.drop_columns("content").take(owners).append_column("is_damaged", pa.array(is_damaged[owners]))
         return pa.table([*rows.columns, *values], names=[*rows.column_names, "record_no", "line", "payload"])
 
     counts = np.array([len(lines) for lines in lines_by_file])
     owners = np.repeat(np.arange(len(files)), counts)
     numbers = pa.array(np.arange(len(owners)) - (counts.cumsum() - counts)[owners] + 1, pa.int32())
-    texts = [line for lines in lines_by_file for line in lines]
-    chunks = [pa.array(texts[at : at + _RECORDS_PER_BATCH]) for at in range(0, len(texts), _RECORDS_PER_BATCH)]
-    payloads = pa.chunked_array([screen(chunk).field("payload") for chunk in chunks], pa.string())
+    texts = (line for lines in lines_by_file for line in lines)
+    chunks = [pc.ascii_trim(pa.array(some), " \t") for some in batched(texts, _RECORDS_PER_BATCH)]
+    findings = map(screen, chunks)
+    whole = [pc.if_else(found.field("fills_line"), found.field("payload"), None) for found in findings]
+    payloads = pa.chunked_array(whole, pa.string())
 
     is_damaged = np.bincount(owners[payloads.is_null().to_numpy()], minlength=len(files)) > 0
-    found = with_columns(owners, is_damaged, numbers, pa.chunked_array(chunks, pa.string()), payloads)
-    yield from found.filter(~is_damaged[owners]).to_batches()
-
+    sound = with_columns(owners, numbers, pa.chunked_array(chunks, pa.string()), payloads).filter(~is_damaged[owners])
     barren = np.flatnonzero(is_damaged | (counts == 0))
     nothing = (pa.nulls(len(barren), kind) for kind in (pa.int32(), pa.string(), pa.string()))
-    yield from with_columns(barren, is_damaged, *nothing).to_batches()
+    return pa.concat_tables([sound, with_columns(barren, *nothing)]), is_damaged

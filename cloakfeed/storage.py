@@ -47,6 +47,10 @@ class Folder:
         files = (entry for entry in found if entry.is_file and not entry.base_name.startswith("."))
         return {entry.path[len(base) + 1 :]: entry.size for entry in files}
 
+    def entries(self, relative: str = "") -> list[fs.FileInfo]:
+        """All that lies directly in a folder, hidden or not."""
+        return self._system.get_file_info(fs.FileSelector(self._locate(relative), allow_not_found=True))
+
     def create(self, relative: str = "") -> None:
         """Make a folder, unless it is there."""
         self._system.create_dir(self._locate(relative))
@@ -76,8 +80,9 @@ class Folder:
                 raise
 
     def discard_scratch(self, relative: str) -> None:
-        """Remove a scratch folder that the caller has itself just made."""
-        self._system.delete_dir(self._locate(relative))
+        """Remove a scratch file or folder that the caller has itself made in this run."""
+        path = self._locate(relative)
+        (self._system.delete_file if self._system.get_file_info(path).is_file else self._system.delete_dir)(path)
 
     def _put[Result](self, relative: str, make: Callable[[str], Result]) -> Result:
         """Make a file, and its folder only if that turns out to be needed. On an object store it never is."""

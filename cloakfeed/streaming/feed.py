@@ -11,6 +11,7 @@ from cloakfeed.functions.text import digest
 from cloakfeed.operators.changes import CHANGE_ORDER, newest_per_key, whole_document_changes
 from cloakfeed.operators.envelopes import POSITION
 from cloakfeed.operators.masking import mask_column
+from cloakfeed.operators.skew import join_spread
 from cloakfeed.service import Client
 from cloakfeed.session import persisted
 from cloakfeed.streaming.job import StreamJob, add_stateful_batch, keep_state_on_disk
@@ -72,8 +73,7 @@ class CachingJob(_CallingJob):
 
     def __init__(self, spark: SparkSession, progress: str, client: Client):
         super().__init__(spark, progress, client)
-        # A batch adds only digests that the table lacks, so merging has nothing to drop.
-        self.answers = self.table("answers", "document binary, answer string, asked_by bigint", lambda rows: rows)
+        self.answers = self.table("answers", "document binary, answer string, asked_by bigint")
         self.masked = self.table("masked", "event_id bigint, after_doc string, called boolean")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -88,22 +88,16 @@ class CachingJob(_CallingJob):
                 .groupBy("document")
                 .agg(F.min("event_id").alias("asked_by"), F.any_value("after_doc").alias("answer"))
             )
-            is_small = events.count() <= _MAX_BROADCAST_DIGESTS
-
-            def remembered() -> DataFrame:
-                """For a small batch, sieving the answers as they are read saves shuffling all of them."""
-                answers = self.answers.read()
-                sieved = answers.join(F.broadcast(events.select("document")), "document", "left_semi")
-                return sieved if is_small else answers
-
-            new_questions = questions.join(remembered(), "document", "left_anti")
-            self.answers.add(mask_column(new_questions, self._client, "answer"), batch_id)
-            answered = events.join(remembered(), "document", "left").select(
-                "event_id",
-                F.col("answer").alias("after_doc"),
-                F.col("event_id").eqNullSafe(F.col("asked_by")).alias("called"),
-            )
-            self.masked.add(answered, batch_id)
+            # For a small batch, sieving the answers as they are read saves shuffling all of them.
+            asked = events.select("document")
+            sieve = F.broadcast(asked) if events.count() <= _MAX_BROADCAST_DIGESTS else asked.distinct()
+            with persisted(self.answers.read().join(sieve, "document", "left_semi")) as known:
+                asking = mask_column(questions.join(known, "document", "left_anti"), self._client, "answer")
+                with persisted(asking.select(known.columns)) as fresh:
+                    self.answers.add(fresh, batch_id)
+                    joined = join_spread(events.drop("after_doc"), known.union(fresh), "document", ["event_id"], "left")
+                    called = F.col("event_id").eqNullSafe(F.col("asked_by"))
+                    self.masked.add(joined.withColumns({"after_doc": F.col("answer"), "called": called}), batch_id)
 
 
 class CurrentDocumentsJob(_CallingJob):

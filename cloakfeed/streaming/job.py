@@ -110,9 +110,10 @@ def computed_once(rows: DataFrame, folder: Folder, name: str) -> Iterator[DataFr
     """
     earlier = [path.removesuffix("/_complete") for path in folder.files(name) if path.endswith("/_complete")]
     data = f"{name}/{earlier[0] if earlier else uuid.uuid4().hex}"
+    made_here = data if folder.exists(name) else name
     if not earlier:
         rows.write.parquet(folder.uri_of(data))
         folder.write(f"{data}/_complete")
     yield rows.sparkSession.read.schema(rows.schema).parquet(folder.uri_of(data))
     if not earlier:
-        folder.discard_scratch(data)
+        folder.discard_scratch(made_here)

@@ -10,13 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cloakfeed.functions.times import HOUR_MS, MINUTE_MS, floor_to, from_epoch_ms, to_epoch_ms
-from cloakfeed.operators.calls import started_ms
+from cloakfeed.operators.skew import with_group_stats
 from cloakfeed.service.retry import TOO_MANY_REQUESTS, is_failure
+from cloakfeed.session import persisted
 from cloakfeed.streaming.feed import first_copies
-from cloakfeed.streaming.job import StreamJob, add_stateful_batch, keep_state_on_disk, with_event_time
+from cloakfeed.streaming.job import StreamJob, add_stateful_batch, with_event_time
 
 OPERATIONS = {"creates": "c", "snapshot_reads": "r", "updates": "u", "deletes": "d"}
 
+_WAITING = """
+    event_id bigint, event struct<db: string, coll: string, received_at: timestamp_ntz>,
+    call struct<started_at: timestamp_ntz, latency_ms: bigint>
+"""
+
 
 def _adding_up(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.drop(*keys).columns))
@@ -160,8 +166,9 @@ class UnansweredJob(StreamJob):
     """Joins the change stream with the stream ``calls`` to find documents that got no answer in time.
 
     A call answers an event if it succeeded, and ran wholly within ``deadline_ms`` of the event's receipt.
-    Either may arrive first. The join remembers both for good, unless ``max_lateness`` (such as
-    ``"12 hours"``) says how late a row can be.
+    Either may arrive first, however late. Only what has not met its partner is remembered: an answered event
+    is forgotten, and so is a call once it has been held against its event. A call whose event never comes, or
+    is forgotten already, stays unless ``max_lateness`` (such as ``"12 hours"``) says how late an event can be.
     """
 
     def __init__(
@@ -176,46 +183,37 @@ class UnansweredJob(StreamJob):
         self._calls = calls
         self._deadline_ms = deadline_ms
         self._max_lateness = max_lateness
-        self._open = self.table(
-            "open", "event_id bigint, event struct<db: string, coll: string, received_at: timestamp_ntz>", _unmatched
-        )
+        self.waiting = self.table("waiting", _WAITING, self._unmatched)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        keep_state_on_disk(stream.sparkSession)
-        events = stream.where(F.col("after_doc").isNotNull())
-        asked = events.select("event_id", to_epoch_ms(F.col("received_at")).alias("received_ms"))
-        successes = self._calls.where(~is_failure(F.col("status"))).select(
-            "event_id", started_ms().alias("sent_ms"), F.coalesce("latency_ms", F.lit(0)).alias("latency_ms")
-        )
-        # An answer starts in its event's slot of time or in the next. Joining on the slot as well spreads
-        # an event with very many calls, and lets a watermark clear whole slots.
-        received_ms, sent_ms = F.col("received_ms"), F.col("sent_ms")
-        answered = (
-            self._in_slots(asked, received_ms, received_ms + self._deadline_ms)
-            .join(self._in_slots(successes, sent_ms), ["event_id", "slot"])
-            .where((sent_ms >= received_ms) & (F.col("latency_ms") <= received_ms + self._deadline_ms - sent_ms))
-        )
-        opened = events.select("event_id", F.struct("db", "coll", "received_at").alias("event"))
-        return opened.unionByName(answered.select("event_id"), allowMissingColumns=True)
+        event = F.struct("db", "coll", "received_at").alias("event")
+        call = F.struct("started_at", F.coalesce("latency_ms", F.lit(0)).alias("latency_ms")).alias("call")
+        events = stream.where(F.col("after_doc").isNotNull()).select("event_id", event)
+        successes = self._calls.where(F.col("event_id").isNotNull() & ~is_failure(F.col("status")))
+        return events.unionByName(successes.select("event_id", call), allowMissingColumns=True)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        add_stateful_batch(self._open, batch, batch_id)
+        with persisted(batch) as rows:
+            self.waiting.add(rows, batch_id)
 
     def unanswered(self) -> DataFrame:
         """The events that no call has answered so far."""
-        return self._open.read().where(F.col("event").isNotNull()).select("event_id", "event.*")
-
-    def _in_slots(self, rows: DataFrame, *times_ms: Column) -> DataFrame:
-        slots = F.array(*(F.timestamp_millis(floor_to(ms, self._deadline_ms)) for ms in times_ms))
-        slotted = rows.withColumn("slot", F.explode(slots))
-        return slotted.withWatermark("slot", self._max_lateness) if self._max_lateness else slotted
-
-
-def _unmatched(rows: DataFrame) -> DataFrame:
-    """An event cancels out against its answers, which are the rows with a null ``event``."""
-    return (
-        rows.groupBy("event_id")
-        .agg(F.any_value("event", True).alias("event"), F.bool_or(F.col("event").isNull()).alias("is_answered"))
-        .where(F.col("event").isNull() | ~F.col("is_answered"))
-        .drop("is_answered")
-    )
+        return self.waiting.read().where(F.col("event").isNotNull()).select("event_id", "event.*")
+
+    def _unmatched(self, rows: DataFrame) -> DataFrame:
+        """Each row learns of its event and then of its answers through salted aggregates, so no event is hot."""
+        delay_ms = to_epoch_ms(F.col("call.started_at")) - to_epoch_ms(F.col("received_at"))
+        answers = (delay_ms >= 0) & (F.col("call.latency_ms") <= self._deadline_ms - delay_ms)
+        met = with_group_stats(rows, ["event_id"], ["call"], F.max("event.received_at").alias("received_at"))
+        early_call = F.when(F.col("received_at").isNull(), F.col("call")).alias("call")
+        unmatched = (
+            met.select("event_id", "event", early_call, F.coalesce(answers, F.lit(False)).alias("answers"))
+            .groupBy("event_id", "call")
+            .agg(F.any_value("event", True).alias("event"), F.bool_or("answers").alias("is_answered"))
+            .where(~F.col("is_answered"))
+            .select(*rows.columns)
+        )
+        if self._max_lateness is None:
+            return unmatched
+        horizon = rows.agg(F.max("call.started_at") - F.expr(f"INTERVAL '{self._max_lateness}'")).scalar()
+        return unmatched.where(F.col("call").isNull() | (F.col("call.started_at") >= horizon))

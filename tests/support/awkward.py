@@ -24,7 +24,7 @@ DOCUMENTS = [
     ' {"café":"é","":0}\n',
     '{"cafe\u0301":"e\u0301","text":"}{"}',
     "{}",
-    '{"_id":2,"name":"Bo","name":"Cy","huge":1e400,"long":%s,"tags":[0.1234567890123456789e1,2],"none":{}}' % ("7" * 41),
+    '{"name":"Bo","name":"Cy","huge":1e400,"long":%s,"tags":[0.1234567890123456789e1,2],"none":{}}' % ("7" * 41),
     '{"name":"x","huge":1e400} trailing',
     "",
     "null",

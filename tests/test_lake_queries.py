@@ -2,8 +2,9 @@
 
 from collections import Counter
 
+from cloakfeed.operators.audit import folder_summary
 from cloakfeed.plans import lake
-from tests.support.awkward import LAST_MS_OF_9999
+from tests.support.awkward import LAST_MS_OF_9999, spelled
 from tests.support.brute_force import at_ms, grouped, hour_folder, json_object, size
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -19,6 +20,11 @@ def test_files_are_neither_huge_nor_tiny(spark, tables):
     assert report["files"] <= 4 + report["total_bytes"] // (256 << 10)
 
 
+def test_the_read_back_tells_a_written_null_from_a_missing_key(spark):
+    lines = [("a", spelled(payload=members)) for members in ('"after":null', '"op":"d"', '"after":"x"')]
+    assert folder_summary(spark.createDataFrame(lines, "folder string, line string")).first().null_afters == 1
+
+
 def test_refiling_by_event_hour(spark, tables):
     moves = [
         {"old": row["folder"], "folder": hour_folder(at_ms(ms)) if 0 < ms <= LAST_MS_OF_9999 else row["folder"]}

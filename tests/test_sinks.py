@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cloakfeed.operators.envelopes import event_payload
-from cloakfeed.sinks import lake as lake_module
 from cloakfeed.sinks.lake import Lake
+from cloakfeed.sinks.rolling import RollingWriter
 from cloakfeed.sinks.table import BatchTable
 from cloakfeed.storage import Folder
 from tests.support.awkward import event
@@ -76,6 +76,45 @@ def test_a_hot_folder_of_equal_lines_is_shared_among_tasks(spark, tmp_path):
     assert len({task for folder, task in tasks if folder.startswith("cold")}) == 1
 
 
+def test_neighbours_that_compress_well_still_fill_their_files(spark, tmp_path):
+    lines = spark.range(0, 200_000, 1, 8).selectExpr("'a' AS folder", "sha2(hex(id div 40), 512) AS line")
+    Lake(spark, tmp_path, file_bytes=100_000).write(lines, regroup=False)
+    _, *full = sorted(map(len, visible_files(tmp_path).values()))
+    assert full and 100_000 <= full[0] <= full[-1] < 120_000
+
+
+def test_each_folder_is_sized_by_its_own_lines_also_when_tails_meet_in_a_tree(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cloakfeed.sinks.staging._TASKS_PER_MERGE", 2)
+    noise = F.array_join(F.transform(F.sequence("id", F.col("id") + 600), lambda at: F.sha2(F.hex(at), 512)), "")
+    large = spark.range(0, 60_000, 1000, 4).select(F.lit("large").alias("folder"), noise.alias("line"))
+    lines = large.union(numbered_lines(spark, 4000))
+    Lake(spark, tmp_path).write(lines)
+    assert sorted(path.rpartition("/")[0] for path in visible_files(tmp_path)) == [*["large"] * 3, "x=1/y=0"]
+    assert lake_lines(tmp_path) == sorted(row.line for row in lines.collect())
+
+
+def test_open_files_fill_across_batches_and_outlive_a_crash(spark, tmp_path):
+    def add(batch_id, *seconds):
+        writer = RollingWriter(Lake(spark, tmp_path), "writer", follows_wall_clock=False)
+        lines = spark.range(1).select(F.lit("a").alias("folder"), F.explode(F.lit(list(seconds))).alias("second"))
+        timed = lines.selectExpr("folder", "second * 1000L AS clock_ms", "string(second) AS line")
+        if writer.last_batch_id() < batch_id:
+            writer.add(timed, batch_id, regroup=True, keep_open=True)
+        return writer
+
+    def files():
+        return sorted(list(map(int, gzip.decompress(content).split())) for content in visible_files(tmp_path).values())
+
+    add(0, 1, 2)
+    assert files() == []
+    with crash_on_move("_committed/"):
+        add(1, 59, 60)
+    add(1, 59, 60)
+    assert files() == [[1, 2, 59]]
+    add(2, 61).close_all()
+    assert files() == [[1, 2, 59], [60, 61]]
+
+
 def test_any_folder_name_survives(spark, tmp_path):
     folders = ["", "07", "a b/c=%41"]
     lines = spark.range(1).select(F.explode(F.lit(folders)).alias("folder"), F.lit("x").alias("line"))
@@ -89,8 +128,7 @@ def test_a_named_write_happens_once(spark, tmp_path):
     assert Lake(spark, tmp_path).read().count() == 10
 
 
-def test_many_files_are_published_by_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(lake_module, "_MOVES_PER_TASK", 2)
+def test_many_files_are_published_by_tasks(spark, tmp_path):
     Lake(spark, tmp_path, file_bytes=2000).write(numbered_lines(spark, 300, folders=3))
     assert len(visible_files(tmp_path)) > 6 and len(lake_lines(tmp_path)) == 300
 
@@ -102,7 +140,8 @@ def test_a_write_that_stops_anywhere_ends_up_exactly_once(spark, tmp_path, targe
     lake, lines = Lake(spark, tmp_path), numbered_lines(spark, 30, folders=3)
     with crash_on_move(target, survivors):
         lake.write(lines, "night")
-    assert lake.read().count() == len(lake_lines(tmp_path)) == seen
+    assert len(lake_lines(tmp_path)) == seen
+    assert lake.read().count() == lake.read().distinct().count() == (30 if seen else 0)
     lake.write(lines, "night")
     assert lake_lines(tmp_path) == sorted(row.line for row in lines.collect())
 
@@ -122,6 +161,17 @@ def test_a_table_takes_each_batch_once_and_merges_as_it_grows(spark, tmp_path):
     assert not any("batch-0-" in path for path in merged.inputFiles())
 
 
+@pytest.mark.parametrize("merge", [None, lambda rows: rows.distinct()])
+def test_tiny_batches_neither_rewrite_a_large_base_nor_leave_a_folder_each(spark, tmp_path, monkeypatch, merge):
+    monkeypatch.setattr("cloakfeed.sinks.table._BATCHES_PER_TIER", 3)
+    table = BatchTable(spark, tmp_path, "id bigint", merge)
+    table.add(spark.range(-100_000, 0), 0)
+    for batch_id in range(1, 17):
+        table.add(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    assert table.read().count() == 100_016 and any("batch-0-" in path for path in table.read().inputFiles())
+    assert len(list(tmp_path.glob("batch-*"))) <= 8
+
+
 def test_readers_never_see_a_batch_that_was_not_committed(spark, tmp_path):
     table = BatchTable(spark, tmp_path, "id bigint")
     table.add(spark.range(2), 0)

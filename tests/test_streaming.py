@@ -14,10 +14,11 @@ from cloakfeed.plans.enrichment import recorded_client
 from cloakfeed.service import Client, Reply, Service, TokenStandIn
 from cloakfeed.service.stand_in import with_recorded_replies
 from cloakfeed.sinks.lake import Lake
+from cloakfeed.sources.lake import records
 from cloakfeed.streaming.dead_letters import DeadLetterJob, Replay
 from cloakfeed.streaming.feed import CachingJob, CurrentDocumentsJob, DeduplicatingJob
 from cloakfeed.streaming.monitors import ActivePeriodsJob, ErrorRateJob, EventTimeJob, HourlyCountsJob, UnansweredJob
-from tests.support.awkward import START_MS, event
+from tests.support.awkward import START, START_MS, event
 from tests.support.brute_force import grouped, masked, token
 from tests.support.folders import crash_after_writing, crash_on_move, deliver, lake_lines
 from tests.support.services import CountingService
@@ -101,6 +102,14 @@ def test_a_call_may_arrive_before_or_after_its_event(spark, tmp_path, awkward_ta
     assert_same_rows(job.unanswered(), awkward_tables.sql(check_sql("stream_unanswered_events")))
 
 
+def test_answered_events_and_their_calls_leave_the_state(spark, tmp_path):
+    events = [event(number, after_doc="a", received_at=START) for number in range(50)]
+    calls = [{"call_id": number, "event_id": number, "status": 200, "started_at": START} for number in range(1, 51)]
+    job = UnansweredJob(spark, tmp_path / "progress", deliver(spark, tmp_path / "calls", "call_traces", calls))
+    job.drain(deliver(spark, tmp_path / "events", "change_events", events))
+    assert sorted(row.event_id for row in spark.read.parquet(*job.waiting.read().inputFiles()).collect()) == [0, 50]
+
+
 def test_the_watermark_follows_the_newest_change_and_drops_nothing(spark, tmp_path):
     job, watermarks = EventTimeJob(spark, tmp_path / "progress"), []
     for event_id, changed_ms in enumerate([START_MS + 1, START_MS - 86_400_000, 0]):
@@ -149,6 +158,7 @@ def test_a_jobs_dead_letters_can_be_replayed(spark, tmp_path):
     impatient = Client(TokenStandIn(latency_ms=5000), timeout_s=0.01)
     job = DeadLetterJob(Lake(spark, tmp_path / "lake"), tmp_path / "progress", impatient, stream.schema)
     job.drain(stream)
-    replay = Replay(spark, tmp_path / "replay", Client(TokenStandIn()), stream.schema)
+    replay = Replay(spark, tmp_path / "replay", Client(TokenStandIn()), stream.schema, job.lake)
     replay.run(job.dead_letters.read())
     assert replay.output.read().select("event_id", "attempts", "after_doc").collect() == [(1, 2, token("a"))]
+    assert records(job.lake.files()).select("payload.after").collect() == [(token("a"),)]
