@@ -1,16 +1,20 @@
 """Compaction, migration, repair and backfill, checked on the files themselves. The damage is made up for the tests."""
 
+import gzip
 from datetime import date, datetime
 
 import pytest
 
 from cloakfeed.lake.backfill import backfill
+from cloakfeed.lake.erasure import erase_deleted
 from cloakfeed.lake.maintenance import compact, migrate, refile_by_event_hour
+from cloakfeed.lake.mirror import LakeMirror
 from cloakfeed.lake.repair import repair
 from cloakfeed.service import Client
 from cloakfeed.sinks.lake import Lake
+from cloakfeed.sources.lake import records
 from cloakfeed.sources.tables import read_table
-from tests.support.awkward import line
+from tests.support.awkward import event, line
 from tests.support.brute_force import examine, grouped, is_visible, json_value, lake_texts, token
 from tests.support.folders import crash_on_move, lake_lines, lake_records, land, put, visible_files
 from tests.support.services import CountingService
@@ -36,12 +40,75 @@ def test_a_compaction_that_is_stopped_and_run_again_keeps_every_record(old, tmp_
     before = values_in(tmp_path / "old")
     with crash_on_move("year=", survivors=1):
         compact(old)
+    assert sorted((row.folder, json_value(row.line)) for row in records(old.files()).collect()) == before
     assert {row.files_after for row in compact(old).collect()} == {1}
     assert values_in(tmp_path / "old") == before
     for file in unreadable(awkward_tables):
         assert (tmp_path / "old" / file["folder"] / file["file_name"]).read_bytes() == file["content"]
     kept = {path.read_bytes() for path in (tmp_path / "old").rglob("*") if path.is_file()}
     assert all(file["content"] in kept for file in awkward_tables["lake_files"])
+    compacted = visible_files(tmp_path / "old")
+    compact(old)
+    assert visible_files(tmp_path / "old") == compacted
+
+
+@pytest.mark.parametrize("step", ["_pending/", "_replaced/", "a/", "_committed/"])
+def test_readers_see_every_record_once_wherever_a_replacement_stops(spark, tmp_path, step):
+    for number, folder in enumerate("aabb"):
+        land(tmp_path / folder / f"{number}.json.gz", line(after=str(number)))
+    lake, expected = Lake(spark, tmp_path), lake_records(tmp_path)
+    with crash_on_move(step):
+        lake.write(lake.read(), replaces=lake.files())
+    for seen in (lake.read(), records(lake.files())):
+        assert sorted(seen.select("folder", "line").collect()) == expected
+
+
+def test_ordinary_files_are_split_without_parsing_their_records(spark, monkeypatch):
+    monkeypatch.setattr("cloakfeed.sources.lake.split_by_parsing", None)
+    texts = [line(after='}{"schema":'), line(after="\n")]
+    contents = gzip.compress("\r\n".join(texts).encode()), b"".join(gzip.compress(text.encode()) for text in texts)
+    files = frame(spark, "lake_files", [{"file_name": "a", "content": content} for content in contents])
+    assert [row.line for row in records(files).collect()] == texts * 2
+
+
+def test_erasure_leaves_no_copy_and_lists_what_it_could_not_clear(spark, tmp_path):
+    changes = [event(at, doc_id=doc_id, op=op, ord=at) for at, (doc_id, op) in enumerate(zip((1, 1, 1, 2), "cdcc"))]
+    created, deleted, remade, other = (line(source={"ord": at}, after=f"text {at}") for at in range(4))
+    files = {"a/mixed.gz": (created, other, created), "a/void.gz": (deleted,), "b/kept.gz": (remade,)}
+    for path, texts in (files | {"b/.open.gz": (created,)}).items():
+        land(tmp_path / path, *texts)
+    put(tmp_path / "b/cut.gz", b"\x1f\x8b")
+    lake, events = Lake(spark, tmp_path), frame(spark, "change_events", changes)
+    untouched = visible_files(tmp_path / "b")
+
+    with crash_on_move("a/void.gz"):
+        erase_deleted(lake, events)
+    erasure = erase_deleted(lake, events)
+    assert lake_records(tmp_path) == [("a", other), ("b", remade)] and visible_files(tmp_path / "b") == untouched
+    assert erasure.erased.collect() == [("a", 3)]
+    assert set(erasure.not_cleared.where("folder = 'b'").collect()) == {("b", ".open.gz"), ("b", "cut.gz")}
+    assert len(list(tmp_path.rglob("*.gz"))) == 5
+
+
+def test_the_mirror_loads_only_changed_hours_and_shows_none_half_synced(spark, tmp_path):
+    hours = [f"year=2025/month=01/day=01/hour=0{hour}" for hour in range(3)]
+    for hour in hours:
+        land(tmp_path / "lake" / hour / "a.gz", line(after=hour[-1]))
+    mirror = LakeMirror(Lake(spark, tmp_path / "lake"), tmp_path / "table")
+
+    def documents(*span):
+        return sorted(row.after_doc for row in mirror.read(*span).collect())
+
+    mirror.sync()
+    land(tmp_path / "lake" / hours[1] / "b.gz", line(after="late"))
+    put(tmp_path / "lake" / hours[1] / "cut.gz", b"\x1f\x8b")
+    (tmp_path / "lake" / hours[0]).rename(tmp_path / "expired")
+    with crash_on_move("_commits/"):
+        mirror.sync()
+    assert documents() == ["0", "1", "2"]
+    assert sorted(row.folder for row in mirror.sync().collect()) == hours[:2] and mirror.sync().isEmpty()
+    assert documents() == ["1", "2", "late"] and documents((datetime(2025, 1, 1, 2), datetime(2025, 1, 2))) == ["2"]
+    assert mirror.damaged_files().collect() == [(hours[1], "cut.gz")]
 
 
 def test_a_range_of_hours_touches_no_other_folder(old, tmp_path):
@@ -94,16 +161,17 @@ def test_repair_writes_what_it_reports_and_a_second_one_changes_nothing(spark, o
 
 
 def test_a_rerun_replaces_its_day_and_opens_no_other_file(spark, tmp_path):
-    times = {"a": datetime(2024, 12, 31, 5), "b": datetime(2024, 12, 31, 23, 59), "c.gz": datetime(2025, 1, 1)}
+    times = {"a": datetime(2024, 12, 31, 5), "[b]*": datetime(2024, 12, 31, 23, 59), "c.gz": datetime(2025, 1, 1)}
     for name in times:
         land(tmp_path / "in" / name, line(after=name), "")
+    times["never landed"] = times["a"]
     arrivals = frame(spark, "landing_files", [{"file_path": name, "arrived_at": time} for name, time in times.items()])
     lake, service = Lake(spark, tmp_path / "lake"), CountingService(tmp_path / "calls")
     backfill(tmp_path / "in", arrivals, lake, tmp_path / "first", Client(service))
     other_day = visible_files(tmp_path / "lake/year=2025")
 
     land(tmp_path / "in/a", line(after="corrected"))
-    land(tmp_path / "in/b", "")
+    land(tmp_path / "in/[b]*", "")
     put(tmp_path / "in/c.gz", b"opening this would fail")
     rerun = backfill(tmp_path / "in", arrivals, lake, tmp_path / "second", Client(service), date(2024, 12, 31))
 
