@@ -88,6 +88,7 @@ class ByteBpe:
         for token, rank in self._ranks.items():
             self._matcher.add_word(token, (len(token), rank))
         self._matcher.make_automaton()
+        self._shorter = {rank: self._longest_prefix(token) for token, rank in self._ranks.items()}
         self._pattern = regex.compile(pattern)
         self._unclassed = unclassed
         self._as_symbols = dict.fromkeys(map(ord, unclassed), "\N{REPLACEMENT CHARACTER}")
@@ -116,20 +117,25 @@ class ByteBpe:
         return array("I", [self._ranks[piece]] if piece in self._ranks else self._backtrack(piece)).tobytes()
 
     def _backtrack(self, piece: str) -> list[int]:
-        untried: list[list[tuple[int, int]]] = [[] for _ in piece]
-        for last, match in self._matcher.iter(piece):
-            untried[last + 1 - match[0]].append(match)
+        """``untried`` has, for each place, the longest token there that has not been tried."""
+        untried: list[int | None] = [None] * len(piece)
+        for last, (length, token) in self._matcher.iter(piece):
+            untried[last + 1 - length] = token
         tokens, at = [_START], 0
         while at < len(piece):
-            if not untried[at]:
+            if (token := untried[at]) is None:
                 at -= len(self._spellings[tokens.pop()])
                 continue
-            length, token = untried[at].pop()
+            untried[at] = self._shorter[token]
             if self._compatible(tokens[-1], token):
                 tokens.append(token)
-                at += length
+                at += len(self._spellings[token])
         return tokens[1:]
 
+    def _longest_prefix(self, token: str) -> int | None:
+        prefixes = (token[:length] for length in range(len(token) - 1, 0, -1))
+        return next((self._ranks[prefix] for prefix in prefixes if prefix in self._ranks), None)
+
     def _compatible(self, left: int, right: int) -> bool:
         pair = left << 32 | right
         if (verdict := self._pairs.get(pair)) is None:
