@@ -48,11 +48,12 @@ def _earliest(sets: WeightedSets, size: int, darts: int) -> np.ndarray:
     norms = np.bincount(owners, sets.weights, len(sets.offsets) - 1)
     earliest, lacking, reach = np.full(len(norms) * size, np.inf), norms > 0, darts
     while lacking.any():
-        chosen = lacking[owners]
-        rows = owners[chosen]
-        for entries, ranks, labels in _hits(sets.elements[chosen], sets.weights[chosen], reach / norms[rows]):
-            coordinates = ((labels & 0xFFFFFF) * size >> 24).view(np.int64)
-            np.minimum.at(earliest, rows[entries] * size + coordinates, ranks)
+        waiting = np.flatnonzero(lacking[owners])
+        for chosen in np.array_split(waiting, 1 + len(waiting) // _DARTS_AT_ONCE):
+            rows = owners[chosen]
+            for entries, ranks, labels in _hits(sets.elements[chosen], sets.weights[chosen], reach / norms[rows]):
+                coordinates = ((labels & 0xFFFFFF) * size >> 24).view(np.int64)
+                np.minimum.at(earliest, rows[entries] * size + coordinates, ranks)
         lacking &= np.isinf(earliest).reshape(-1, size).any(axis=1)
         reach += darts
     return earliest.reshape(-1, size)
