@@ -148,9 +148,8 @@ def _candidates(docs: DataFrame, place: Column) -> DataFrame:
 def _matches(text: Column, rule_number: int, rule: Rule) -> Column:
     """The leftmost matches of a rule that do not overlap, each with the step from the end of the one before."""
 
-    def describe(match: Column, number: Column, gap: Column) -> Column:
-        # The text after the match is gone, so a closing look-ahead must not be tested again.
-        value = F.regexp_extract(match, rule.pattern.removesuffix("(?=@)"), rule.value_group)
+    def describe(found: Column, number: Column) -> Column:
+        gap, match, value = found["gap"], found["match"], found["value"]
         return F.struct(
             F.lit(rule_number).alias("rule"),
             F.lit(rule.kind).alias("kind"),
@@ -163,11 +162,12 @@ def _matches(text: Column, rule_number: int, rule: Rule) -> Column:
             (F.octet_length(gap) + F.octet_length(match)).alias("byte_step"),
         )
 
-    def describe_all(found: Column) -> Column:
-        return with_value(
-            F.when(F.size(found) > 0, F.split(text, rule.pattern)),
-            lambda gaps: F.transform(found, lambda match, number: describe(match, number, F.get(gaps, number))),
-        )
+    def describe_all(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
+        values = F.regexp_extract_all(text, F.lit(rule.pattern), rule.value_group)
+        found = F.arrays_zip(gaps, matches, values).cast("array<struct<gap: string, match: string, value: string>>")
+        # Most texts have no match, and are not searched again.
+        return or_empty(F.when(F.size(matches) > 0, F.transform(found, describe)))
 
     return with_value(F.regexp_extract_all(text, F.lit(rule.pattern), 0), describe_all)
 
