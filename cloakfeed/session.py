@@ -10,13 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# No web page, and no noting of Python call sites, which slows down the planning of every micro-batch.
-_HEADLESS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Noting Python call sites slows down the planning of every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming queries share the session's Python workers and its compiled code, and that code stays cached.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def build_session(name: str, master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(name).config(map={**_HEADLESS, **(conf or {})})
+    builder = SparkSession.builder.appName(name).config(map=_SESSION_DEFAULTS | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
