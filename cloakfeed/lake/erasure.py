@@ -18,7 +18,7 @@ from cloakfeed.session import for_each_partition, materialize, shuffle_partition
 from cloakfeed.sinks.lake import Lake
 from cloakfeed.sinks.staging import FILE
 from cloakfeed.sinks.table import BatchTable
-from cloakfeed.sources.lake import file_path, split_by_parsing, unpack
+from cloakfeed.sources.lake import file_path, lake_files, split_by_parsing, unpack
 
 _LOG = "folder string, file_name string, modified_ms bigint, file_bytes bigint, erased bigint"
 
@@ -44,12 +44,14 @@ def erase_deleted(lake: Lake, events: DataFrame) -> Erasure:
 
     Each gets its new content under its own name in a single step. So no copy of an erased record is left,
     and any reader sees each kept record once, wherever a run stops. A file that loses all of its records stays,
-    empty. The counts go to the table ``_erased``, and the files that were left alone to ``_not_cleared``:
-    damaged and hidden ones, including those that earlier compactions moved to ``_replaced``.
+    empty. The files that earlier jobs moved to ``_replaced`` are cleared too. The counts go to the table
+    ``_erased``, and the damaged and hidden files, which are left alone, to ``_not_cleared``.
     """
     lake.recover()
     described = ("modified_ms", "file_bytes", "is_damaged", *flat(*POSITION), digest(F.col("line")).alias("record"))
-    index = materialize(unpack(lake.files()).select(*FILE, *described))
+    replaced = lake_files(lake.spark, lake.root.uri_of("_replaced"))
+    files = lake.files().union(replaced.withColumn("folder", F.concat(F.lit("_replaced/"), "folder")))
+    index = materialize(unpack(files).select(*FILE, *described))
     void = materialize(index.join(void_positions(events), list(POSITION), "left_semi"))
 
     # The log comes first. A rerun names the same version of a file again, which then counts once.
@@ -60,7 +62,7 @@ def erase_deleted(lake: Lake, events: DataFrame) -> Erasure:
         _rewrite_without(lake, void.select(file_path(), "record").distinct())
 
     left_alone = BatchTable(lake.spark, lake.root.uri_of("_not_cleared"), "folder string, file_name string")
-    uncleared = index.where("is_damaged").select(*FILE).union(unlisted_files(lake))
+    uncleared = index.where("is_damaged").select(*FILE).union(unlisted_files(lake).join(index, FILE, "left_anti"))
     left_alone.replace(uncleared.hint("rebalance"), left_alone.last_batch_id() + 1)
     return Erasure(log.read().groupBy("folder").agg(F.sum("erased").alias("erased")), left_alone.read())
 

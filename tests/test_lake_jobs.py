@@ -75,7 +75,7 @@ def test_erasure_leaves_no_copy_and_lists_what_it_could_not_clear(spark, tmp_pat
     changes = [event(at, doc_id=doc_id, op=op, ord=at) for at, (doc_id, op) in enumerate(zip((1, 1, 1, 2), "cdcc"))]
     created, deleted, remade, other = (line(source={"ord": at}, after=f"text {at}") for at in range(4))
     files = {"a/mixed.gz": (created, other, created), "a/void.gz": (deleted,), "b/kept.gz": (remade,)}
-    for path, texts in (files | {"b/.open.gz": (created,)}).items():
+    for path, texts in (files | {"b/.open.gz": (created,), "_replaced/old/a/x.gz": (created,)}).items():
         land(tmp_path / path, *texts)
     put(tmp_path / "b/cut.gz", b"\x1f\x8b")
     lake, events = Lake(spark, tmp_path), frame(spark, "change_events", changes)
@@ -85,9 +85,10 @@ def test_erasure_leaves_no_copy_and_lists_what_it_could_not_clear(spark, tmp_pat
         erase_deleted(lake, events)
     erasure = erase_deleted(lake, events)
     assert lake_records(tmp_path) == [("a", other), ("b", remade)] and visible_files(tmp_path / "b") == untouched
-    assert erasure.erased.collect() == [("a", 3)]
-    assert set(erasure.not_cleared.where("folder = 'b'").collect()) == {("b", ".open.gz"), ("b", "cut.gz")}
-    assert len(list(tmp_path.rglob("*.gz"))) == 5
+    assert dict(erasure.erased.collect()) == {"a": 3, "_replaced/old/a": 1} and not lake_lines(tmp_path / "_replaced")
+    not_cleared = {(folder, name.partition("-")[0]) for folder, name in erasure.not_cleared.collect()}
+    assert not_cleared == {("a", ".draft"), ("b", ".open.gz"), ("b", "cut.gz")}
+    assert len(list(tmp_path.rglob("*.gz"))) == 6
 
 
 def test_the_mirror_loads_only_changed_hours_and_shows_none_half_synced(spark, tmp_path):
