@@ -27,6 +27,8 @@ def repair(lake: Lake, events: DataFrame, client: Client) -> DataFrame:
     Only those records cost a call, and only files with a damaged record are rewritten. Returns every
     record of the mended lake with its ``action``, which for all others is ``kept``.
     """
+    if client.on_error != "fail":
+        raise ValueError("a repair would take a failed lookup for an absent document; use on_error='fail'")
     lake.recover()
     is_damaged = ~F.coalesce(F.col("payload.after").startswith(TOKEN_START), F.lit(True))
     index = materialize(

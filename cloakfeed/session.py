@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting Python call sites slows down the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming queries share the session's Python workers and its compiled code, and that code stays cached.
