@@ -55,7 +55,7 @@ ODD_ROWS = [
     (7, prose(8, 60)),
     (None, prose(9, 60)),
     (None, None),
-    (-8, "﻿ΟΔΟΣ İstanbul ẞ é ́ ﬁ 世界　😀👩‍👧 \x00\x1c\x85\xa0 ࢏1 \U00011de0x" * 9),
+    (-8, "\ufeffΟΔΟΣ İstanbul ẞ e\u0301 \u0301 ﬁ 世界\u3000😀👩\u200d👧 \x00\x1c\x85\xa0 \u088f1 \U00011de0x" * 9),
     (9, "It's <|endoftext|>we'LL<|startoftext|> <|ENDOFTEXT|> 12345 x<|endoftext|  \n\n  #$%&|<>* </w> end  "),
     (10, "a" * 3000),
     (11, "to and fro\n" * 400),
