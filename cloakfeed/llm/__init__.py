@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for language-model training.
 
-They take a DataFrame with the columns ``doc_id`` and ``text``, and agree on odd input:
+They take a DataFrame with a whole-number ``doc_id`` and a ``text``, and agree on odd input:
 
 - A null text counts as empty. Texts of any length are processed whole.
 - A null ``doc_id`` sorts after all others. Rows that share an id are told apart by their text.

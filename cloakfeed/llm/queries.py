@@ -104,19 +104,18 @@ def secret_ownership(spark: SparkSession, sf_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
-    def how_many(field: str, value: str) -> Column:
-        return F.size(those(field, value)).cast("long").alias(f"n_{value}")
+    def values(verdict: str) -> Column:
+        rule, kind = F.lit(len(RULES)), F.lit(verdict)
+        found = F.transform(those("verdict", verdict), lambda one: span(one.value_start, rule, kind, one.end))
+        return F.array_distinct(found)
 
-    last_rule = F.lit(len(RULES))
     base = F.transform(those("base", True), lambda one: span(one.start, one.rule, one.kind, one.end))
-    live = F.transform(those("verdict", "live"), lambda one: span(one.value_start, last_rule, F.lit("live"), one.end))
     return scan_secrets(read_documents(spark, sf_dir)).select(
         "doc_id",
-        *(how_many("kind", rule.kind) for rule in RULES if rule.base),
+        *(F.size(those("kind", rule.kind)).cast("long").alias(f"n_{rule.kind}") for rule in RULES if rule.base),
         F.sha2(listed(base), 256).alias("base_sha256"),
-        listed(F.sort_array(F.concat(base, F.array_distinct(live)))).alias("spans"),
-        how_many("verdict", "live"),
-        how_many("verdict", "example"),
+        listed(F.sort_array(F.concat(base, values("live")))).alias("spans"),
+        *(F.size(values(verdict)).cast("long").alias(f"n_{verdict}") for verdict in ("live", "example")),
     )
 
 
