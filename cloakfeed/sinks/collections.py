@@ -195,8 +195,14 @@ def _from_variant(value: Column, column_type: str) -> Column:
 
 
 def _from_text(value: Column, column_type: str) -> Column:
-    conversions = {"json": value, "string": string_value(value), "variant": F.parse_json(value)}
-    return conversions[column_type] if column_type in conversions else value.cast(column_type)
+    match column_type:
+        case "json":
+            return value
+        case "string":
+            return string_value(value)
+        case "variant":
+            return F.parse_json(value)
+    return value.cast(column_type)
 
 
 def _widened(name: str, stored_type: str | None, column_type: str) -> Column:

@@ -7,7 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cloakfeed.operators import skew
+from cloakfeed.operators.masking import mask_in_order
 from cloakfeed.operators.transactions import assemble, replay_groups
+from cloakfeed.service import Client, TokenStandIn
 from cloakfeed.service.stand_in import RECORDED_REPLIES, with_recorded_replies
 from tests.support.awkward import event
 from tests.support.tables import assert_same_rows, frame, rows_of
@@ -90,3 +92,22 @@ def test_a_long_chain_of_transactions_is_one_group(spark):
     events = [event(at, doc_id=doc_id, txn={"id": name}) for at, (name, doc_id) in enumerate(touches)]
     groups = replay_groups(frame(spark, "change_events", events))
     assert_same_rows(groups, [{"txn_id": name, "group_id": "t000", "group_size": 200} for name in names])
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_spread_join_equals_a_plain_one(spark, rows, how):
+    hot, lookup = rows.fillna(0, ["key"]), spark.range(0, 400, 2).selectExpr("id AS key", "-id AS found")
+    assert_same_rows(skew.join_spread(hot, lookup, "key", ["id"], how), rows_of(hot.join(lookup, "key", how)))
+
+
+def test_wide_gaps_between_line_numbers_leave_few_slices_to_carry_between(spark, monkeypatch):
+    slices = []
+
+    def counting(sliced, *arguments, **measures):
+        slices.append(sliced.select(skew.SLICE).distinct().count())
+        return skew.with_ordered(sliced, *arguments, **measures)
+
+    monkeypatch.setattr("cloakfeed.operators.masking.with_ordered", counting)
+    lines = spark.range(1, 501).selectExpr("1 AS file_id", "id * 1000000 AS line_no", "'text' AS after_doc", "id")
+    masked = mask_in_order(lines, Client(TokenStandIn()), "file_id", "line_no")
+    assert masked.where("emitted_no = id").count() == 500 and 1 < slices[0] <= 8
