@@ -3,8 +3,8 @@
 1. Each document gets a DartMinHash signature, cut into bands. Documents that agree in a band share a bucket.
    Of documents with the very same shingles only one goes on.
 2. Every member of a bucket is compared with the bucket's pivot. That settles groups of copies in linear time.
-3. In the buckets that still hold several classes, every member outside the largest class is compared with
-   all others. So no link within a bucket is lost, and no bucket is capped.
+3. Where a pivot's buckets still hold several classes, every member outside the largest class is compared
+   with all others. So no link within a bucket is lost, and no bucket is capped.
 
 Comparisons are exact, on the shingles themselves. They run in tiles of bounded size, and a tile reports only
 the links that join two classes, never all pairs.
@@ -138,15 +138,14 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     seats = materialize(_seats(signed))
     wanted = signed.select(F.col("row").alias("node"), "key").join(seats.select("node").distinct(), "node")
-    candidates = store(texts.dropDuplicates(["key"]).join(wanted, "key").select("node", "text"), "candidates")
+    candidates = store(texts.join(wanted, "key").select("node", "text").dropDuplicates(["node"]), "candidates")
     by_pivots = component_roots(_links(_against_pivots(seats), candidates, likeness))
     by_the_rest = component_roots(_links(_against_all(seats, by_pivots), candidates, likeness))
 
     rows = signed.select("doc_id", "key", "row", "digest")
-    classed = with_group_stats(rows, ["digest"], ["row"], F.min("row").alias("class")).drop("digest")
-    for roots in (by_pivots, by_the_rest):
-        joined = join_spread(classed, roots.toDF("class", "root"), "class", ["row"], "left")
-        classed = materialize(joined.withColumn("class", F.coalesce("root", "class")).drop("root"))
+    copies = with_group_stats(rows, ["digest"], ["row"], F.min("row").alias("class")).drop("digest")
+    roots = _relabelled(by_pivots.toDF("row", "class"), by_the_rest).select("row", "class").union(by_the_rest)
+    classed = materialize(_relabelled(materialize(copies), roots))
     keeper, size = F.min(F.struct("key", "row", "doc_id")).alias("keeper"), F.count("*").alias("class_size")
     return with_group_stats(classed, ["class"], ["row"], keeper, size).select(
         "doc_id",
@@ -157,8 +156,16 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
+def _relabelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = join_spread(rows, roots.toDF("class", "root"), "class", ["row"], "left")
+    return joined.withColumn("class", F.coalesce("root", "class")).drop("root")
+
+
 def _seats(signed: DataFrame) -> DataFrame:
-    """The members of all buckets that have several. Buckets with the same members count as one."""
+    """A ``group`` for each pivot, of all nodes in its buckets. Near copies meet in many bands, but in few groups.
+
+    ``has_company`` says that a node meets another besides the pivot there.
+    """
     nodes = signed.groupBy("digest").agg(
         F.min("row").alias("node"), F.first("places").alias("places"), F.first("buckets").alias("buckets")
     )
@@ -167,24 +174,22 @@ def _seats(signed: DataFrame) -> DataFrame:
         ["bucket"],
         ["node"],
         F.count("*").alias("members"),
-        F.min("node").alias("pivot"),
-        F.bit_xor(F.xxhash64("node")).alias("roster"),
+        F.min("node").alias("group"),
         having=F.col("members") > 1,
     )
-    return shared.select(F.xxhash64("roster", "pivot").alias("bucket"), "pivot", "members", "node", "places").distinct()
+    return shared.groupBy("group", "node", "places").agg((F.max("members") > 2).alias("has_company"))
 
 
 def _against_pivots(seats: DataFrame) -> DataFrame:
-    """A group for each pivot, in which it asks all that share a bucket with it."""
-    meetings = seats.select(F.col("pivot").alias("group"), "node", "places").distinct()
-    return meetings.withColumns({"class": F.col("node"), "asks": F.col("node") == F.col("group")})
+    """The groups, with only their pivots asking."""
+    return seats.withColumns({"class": F.col("node"), "asks": F.col("node") == F.col("group")})
 
 
 def _against_all(seats: DataFrame, roots: DataFrame) -> DataFrame:
-    """A group for each bucket with several classes besides its pivot, in which all but the largest class ask."""
-    others = seats.where((F.col("members") > 2) & (F.col("node") != F.col("pivot")))
+    """The groups that have several classes besides their pivot, with all but the largest class asking."""
+    others = seats.where(F.col("has_company") & (F.col("node") != F.col("group")))
     classed = others.join(roots.toDF("node", "root"), "node", "left").select(
-        F.col("bucket").alias("group"), "node", "places", F.coalesce("root", "node").alias("class")
+        "group", "node", "places", F.coalesce("root", "node").alias("class")
     )
     unsettled = (
         classed.groupBy("group", "class")
