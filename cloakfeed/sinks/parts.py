@@ -26,6 +26,8 @@ PARTS = pa.schema(
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 # A gzip member below this size packs clearly worse alone than as part of a longer one.
 _SMALL_MEMBER_BYTES = 32 << 10
+# One above this size is too costly to compress again just to keep a file from growing by a quarter.
+_LARGE_MEMBER_BYTES = 128 << 10
 _INFLATE_BYTES = 1 << 20
 
 
@@ -86,8 +88,11 @@ class Roller:
                 yield from add_text(pc.binary_join(lines, b"\n")[0].as_py() + b"\n", run["origin"][0].as_py())
                 continue
             for origin, tail in zip(run["origin"].to_pylist(), run["tail"].to_pylist()):
-                if _SMALL_MEMBER_BYTES <= len(tail) <= part.room() - part.slack:
-                    part.add_member(tail, origin)
+                overshoot = part.slack if len(tail) >= _LARGE_MEMBER_BYTES else -part.slack
+                if _SMALL_MEMBER_BYTES <= len(tail) <= part.room() + overshoot:
+                    if part.add_member(tail, origin).is_full:
+                        yield part
+                        part = _Part(self.file_bytes)
                     continue
                 with gzip.open(io.BytesIO(tail)) as inflated:
                     while text := inflated.read(_INFLATE_BYTES):
