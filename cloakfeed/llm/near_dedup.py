@@ -5,6 +5,8 @@
 2. Every member of a bucket is compared with the bucket's pivot. That settles groups of copies in linear time.
 3. Where a pivot's buckets still hold several classes, every member outside the largest class is compared
    with all others. So no link within a bucket is lost, and no bucket is capped.
+4. That would be quadratic in a *crowd* of very many classes, such as the pages made from one template. Its
+   members are first bucketed anew by their rarest shingles, which loses no link either.
 
 Comparisons are exact, on the shingles themselves. They run in tiles of bounded size, and a tile reports only
 the links that join two classes, never all pairs.
@@ -18,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloakfeed.llm.arrays import as_list, mix, offsets_of, run_bounds, split_words, unroll
@@ -33,6 +35,9 @@ from cloakfeed.session import materialize
 _SHINGLES_PER_PLACE = 1024
 _TEXT_BYTES_AT_ONCE = 2 << 20
 _ROUNDING = 1e-12
+_ROUNDING_OF_LONG_SUMS = 1e-6
+# Where more slices than this ask, counting a group's shingles costs less than copying its texts to every tile.
+_CROWD_SLICES = 8
 
 
 @dataclass(frozen=True)
@@ -84,6 +89,13 @@ class Likeness:
             "places": 1 + np.diff(sets.offsets) // _SHINGLES_PER_PLACE,
         }
 
+    def shares(self, texts: pa.Array) -> dict:
+        """Each text's ``shingles``, with the ``share`` that each has in the text's weight."""
+        sets = self.shingles(texts)
+        norms = np.repeat(np.add.reduceat(sets.weights, sets.offsets[:-1]), np.diff(sets.offsets))
+        entries = pa.StructArray.from_arrays([sets.elements.view(np.int64), sets.weights / norms], ["shingle", "share"])
+        return {"shingles": pa.ListArray.from_arrays(sets.offsets, entries)}
+
     def link(self, tiles: pa.RecordBatch) -> dict:
         """The links that join the classes of each tile."""
         sets, classes = self.shingles(tiles["text"]), tiles["class"].to_numpy().copy()
@@ -136,11 +148,13 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     signed = with_computed(texts, likeness.sign, "buckets array<long>, digest binary, places long", F.col("text"))
     signed = store(signed.drop("text").withColumn("row", F.monotonically_increasing_id()), "signatures")
 
-    seats = materialize(_seats(signed))
+    seats = materialize(_seats(_band_buckets(signed)))
     wanted = signed.select(F.col("row").alias("node"), "key").join(seats.select("node").distinct(), "node")
     candidates = store(texts.join(wanted, "key").select("node", "text").dropDuplicates(["node"]), "candidates")
     by_pivots = component_roots(_links(_against_pivots(seats), candidates, likeness))
-    by_the_rest = component_roots(_links(_against_all(seats, by_pivots), candidates, likeness))
+    others = seats.where(F.col("has_company") & (F.col("node") != F.col("group")))
+    meetings = _disperse_crowds(materialize(_against_all(others, by_pivots)), by_pivots, candidates, likeness)
+    by_the_rest = component_roots(_links(meetings, candidates, likeness))
 
     rows = signed.select("doc_id", "key", "row", "digest")
     copies = with_group_stats(rows, ["digest"], ["row"], F.min("row").alias("class")).drop("digest")
@@ -161,16 +175,38 @@ def _relabelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("class", F.coalesce("root", "class")).drop("root")
 
 
-def _seats(signed: DataFrame) -> DataFrame:
-    """A ``group`` for each pivot, of all nodes in its buckets. Near copies meet in many bands, but in few groups.
-
-    ``has_company`` says that a node meets another besides the pivot there.
-    """
+def _band_buckets(signed: DataFrame) -> DataFrame:
+    """One ``node`` for each set of shingles, in the ``bucket`` of each of its bands."""
     nodes = signed.groupBy("digest").agg(
         F.min("row").alias("node"), F.first("places").alias("places"), F.first("buckets").alias("buckets")
     )
+    return nodes.select("node", "places", F.explode("buckets").alias("bucket"))
+
+
+def _rare_shingle_buckets(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each ``node`` in a ``bucket`` for each shingle that can be the rarest that it shares with a near duplicate.
+
+    What two linked texts share weighs at least ``threshold`` of either. So their rarest common shingle and
+    the more frequent ones must weigh that much in both (Bayardo et al., "Scaling Up All Pairs Similarity
+    Search", 2007). A text with too many shingles of its own gets no bucket at all.
+    """
+    schema = "shingles array<struct<shingle: long, share: double>>"
+    weighed = with_computed(members, likeness.shares, schema, F.col("text"))
+    entries = weighed.select("node", "places", F.inline("shingles"))
+    shared = with_group_stats(entries, ["shingle"], ["node"], F.count("*").alias("texts"), having=F.col("texts") > 1)
+    frequent_first = Window.partitionBy("node").orderBy(F.desc("texts"), "shingle")
+    reaching = shared.withColumn("reach", F.sum("share").over(frequent_first))
+    rare = reaching.where(F.col("reach") >= likeness.threshold - _ROUNDING_OF_LONG_SUMS)
+    return rare.select("node", "places", F.col("shingle").alias("bucket"))
+
+
+def _seats(buckets: DataFrame) -> DataFrame:
+    """A ``group`` for each pivot, of all nodes in its buckets. Near copies meet in many buckets, but in few groups.
+
+    ``has_company`` says that a node meets another besides the pivot there.
+    """
     shared = with_group_stats(
-        nodes.select("node", "places", F.explode("buckets").alias("bucket")),
+        buckets,
         ["bucket"],
         ["node"],
         F.count("*").alias("members"),
@@ -186,9 +222,8 @@ def _against_pivots(seats: DataFrame) -> DataFrame:
 
 
 def _against_all(seats: DataFrame, roots: DataFrame) -> DataFrame:
-    """The groups that have several classes besides their pivot, with all but the largest class asking."""
-    others = seats.where(F.col("has_company") & (F.col("node") != F.col("group")))
-    classed = others.join(roots.toDF("node", "root"), "node", "left").select(
+    """The groups that have several classes, with all but the largest class asking."""
+    classed = seats.join(roots.toDF("node", "root"), "node", "left").select(
         "group", "node", "places", F.coalesce("root", "node").alias("class")
     )
     unsettled = (
@@ -202,6 +237,18 @@ def _against_all(seats: DataFrame, roots: DataFrame) -> DataFrame:
     return meetings.select(*classed.columns, (F.col("class") != F.col("largest")).alias("asks"))
 
 
+def _disperse_crowds(meetings: DataFrame, roots: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """``meetings``, with the groups in which too many ask replaced by groups of those that share a rare shingle."""
+    askers = meetings.where("asks").groupBy("group").agg(F.sum("places").alias("crowd"))
+    crowds = askers.where(F.col("crowd") > _CROWD_SLICES * likeness.tile_places)
+    if crowds.isEmpty():
+        return meetings
+    marked = materialize(join_spread(meetings, crowds, "group", ["node"], "left"))
+    members = marked.where(F.col("crowd").isNotNull()).select("node", "places").distinct().join(candidates, "node")
+    seats = materialize(_seats(materialize(_rare_shingle_buckets(members, likeness))))
+    return materialize(marked.where(F.col("crowd").isNull()).drop("crowd").unionByName(_against_all(seats, roots)))
+
+
 def _links(meetings: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """Compare, within each group, every member that ``asks`` with all others.
 
@@ -214,7 +261,7 @@ def _links(meetings: DataFrame, candidates: DataFrame, likeness: Likeness) -> Da
         return F.when(F.sum("places") > room, F.ceil(F.sum(places) / room)).otherwise(if_small)
 
     sized = with_group_stats(
-        materialize(meetings),
+        meetings,
         ["group"],
         ["node"],
         slices(F.when(asks, F.col("places")).otherwise(0), 1).alias("asking"),

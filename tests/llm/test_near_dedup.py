@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cloakfeed.llm import queries
+from cloakfeed.llm import near_dedup, queries
 from cloakfeed.llm.arrays import mix
 from cloakfeed.llm.dart_minhash import WeightedSets, signatures
 from cloakfeed.llm.near_dedup import Likeness, near_duplicate_classes
@@ -66,3 +66,29 @@ def test_large_buckets_in_small_tiles_lose_no_link_and_invent_none(spark):
     same_filler = [f"{prose(seed, 40)} {'to fro ' * 400}" for seed in (4, 5)]
     rows = numbered([*family, base, *chain, *on_and_below_the_threshold, *same_filler, *[prose(6, 30)] * 50])
     assert_same_rows(near_duplicate_classes(documents(spark, rows), Likeness(tile_places=6)), brute_force(rows))
+
+
+def test_pages_of_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    template = prose(1000, 124)
+    pages = [f"{template} {prose(seed, 36)}" for seed in range(400)]
+    # Each of these has all of its 128 shingles in common with one page of 156; two of them share 120.
+    cut_short = [" ".join(page.split()[:132]) for page in pages[:3]]
+    on_the_threshold = [f"{page} {prose(2000 + seed, 39)}" for seed, page in enumerate(pages[10:20])]
+    below_it = [f"{page} {prose(3000 + seed, 40)}" for seed, page in enumerate(pages[20:30])]
+    near_copies = [edited(page, 2, seed) for seed, page in enumerate(pages[30:50])]
+    rows = numbered([*pages, *cut_short, *on_the_threshold, *below_it, *near_copies])
+
+    texts_in_tiles, map_groups = [], near_dedup.map_groups
+
+    def counting(tiles, *arguments):
+        texts_in_tiles.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    def one_bucket(signed):
+        return signed.selectExpr("row AS node", "places", "0L AS bucket")
+
+    # With all texts in a single bucket, the bands cannot find what the rare shingles miss.
+    monkeypatch.setattr(near_dedup, "_band_buckets", one_bucket)
+    monkeypatch.setattr(near_dedup, "map_groups", counting)
+    assert_same_rows(near_duplicate_classes(documents(spark, rows), Likeness(tile_places=6)), brute_force(rows))
+    assert sum(texts_in_tiles) < 2 * len(rows)
