@@ -8,6 +8,7 @@ from json.scanner import py_make_scanner
 from typing import Any
 
 _COMPACT = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"))
+_LONGEST_TOKEN = len(r"\ud83d\ude00")
 
 
 @contextmanager
@@ -35,6 +36,13 @@ def read_value(text: str, start: int = 0, number: Callable[[str], Any] = str.enc
             return decoder.raw_decode(text, start)
 
 
+def may_be_cut_off(error: ValueError) -> bool:
+    """Whether ``read_value`` might have raised ``error`` only because the text ended too soon."""
+    if not isinstance(error, json.JSONDecodeError):
+        return False
+    return error.msg.startswith("Unterminated string") or len(error.doc) - error.pos <= _LONGEST_TOKEN
+
+
 def read_document(text: str) -> Any:
     """The value that is the whole of ``text``, or ``None``."""
     text = text.strip(" \t\r\n")

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import io
 from collections.abc import Iterator
 from itertools import groupby
 from typing import NamedTuple
@@ -74,10 +75,15 @@ def _rewrite_without(lake: Lake, records: DataFrame) -> None:
     def rewrite(rows: Iterator[tuple]) -> None:
         for path, named in groupby(rows, lambda row: row[0]):
             void = {record for _, record in named}
-            lines = [line.encode() for line in split_by_parsing(root.read(path))]
-            kept = [line + b"\n" for line in lines if hashlib.sha256(line).digest() not in void]
-            if len(kept) < len(lines):
-                root.write(path, gzip.compress(b"".join(kept)))
+            packed, erased = io.BytesIO(), 0
+            with gzip.open(packed, "wb") as kept:
+                for line in map(str.encode, split_by_parsing(root.read(path))):
+                    if hashlib.sha256(line).digest() in void:
+                        erased += 1
+                    else:
+                        kept.write(line + b"\n")
+            if erased:
+                root.write(path, packed.getvalue())
 
     by_file = records.repartition(shuffle_partitions(lake.spark), "path").sortWithinPartitions("path")
     for_each_partition(by_file, rewrite)

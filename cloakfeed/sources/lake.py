@@ -6,10 +6,12 @@ Spark's own JSON reader would silently give only the first record of such a file
 write whole, even if its writer stopped while it was moving the files.
 """
 
+import codecs
 import re
 from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
-from itertools import batched
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cloakfeed.functions.exact_json import read_value
+from cloakfeed.functions.exact_json import may_be_cut_off, read_value
 from cloakfeed.functions.screening import LineScreen
 from cloakfeed.functions.text import is_visible
 from cloakfeed.operators.envelopes import type_payloads
@@ -29,10 +31,21 @@ from cloakfeed.storage import Folder
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _WHITE_SPACE = re.compile(r"[ \t\r\n]*")
-_RECORDS_PER_BATCH = 10_000
+_BLOCK_BYTES = 1 << 20
+_STRETCH_CHARACTERS = 16 << 20
+_STRETCH_LINES = 100_000
 _LINES = "folder string, file_name string, file_bytes bigint, line string"
 _FILES = "folder string, file_name string, file_bytes bigint, modified_ms bigint, content binary"
 
+type _Split = Callable[[bytes], Iterator[str]]
+
+
+class _Screened(NamedTuple):
+    """Some result rows, and those of their files that did not split into valid envelopes."""
+
+    rows: pa.Table
+    failed_files: pa.Table
+
 
 def read_lake(spark: SparkSession, path: str, within: str = "") -> DataFrame:
     """Every ``line``, with its ``folder``, ``file_name`` and ``file_bytes``. An unwritten lake is empty.
@@ -86,7 +99,7 @@ def unpack(files: DataFrame) -> DataFrame:
 
     A file counts only as a whole. Unless it is complete gzip members whose joined text is nothing but
     valid envelopes, it gives one row, with ``is_damaged`` set. A sound file without records gives one
-    row as well. Both have a null ``record_no``.
+    row as well. Both have a null ``record_no``. A task holds only a stretch of a file's inflated text at a time.
     """
     visible = files.where(is_visible(F.col("file_name")))
     added = StructType.fromDDL("is_damaged boolean, record_no int, line string, payload string")
@@ -98,31 +111,48 @@ def records(files: DataFrame) -> DataFrame:
     return unpack(files).where(F.col("record_no").isNotNull()).drop("is_damaged")
 
 
-def split_by_parsing(content: bytes) -> list[str]:
-    """The JSON values of a file, each on one line. Damage comes out as one line that is not an envelope."""
-    text, lines, end = _inflate(content), [], 0
-    try:
-        while (start := _WHITE_SPACE.match(text, end).end()) < len(text):
+def split_by_parsing(content: bytes) -> Iterator[str]:
+    """The JSON values of a file, each on one line. Damage comes out as a last line that is not an envelope."""
+    blocks, text, end = _inflate(content), "", 0
+    while True:
+        start = _WHITE_SPACE.match(text, end).end()
+        try:
             _, end = read_value(text, start)
-            lines.append(text[start:end].replace("\n", " ").replace("\r", " "))
-    except ValueError:
-        return [""]
-    return lines
-
-
-def _split_at_seams(content: bytes) -> list[str]:
+        except ValueError as error:
+            # Reading as much again before each new try keeps the work on a long value linear.
+            wanted = 1 + (len(text) - start) // _BLOCK_BYTES if may_be_cut_off(error) else 0
+            if not (more := "".join(islice(blocks, wanted))):
+                break
+            text, end = text[start:] + more, 0
+        else:
+            yield text[start:end].replace("\n", " ").replace("\r", " ")
+    if start < len(text):
+        yield ""
+
+
+def _split_at_seams(content: bytes) -> Iterator[str]:
     """A guess at the same without parsing: records usually end a line, or are followed by the next one's start."""
-    return list(filter(None, _inflate(content).replace('}{"schema":', '}\n{"schema":').replace("\r", "\n").split("\n")))
-
-
-def _inflate(content: bytes) -> str:
-    """A file's text, or a word that is no JSON if it is not complete gzip members of UTF-8."""
+    rest = ""
+    for block in _inflate(content):
+        *pieces, rest = (rest + block).replace('}{"schema":', '}\n{"schema":').replace("\r", "\n").split("\n")
+        yield from filter(None, pieces)
+        if len(rest) > _STRETCH_CHARACTERS:
+            rest = "no seam in sight"
+            break
+    if rest:
+        yield rest
+
+
+def _inflate(content: bytes) -> Iterator[str]:
+    """A file's text in blocks. Unless it is complete gzip members of UTF-8, the last one fits into no JSON."""
     try:
         if content.startswith(_GZIP_MAGIC):
-            return pa.CompressedInputStream(pa.BufferReader(content), "gzip").read().decode()
+            stream = pa.CompressedInputStream(pa.BufferReader(content), "gzip")
+            yield from codecs.iterdecode(iter(lambda: stream.read(_BLOCK_BYTES), b""), "utf-8")
+            return
     except (OSError, ValueError):
         pass
-    return "damaged"
+    yield "\0"
 
 
 def _as_committed(spark: SparkSession, root: Folder, scan: Callable[[Folder], DataFrame]) -> DataFrame:
@@ -154,26 +184,55 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A file is parsed in Python only if some piece between its seams is not exactly one valid envelope."""
     screen = LineScreen(["payload", "fills_line"])
     for batch in batches:
-        for files, pieces in _inflated(pa.Table.from_batches([batch]), _split_at_seams):
-            rows, is_doubtful = _screened(files, pieces, screen)
+        for rows, doubtful in _read(pa.Table.from_batches([batch]), _split_at_seams, screen):
             yield from rows.filter(pc.invert(rows["is_damaged"])).to_batches()
-            for doubtful, values in _inflated(files.filter(is_doubtful), split_by_parsing):
-                yield from _screened(doubtful, values, screen)[0].to_batches()
-
-
-def _inflated(files: pa.Table, split: Callable[[bytes], list[str]]) -> Iterator[tuple[pa.Table, list[list[str]]]]:
-    """Files with their lines, a few at a time, so memory does not grow with a task's share of the lake."""
-    group, held = [], 0
-    for number, content in enumerate(files["content"], start=1):
-        group.append(split(content.as_py()))
-        held += len(group[-1])
-        if held >= _RECORDS_PER_BATCH or number == len(files):
-            yield files.slice(number - len(group), len(group)), group
-            group, held = [], 0
-
-
-def _screened(files: pa.Table, lines_by_file: list[list[str]], screen: LineScreen) -> tuple[pa.Table, np.ndarray]:
-    """The rows of several files, and which files are damaged. ``owners`` holds the place of each line's file."""
+            for parsed in _read(doubtful, split_by_parsing, screen):
+                yield from parsed.rows.to_batches()
+
+
+def _read(files: pa.Table, split: _Split, screen: LineScreen) -> Iterator[_Screened]:
+    """Small files are screened several at a time, and a file of more than one stretch on its own."""
+    numbers, group, held = [], [], 0
+    for number, content in enumerate(files["content"]):
+        lines, *more = islice(_stretches(split(content.as_py())), 2)
+        if more:
+            yield from _read_large(files.slice(number, 1), split, screen)
+        else:
+            numbers.append(number)
+            group.append(lines)
+            held += sum(map(len, lines))
+        if group and (held >= _STRETCH_CHARACTERS or number == len(files) - 1):
+            yield _screened(files.take(numbers), group, screen)
+            numbers, group, held = [], [], 0
+
+
+def _read_large(file: pa.Table, split: _Split, screen: LineScreen) -> Iterator[_Screened]:
+    """The file is inflated twice, since no record may come out before all are known to be sound."""
+
+    def one_pass() -> Iterator[_Screened]:
+        first_number = 1
+        for lines in _stretches(split(file["content"][0].as_py())):
+            yield _screened(file, [lines], screen, first_number)
+            first_number += len(lines)
+
+    failure = next((stretch for stretch in one_pass() if len(stretch.failed_files)), None)
+    yield from one_pass() if failure is None else [failure]
+
+
+def _stretches(lines: Iterator[str]) -> Iterator[list[str]]:
+    """``lines`` in lists of bounded size. Without any there is one empty list."""
+    stretch, held = [], 0
+    for line in lines:
+        if held >= _STRETCH_CHARACTERS or len(stretch) >= _STRETCH_LINES:
+            yield stretch
+            stretch, held = [], 0
+        stretch.append(line)
+        held += len(line)
+    yield stretch
+
+
+def _screened(files: pa.Table, lines_by_file: list[list[str]], screen: LineScreen, first_number: int = 1) -> _Screened:
+    """The rows for some lines of several files. ``owners`` holds the place of each line's file."""
 
     def with_columns(owners: np.ndarray, *values: pa.Array) -> pa.Table:
         rows = files.drop_columns("content").take(owners).append_column("is_damaged", pa.array(is_damaged[owners]))
@@ -181,15 +240,13 @@ def _screened(files: pa.Table, lines_by_file: list[list[str]], screen: LineScree
 
     counts = np.array([len(lines) for lines in lines_by_file])
     owners = np.repeat(np.arange(len(files)), counts)
-    numbers = pa.array(np.arange(len(owners)) - (counts.cumsum() - counts)[owners] + 1, pa.int32())
-    texts = (line for lines in lines_by_file for line in lines)
-    chunks = [pc.ascii_trim(pa.array(some), " \t") for some in batched(texts, _RECORDS_PER_BATCH)]
-    findings = map(screen, chunks)
-    whole = [pc.if_else(found.field("fills_line"), found.field("payload"), None) for found in findings]
-    payloads = pa.chunked_array(whole, pa.string())
-
-    is_damaged = np.bincount(owners[payloads.is_null().to_numpy()], minlength=len(files)) > 0
-    sound = with_columns(owners, numbers, pa.chunked_array(chunks, pa.string()), payloads).filter(~is_damaged[owners])
+    numbers = pa.array(np.arange(len(owners)) - (counts.cumsum() - counts)[owners] + first_number, pa.int32())
+    texts = pc.ascii_trim(pa.array([line for lines in lines_by_file for line in lines], pa.string()), " \t")
+    found = screen(texts)
+    payloads = pc.if_else(found.field("fills_line"), found.field("payload"), None)
+
+    is_damaged = np.bincount(owners[payloads.is_null().to_numpy(zero_copy_only=False)], minlength=len(files)) > 0
+    sound = with_columns(owners, numbers, texts, payloads).filter(~is_damaged[owners])
     barren = np.flatnonzero(is_damaged | (counts == 0))
     nothing = (pa.nulls(len(barren), kind) for kind in (pa.int32(), pa.string(), pa.string()))
-    return pa.concat_tables([sound, with_columns(barren, *nothing)]), is_damaged
+    return _Screened(pa.concat_tables([sound, with_columns(barren, *nothing)]), files.filter(is_damaged))
