@@ -1,7 +1,8 @@
 """The task's side of a lake write: compressing lines into part files that roll on their real size.
 
 What a task has left of a folder after its last full file is a *tail*: one complete gzip stream that it hands
-on instead of writing, so that the tails of many tasks, or of many batches, can fill files together.
+on instead of writing, so that the tails of many tasks, or of many batches, can fill files together. A long
+stream consists of several gzip members of whole lines, so two files can share it without compressing it again.
 """
 
 import gzip
@@ -20,14 +21,23 @@ from cloakfeed.storage import Folder
 
 # A row is a finished file, with its ``file_name``, or else a ``tail``. ``origin`` is the task that began it.
 PARTS = pa.schema(
-    {"folder": pa.string(), "window": pa.int64(), "origin": pa.int32(), "file_name": pa.string(), "tail": pa.binary()}
+    {
+        "folder": pa.string(),
+        "window": pa.int64(),
+        "origin": pa.int32(),
+        "file_name": pa.string(),
+        "tail": pa.binary(),
+        "member_ends": pa.list_(pa.int64()),
+    }
 )
 
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 # A gzip member below this size packs clearly worse alone than as part of a longer one.
 _SMALL_MEMBER_BYTES = 32 << 10
 # One above this size is too costly to compress again just to keep a file from growing by a quarter.
+# It takes no more text.
 _LARGE_MEMBER_BYTES = 128 << 10
+_DEFLATE_BYTES = 64 << 10
 _INFLATE_BYTES = 1 << 20
 
 
@@ -55,7 +65,7 @@ class Roller:
                         stream.write(part.finish())
                     parts.append(described | {"file_name": name})
                 else:
-                    parts.append(described | {"tail": part.finish()})
+                    parts.append(described | {"tail": part.finish(), "member_ends": part.member_ends})
             yield pa.RecordBatch.from_pylist(parts, PARTS)
 
     def _fill(self, runs: Iterator[pa.RecordBatch]) -> Iterator["_Part"]:
@@ -87,14 +97,14 @@ class Roller:
                 lines = pa.ListArray.from_arrays([0, len(run)], run["line"].cast(pa.binary()))
                 yield from add_text(pc.binary_join(lines, b"\n")[0].as_py() + b"\n", run["origin"][0].as_py())
                 continue
-            for origin, tail in zip(run["origin"].to_pylist(), run["tail"].to_pylist()):
-                overshoot = part.slack if len(tail) >= _LARGE_MEMBER_BYTES else -part.slack
-                if _SMALL_MEMBER_BYTES <= len(tail) <= part.room() + overshoot:
-                    if part.add_member(tail, origin).is_full:
+            for origin, member in _members(run):
+                overshoot = part.slack if len(member) >= _LARGE_MEMBER_BYTES else -part.slack
+                if _SMALL_MEMBER_BYTES <= len(member) <= part.room() + overshoot:
+                    if part.add_member(member, origin).is_full:
                         yield part
                         part = _Part(self.file_bytes)
                     continue
-                with gzip.open(io.BytesIO(tail)) as inflated:
+                with gzip.open(io.BytesIO(member)) as inflated:
                     while text := inflated.read(_INFLATE_BYTES):
                         yield from add_text(text + inflated.readline(), origin)
         if part.origin is not None:
@@ -107,6 +117,7 @@ class _Part:
     def __init__(self, file_bytes: int):
         self.origin: int | None = None
         self.slack = file_bytes // 8
+        self.member_ends: list[int] = []
         self._file_bytes = file_bytes
         self._content = bytearray()
         self._compressor = None
@@ -120,13 +131,19 @@ class _Part:
         return max(0, self._file_bytes + self.slack - self._measured - self._unmeasured)
 
     def add_text(self, text: bytes, origin: int) -> "_Part":
-        self._compressor = self._compressor or zlib.compressobj(zlib.Z_BEST_COMPRESSION, wbits=_GZIP_FORMAT)
-        self._unmeasured += len(text)
-        return self._append(self._compressor.compress(text), origin)
+        start = 0
+        while start < len(text):
+            end = text.find(b"\n", start + _DEFLATE_BYTES) + 1 or len(text)
+            self._compressor = self._compressor or zlib.compressobj(zlib.Z_BEST_COMPRESSION, wbits=_GZIP_FORMAT)
+            self._unmeasured += end - start
+            self._append(self._compressor.compress(text[start:end]), origin)
+            if self._open_member_bytes() >= _LARGE_MEMBER_BYTES:
+                self._end_member()
+            start = end
+        return self
 
     def add_member(self, member: bytes, origin: int) -> "_Part":
-        self._measured = len(self.finish()) + len(member)
-        return self._append(member, origin)
+        return self._end_member()._append(member, origin)._end_member()
 
     def measure(self) -> bool:
         """Learn the size by finishing a copy of the compressor. Returns whether there was new text."""
@@ -136,10 +153,18 @@ class _Part:
         return new_text > 0
 
     def finish(self) -> bytes:
+        return bytes(self._end_member()._content)
+
+    def _open_member_bytes(self) -> int:
+        return len(self._content) - (self.member_ends[-1] if self.member_ends else 0)
+
+    def _end_member(self) -> "_Part":
         if self._compressor:
             self._content += self._compressor.flush()
-        self._compressor, self._unmeasured = None, 0
-        return bytes(self._content)
+        if self._open_member_bytes():
+            self.member_ends.append(len(self._content))
+        self._compressor, self._measured, self._unmeasured = None, len(self._content), 0
+        return self
 
     def _append(self, packed: bytes, origin: int) -> "_Part":
         self._content += packed
@@ -147,6 +172,12 @@ class _Part:
         return self
 
 
+def _members(tails: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+    """The gzip members of ``tails`` in order, each with its origin. A tail that lists no ends stays in one piece."""
+    for origin, tail, ends in zip(*(tails[name].to_pylist() for name in ("origin", "tail", "member_ends"))):
+        yield from ((origin, tail[start:end]) for start, end in pairwise([0, *(ends or [len(tail)])]))
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches where the folder or the window changes."""
     for batch in filter(len, batches):

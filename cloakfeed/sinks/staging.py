@@ -85,7 +85,7 @@ class Staging:
         tails = self._read(lists).where(F.col("file_name").isNull()).select("*", is_recent)
         together = tails.repartition(tasks, "folder", "window", F.floor(F.col("origin") / span))
         ordered = together.sortWithinPartitions("folder", "window", "is_recent", "origin")
-        self._roll(ordered.select("folder", "window", "origin", "tail"), open_from)
+        self._roll(ordered.select("folder", "window", "origin", "tail", "member_ends"), open_from)
 
     def _roll(self, rows: DataFrame, open_from: float) -> None:
         rolled = rows.mapInArrow(Roller(self.parts, self._file_bytes, open_from).roll, from_arrow_schema(PARTS))

@@ -2,13 +2,17 @@
 
 import gzip
 import json
+import math
+import random
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cloakfeed.operators.envelopes import event_payload
 from cloakfeed.sinks.lake import Lake
+from cloakfeed.sinks.parts import Roller
 from cloakfeed.sinks.rolling import RollingWriter
 from cloakfeed.sinks.table import BatchTable
 from cloakfeed.storage import Folder
@@ -93,6 +97,23 @@ def test_each_folder_is_sized_by_its_own_lines_also_when_tails_meet_in_a_tree(sp
     assert lake_lines(tmp_path) == sorted(row.line for row in lines.collect())
 
 
+def test_long_tails_fill_files_in_order_with_hardly_any_compressing_again(tmp_path, monkeypatch):
+    target, chance = Folder(tmp_path.as_uri()), random.Random(0)
+    lines = [[chance.randbytes(64).hex() for _ in range(11_000)] for _ in range(6)]
+
+    def tails_of(origin):
+        own = pa.RecordBatch.from_pylist([dict(folder="a", window=0, origin=origin, line=one) for one in lines[origin]])
+        return (tail.drop_columns("file_name") for tail in Roller(target, 1 << 20, -math.inf).roll([own]))
+
+    tails, reopened, opener = [tail for origin in range(6) for tail in tails_of(origin)], [], gzip.open
+    monkeypatch.setattr(gzip, "open", lambda member: reopened.append(len(member.getvalue())) or opener(member))
+    (merged,) = Roller(target, 1 << 20, math.inf).roll(tails)
+    *full, _ = contents = [target.read(f"a/{name}") for name in merged["file_name"].to_pylist()]
+    assert gzip.decompress(b"".join(contents)).decode().split() == sum(lines, [])
+    assert all(1 << 20 <= len(content) <= 5 << 18 and gzip.decompress(content).endswith(b"\n") for content in full)
+    assert len(tails) == 6 and sum(reopened) < sum(map(len, contents)) / 10
+
+
 def test_open_files_fill_across_batches_and_outlive_a_crash(spark, tmp_path):
     def add(batch_id, *seconds):
         writer = RollingWriter(Lake(spark, tmp_path), "writer", follows_wall_clock=False)
