@@ -74,13 +74,18 @@ class CollectionTables:
 
     def read(self, db: str, coll: str) -> DataFrame:
         """All rows of one collection, under its current columns."""
-        loads = self._loads.read().where((F.col("db") == db) & (F.col("coll") == coll)).orderBy("batch_id").collect()
-        if not loads:
+        loads = self._loads.read().where((F.col("db") == db) & (F.col("coll") == coll))
+        layout = F.transform("columns", lambda column: F.struct(column.column_name, column.column_type))
+        by_layout = loads.groupBy(layout.alias("layout")).agg(
+            F.sort_array(F.collect_list("folder")).alias("folders"), F.max("batch_id").alias("last_batch_id")
+        )
+        layouts = by_layout.orderBy("last_batch_id").collect()
+        if not layouts:
             raise KeyError(f"no documents of {db}.{coll} were loaded")
         parts = []
-        for types, alike in itertools.groupby(loads, lambda load: {name: kind for name, _, kind, _ in load.columns}):
-            stored = self._spark.read.parquet(*(self._root.uri_of(load.folder) for load in alike))
-            widened = (_widened(name, types.get(name), wider).alias(name) for name, _, wider, _ in loads[-1].columns)
+        for alike in layouts:
+            stored, types = self._spark.read.parquet(*map(self._root.uri_of, alike.folders)), dict(alike.layout)
+            widened = (_widened(name, types.get(name), wider).alias(name) for name, wider in layouts[-1].layout)
             parts.append(stored.select(*_CHANGE_COLUMNS, *widened, *_LEFTOVER_COLUMNS))
         return reduce(DataFrame.union, parts)
 
