@@ -16,6 +16,10 @@ ANY_NAMES = {
 # For batch reads: brackets and stars in a path mean themselves.
 EXACT_PATHS = {**ANY_NAMES, "__globPaths__": "false"}
 
+# About the bytes of envelopes that a task works through in the time that it takes to open a file.
+_MOUNTED_OPEN_COST = 32 << 10
+_REMOTE_OPEN_COST = 256 << 10
+
 
 def path_within(root: Folder) -> Column:
     """The unescaped path from ``root`` to the file that a row of a file scan comes from."""
@@ -24,11 +28,16 @@ def path_within(root: Folder) -> Column:
     return F.substr(absolute, F.lit(len(root.path) + 2))
 
 
-def expect_many_small_files(spark: SparkSession) -> None:
-    """Spark's defaults start a task for every path to list and for every 32 files to read, however small."""
+def expect_many_small_files(spark: SparkSession, root: Folder) -> None:
+    """Spark's defaults start a task for every path to list and for every 32 files to read, however small.
+
+    It also deals out the largest files first. If opening a file is priced too high, all tasks get equally many
+    files, and the first gets most of the bytes.
+    """
     cores = spark.sparkContext.defaultParallelism
     set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
-    set_default(spark, "spark.sql.files.openCostInBytes", 1 << 20)
+    open_cost = _MOUNTED_OPEN_COST if root.uri.startswith("file:") else _REMOTE_OPEN_COST
+    set_default(spark, "spark.sql.files.openCostInBytes", open_cost)
 
 
 def existing_uris(root: Folder, paths: DataFrame) -> list[str]:

@@ -156,7 +156,7 @@ def _inflate(content: bytes) -> Iterator[str]:
 
 
 def _as_committed(spark: SparkSession, root: Folder, scan: Callable[[Folder], DataFrame]) -> DataFrame:
-    expect_many_small_files(spark)
+    expect_many_small_files(spark, root)
     rows = scan(root)
     for _, staging in pending_writes(spark, root):
         changes = staging.changes()

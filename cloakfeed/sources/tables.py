@@ -57,4 +57,6 @@ def _deal_out(table: DataFrame) -> DataFrame:
 
 
 def _leaves_cores_idle(table: DataFrame) -> bool:
-    return 2 * table.rdd.getNumPartitions() <= table.sparkSession.sparkContext.defaultParallelism
+    """Spark cuts even a lone small file into a split for each core, but only its few row groups fill one."""
+    splits, cores = table.rdd.getNumPartitions(), table.sparkSession.sparkContext.defaultParallelism
+    return splits < 2 * cores and 2 * min(splits, len(table.inputFiles()) or splits) <= cores
