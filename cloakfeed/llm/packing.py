@@ -1,5 +1,6 @@
 """Pack documents into training sequences so that similar ones lie next to each other."""
 
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cloakfeed.llm.arrays import as_list, byte_lengths, join_runs, mix, offsets_of
 from cloakfeed.llm.corpus import document_key, store, text_or_empty
-from cloakfeed.llm.tasks import Memo, PerWorker, with_computed
-from cloakfeed.llm.vocabularies import ID_TYPE, independent_parts, load_tokenizer
+from cloakfeed.llm.tasks import ArrayMemo, PerWorker, with_computed
+from cloakfeed.llm.vocabularies import ID_TYPE, PlainWords, independent_parts, load_tokenizer
 from cloakfeed.operators.skew import running_sum, slice_by_range, with_ordered
 
 _KEY_BITS = 60
@@ -100,15 +101,16 @@ class _Locator:
 
     def __init__(self, definition: str, separator_id: int, dimensions: int):
         self._tokenizer = load_tokenizer(definition)
+        self._plain = PlainWords(self._tokenizer)
         self._separator = pa.array([np.array(separator_id, ID_TYPE).tobytes()])
-        self._encoded = Memo(self._encode_parts)
+        self._encoded = ArrayMemo(self._encode_parts, pa.binary())
         # Each token hashes to a direction, with coordinates of mean 0 and variance 1.
         hashes = mix(np.arange(dimensions * (max(self._tokenizer.get_vocab().values()) + 1), dtype=np.uint64))
         self._directions = ((hashes / 2.0**64 - 0.5) * 12**0.5).reshape(dimensions, -1)
 
     def locate(self, texts: pa.Array) -> dict:
         parts = independent_parts(self._tokenizer, texts)
-        encoded = pa.concat_arrays([pa.array(self._encoded(as_list(parts.vocabulary)), pa.binary()), self._separator])
+        encoded = pa.concat_arrays([self._encoded(parts.vocabulary), self._separator])
         separated = np.insert(parts.codes, np.cumsum(parts.counts), len(encoded) - 1)
         ids = join_runs(encoded.take(separated), parts.counts + 1)
         sizes = byte_lengths(ids) // ID_TYPE.itemsize
@@ -125,6 +127,16 @@ class _Locator:
         return hilbert_keys(np.rint(shares * (2**bits - 1)), bits)
 
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Plain words go straight to the merges, and only the other parts through the whole tokenizer."""
+        merge = self._tokenizer.model.tokenize
+        merged = [
+            runs and array("I", [token.id for run in runs for token in merge(run)]).tobytes()
+            for runs in map(self._plain.pre_tokens, parts)
+        ]
+        others = iter(self._encode_fully([part for part, ids in zip(parts, merged) if ids is None]))
+        return [next(others) if ids is None else ids for ids in merged]
+
+    def _encode_fully(self, parts: list[str]) -> list[bytes]:
         encoded = []
         for first in range(0, len(parts), _PARTS_PER_CALL):
             some = parts[first : first + _PARTS_PER_CALL]

@@ -5,12 +5,13 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cloakfeed.llm.arrays import byte_lengths, offsets_of, run_bounds, stretches
+from cloakfeed.llm.arrays import as_list, byte_lengths, offsets_of, run_bounds, stretches
 from cloakfeed.llm.corpus import fresh_names
 
 _STRETCH_BYTES = 2 << 20
@@ -115,3 +116,25 @@ class Memo:
                 known.popitem()
         known.update(entry for entry in computed.items() if len(entry[0]) <= _LONGEST_MEMO_KEY)
         return values
+
+
+class ArrayMemo:
+    """A ``Memo`` for large Arrow arrays of distinct strings. It makes no Python objects for those that it knows."""
+
+    def __init__(self, compute: Callable[[list], list], value_type: pa.DataType, capacity: int = 800_000):
+        self._compute, self._capacity = compute, capacity
+        self._known = pa.record_batch({"key": pa.array([], pa.string()), "value": pa.array([], value_type)})
+
+    def __call__(self, keys: pa.Array) -> pa.Array:
+        known, keys = self._known, keys.cast(pa.string())
+        # The known are looked up among the asked, so that only the smaller side needs a hash table.
+        places = pc.index_in(known["key"], keys)
+        found = places.drop_null().to_numpy()
+        gaps = np.delete(np.arange(len(keys)), found)
+        new_keys = keys.take(gaps)
+        new = pa.record_batch({"key": new_keys, "value": self._compute(as_list(new_keys))}, schema=known.schema)
+
+        kept = known[: self._capacity * 3 // 4] if len(known) > self._capacity else known
+        self._known = pa.concat_batches([kept, new.filter(byte_lengths(new_keys) <= _LONGEST_MEMO_KEY)])
+        values = pa.concat_arrays([known["value"].filter(places.is_valid()), new["value"]])
+        return values.take(np.argsort(np.concatenate((found, gaps))))

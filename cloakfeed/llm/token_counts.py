@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from cloakfeed.llm.arrays import as_list
 from cloakfeed.llm.corpus import text_or_empty
 from cloakfeed.llm.tasks import Memo, PerWorker, with_computed
-from cloakfeed.llm.vocabularies import independent_parts, load_tokenizer
+from cloakfeed.llm.vocabularies import independent_parts, load_tokenizer, pre_tokens
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
@@ -45,8 +45,7 @@ class TokenCounter:
 
     def __init__(self, definition: str, whole_tokens: frozenset[str]):
         self._tokenizer = tokenizer = load_tokenizer(definition)
-        self._whole_tokens = whole_tokens
-        self._normalizer, self._splitter, model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
+        self._whole_tokens, model = whole_tokens, tokenizer.model
         added = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
         self._added = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
         self._merged = Memo(lambda pre_tokens: [len(model.tokenize(pre_token)) for pre_token in pre_tokens], 200_000)
@@ -62,18 +61,11 @@ class TokenCounter:
         counts, owners, unproven = [], [], []
         for number, part in enumerate(parts):
             between_added = self._added.split(part)
-            pre_tokens = [pre_token for text in between_added for pre_token in self._pre_tokens(text)]
-            rest = [pre_token for pre_token in pre_tokens if pre_token not in self._whole_tokens]
-            counts.append(len(between_added) - 1 + len(pre_tokens) - len(rest))
+            found = [pre_token for text in between_added for pre_token in pre_tokens(self._tokenizer, text)]
+            rest = [pre_token for pre_token in found if pre_token not in self._whole_tokens]
+            counts.append(len(between_added) - 1 + len(found) - len(rest))
             owners += [number] * len(rest)
             unproven += rest
         for number, merged in zip(owners, self._merged(unproven)):
             counts[number] += merged
         return counts
-
-    def _pre_tokens(self, text: str) -> list[str]:
-        if self._normalizer is not None:
-            text = self._normalizer.normalize_str(text)
-        if self._splitter is None:
-            return [text]
-        return [pre_token for pre_token, _ in self._splitter.pre_tokenize_str(text)]

@@ -1,6 +1,8 @@
 """Tokenizer files, and what the operators need to know about them."""
 
 import os
+import re
+from itertools import chain, product
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +15,9 @@ from cloakfeed.llm.arrays import Words, coded, split_words
 ID_TYPE = np.dtype("<u4")
 
 _SPACING_PROBE = " One,  two\tthree\n\n4 5\r\n's\x0b.\x0c. "
+# The Latin and Cyrillic letters, and the marks that commonly end a word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, (*range(0x180), *range(0x410, 0x450)))))
+_MARKS = '!"#$%&)*,-.:;?]'
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -37,3 +42,44 @@ def independent_parts(tokenizer: Tokenizer, texts: pa.Array) -> Words:
     if ids(_SPACING_PROBE) == [token for word in _SPACING_PROBE.split() for token in ids(word)]:
         return split_words(texts)
     return coded(pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts))
+
+
+def pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
+    """The strings that the tokenizer's model merges one by one, for a text without added tokens."""
+    if (normalizer := tokenizer.normalizer) is not None:
+        text = normalizer.normalize_str(text)
+    if (splitter := tokenizer.pre_tokenizer) is None:
+        return [text]
+    return [pre_token for pre_token, _ in splitter.pre_tokenize_str(text)]
+
+
+class PlainWords:
+    """Gives the pre-tokens of *plain* words, which are letters and then perhaps marks, by a table.
+
+    Normalizing and splitting a word costs a tokenizer about three times as much as merging it. Many tokenizers
+    only respell such a word character by character, and cut it before the marks. That is tried here on
+    every pair of neighbouring characters; for a tokenizer that does anything else, no word is plain.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        alone = {character: pre_tokens(tokenizer, character) for character in _LETTERS + _MARKS}
+        self._table = {ord(character): found[0] for character, found in alone.items() if len(found) == 1}
+        letters, marks = ("".join(one for one in kind if ord(one) in self._table) for kind in (_LETTERS, _MARKS))
+        is_usable = letters and marks and self._fits(tokenizer, letters, marks)
+        self._pattern = re.compile(f"([{letters}]++)([{re.escape(marks)}]*+)" if is_usable else "(?!)")
+
+    def pre_tokens(self, word: str) -> list[str] | None:
+        """The pre-tokens of a plain word, and ``None`` for any other."""
+        if (match := self._pattern.fullmatch(word)) is None:
+            return None
+        return [run.translate(self._table) for run in match.groups() if run]
+
+    def _fits(self, tokenizer: Tokenizer, letters: str, marks: str) -> bool:
+        if any(set(token.content) <= set(letters + marks) for token in tokenizer.get_added_tokens_decoder().values()):
+            return False
+        runs = [_all_pairs(letters), _all_pairs(marks), *chain.from_iterable(product(letters, marks))]
+        return pre_tokens(tokenizer, "".join(runs)) == [run.translate(self._table) for run in runs]
+
+
+def _all_pairs(characters: str) -> str:
+    return "".join(chain.from_iterable(product(characters, repeat=2)))
