@@ -7,7 +7,7 @@ from cloakfeed.functions import descriptors
 from cloakfeed.functions.columns import or_empty
 from cloakfeed.functions.documents import allow_repeated_keys, json_type, parse_object
 from cloakfeed.functions.envelope_format import OBJECTS
-from cloakfeed.functions.screening import screen
+from cloakfeed.functions.screening import screen_rows
 from cloakfeed.operators.envelopes import written_values
 from cloakfeed.operators.skew import neighbour, running_sum, slice_by_range, with_ordered
 
@@ -86,7 +86,7 @@ def conformance_problems(lines: DataFrame, *keep: str) -> DataFrame:
     Gives ``keep``, ``path`` and ``problem``: ``missing_required``, ``undeclared`` or ``not_allowed``.
     """
     allow_repeated_keys(lines.sparkSession)
-    found = screen(F.col("line"), "descriptor", "written_payload")
+    found = screen_rows(lines, "descriptor", "written_payload")
     text, written = F.col("found.written_payload"), F.col("written")
     checked = (
         lines.select(*keep, found.alias("found"))
