@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from cloakfeed.functions import descriptors
 from cloakfeed.functions.columns import or_empty
-from cloakfeed.functions.documents import allow_repeated_keys, json_type, parse_object
 from cloakfeed.functions.envelope_format import OBJECTS
 from cloakfeed.functions.screening import screen_rows
-from cloakfeed.operators.envelopes import written_values
+from cloakfeed.operators.envelopes import marked_string, marked_values
 from cloakfeed.operators.skew import neighbour, running_sum, slice_by_range, with_ordered
 
 
@@ -85,31 +84,24 @@ def conformance_problems(lines: DataFrame, *keep: str) -> DataFrame:
 
     Gives ``keep``, ``path`` and ``problem``: ``missing_required``, ``undeclared`` or ``not_allowed``.
     """
-    allow_repeated_keys(lines.sparkSession)
-    found = screen_rows(lines, "descriptor", "written_payload")
-    text, written = F.col("found.written_payload"), F.col("written")
+    written = F.col("written")
     checked = (
-        lines.select(*keep, found.alias("found"))
-        .where(F.col("found.descriptor").isNotNull())
-        .withColumn("rules", descriptors.rules(F.col("found.descriptor")))
-        .withColumn("written", written_values(text))
-        .withColumns({"in_payload": parse_object(text), "in_source": parse_object(text, within="source")})
-    )
-    problems = F.concat(
-        _problems("payload", "", written, F.col("in_payload")),
-        _problems("source", "source.", written.source, F.col("in_source")),
+        lines.select(*keep, screen_rows(lines, "rules", "written_payload").alias("found"))
+        .where(F.col("found.rules").isNotNull())
+        .select(*keep, "found.rules", marked_values(F.col("found.written_payload")).alias("written"))
     )
+    problems = F.concat(_problems("payload", "", written), _problems("source", "source.", written.source))
     return checked.select(*keep, F.inline(F.array_distinct(problems)))
 
 
-def _problems(kind: str, prefix: str, texts: Column, members: Column) -> Column:
-    """Only a string can be a wrong choice, and ``members`` tells which values are strings."""
+def _problems(kind: str, prefix: str, texts: Column) -> Column:
+    """``texts`` come from ``marked_values``, since only a string can be a wrong choice."""
     rules = F.col("rules")[kind]
     present = F.array_compact(F.array(*(F.when(texts[key].isNotNull(), key) for key in OBJECTS[kind])))
 
     def is_broken(choice: Column) -> Column:
         text = F.coalesce(*(F.when(choice.key == key, texts[key]) for key in OBJECTS[kind] if key != "source"))
-        return ~F.array_contains(F.split(choice.allowed, ","), text) & (json_type(members[choice.key]) == "string")
+        return ~F.array_contains(F.split(choice.allowed, ","), marked_string(text))
 
     def named(keys: Column, problem: str) -> Column:
         return F.transform(
