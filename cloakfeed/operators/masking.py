@@ -10,7 +10,7 @@ from cloakfeed.functions.documents import allow_repeated_keys, parse_object, str
 from cloakfeed.operators.envelopes import replace_document
 from cloakfeed.operators.skew import SLICE, running_sum, slice_by_range, with_ordered
 from cloakfeed.service import Client
-from cloakfeed.session import materialize, work_folder
+from cloakfeed.session import limit_arrow_batches, materialize, work_folder
 
 PERSONAL_FIELDS = ("name", "email", "phone")
 _WAVE_BYTES_PER_TASK = 64 << 20
@@ -22,12 +22,14 @@ def mask_envelopes(envelopes: DataFrame, client: Client) -> DataFrame:
     A null document makes no call. A failed lookup that the client only marks leaves null, never the
     original. The patch, the filter and the update description pass unmasked; see ``mask_value_fields``.
     """
+    limit_arrow_batches(envelopes.sparkSession)
     looked_up = envelopes.withColumn("lookup", client.post(F.col("payload.after")))
     return replace_document(looked_up, F.col("lookup.body"))
 
 
 def mask_column(rows: DataFrame, client: Client, column: str = "after_doc") -> DataFrame:
     """Like ``mask_envelopes``, for a top-level text column."""
+    limit_arrow_batches(rows.sparkSession)
     return rows.withColumn("lookup", client.post(F.col(column))).withColumn(column, F.col("lookup.body"))
 
 
@@ -54,6 +56,7 @@ def post_within_limit(rows: DataFrame, client: Client, column: str, limit: int)
         raise ValueError("the limit must be at least 1")
     if spark.conf.get("spark.speculation", "false").lower() == "true":
         raise ValueError("speculative copies of tasks would exceed the limit; turn spark.speculation off")
+    limit_arrow_batches(spark)
     tasks = min(limit, spark.sparkContext.defaultParallelism)
     share, spare = divmod(min(limit, tasks * client.capacity), tasks)
     lookup = dataclasses.replace(client, capacity=share, spare_places=spare).post(F.col(column))
@@ -71,6 +74,7 @@ def post_within_limit(rows: DataFrame, client: Client, column: str, limit: int)
 
 def mask_value_fields(events: DataFrame, client: Client) -> DataFrame:
     """Mask every text of a typed change that can hold document values, and count them in ``masked_fields``."""
+    limit_arrow_batches(events.sparkSession)
     columns = ("after_doc", "patch_doc", "filter_doc")
     texts = [F.col(name) for name in (*columns, "update_description.updated_fields")]
     answers = F.col("answers")
@@ -97,6 +101,7 @@ def mask_document_fields(
     ``tokens`` holds the new strings by field name. All other members keep their exact value.
     """
     allow_repeated_keys(rows.sparkSession)
+    limit_arrow_batches(rows.sparkSession)
     document, tokens = F.col("document"), F.col("tokens")
     answers = client.post_each(*(string_value(document[field]) for field in fields))
     token_by_field = F.map_from_arrays(
