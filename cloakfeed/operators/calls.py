@@ -1,6 +1,6 @@
 """Traces of service calls, and what they say about the service and about the jobs that call it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cloakfeed.functions.times import HOUR_MS, MINUTE_MS, floor_to, from_epoch_ms, to_epoch_ms
@@ -14,6 +14,7 @@ from cloakfeed.operators.skew import (
 )
 from cloakfeed.service.client import DEFAULT_CAPACITY, Client
 from cloakfeed.service.retry import is_failure
+from cloakfeed.session import configured, shuffle_partitions
 
 TRACES = """
     call_id bigint, lookup_id bigint, event_id bigint, job_id bigint, task_id bigint, attempt int,
@@ -23,6 +24,9 @@ TRACES = """
 
 # Slices of 2**20 ms, about 17 minutes.
 _TIME_SLICE_BITS = 20
+_CALLS_PER_TASK = 200_000
+# About what a call takes in a shuffle. Grouping or sorting it takes ten times as much.
+_PACKED_CALL_BYTES = 32
 
 
 def call_traces(looked_up: DataFrame, client: Client, *keep: str, get_url: Column | None = None) -> DataFrame:
@@ -199,12 +203,25 @@ def outages(traces: DataFrame, min_calls: int = 3, min_minutes: int = 2) -> Data
 
 def write_call_reports(traces: DataFrame, job_settings: DataFrame, path: str) -> dict[str, DataFrame]:
     """Write the reports ``lookups``, ``outages`` and ``concurrency`` into a new folder, and give them as stored."""
-    reports = {
-        "lookups": rebuild_lookups(traces),
-        "outages": outages(traces),
-        "concurrency": concurrency_peaks(traces, job_settings),
+    spark = traces.sparkSession
+    with configured(spark, _sized_for(spark, traces.count())):
+        reports = {
+            "lookups": rebuild_lookups(traces),
+            "outages": outages(traces),
+            "concurrency": concurrency_peaks(traces, job_settings),
+        }
+        for name, report in reports.items():
+            report.write.parquet(f"{path}/{name}")
+    return {name: spark.read.schema(report.schema).parquet(f"{path}/{name}") for name, report in reports.items()}
+
+
+def _sized_for(spark: SparkSession, calls: int) -> dict[str, int]:
+    """Settings under which more calls make more tasks rather than larger ones. A few calls need none."""
+    tasks = calls // _CALLS_PER_TASK
+    if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return {}
+    return {
+        "spark.sql.files.minPartitionNum": max(tasks, spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": max(tasks, shuffle_partitions(spark)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _CALLS_PER_TASK * _PACKED_CALL_BYTES,
     }
-    for name, report in reports.items():
-        report.write.parquet(f"{path}/{name}")
-    reader = traces.sparkSession.read
-    return {name: reader.schema(report.schema).parquet(f"{path}/{name}") for name, report in reports.items()}
