@@ -211,3 +211,14 @@ def test_moving_a_file_twice_is_harmless_but_a_lost_file_is_not(tmp_path):
     assert (folder.files(), folder.read("deep/b.gz")) == ({"deep/b.gz": 13}, b"kept as it is")
     with pytest.raises(OSError):
         folder.move("a.gz", "elsewhere")
+
+
+def test_small_batches_are_merged_without_buffering_them(spark, tmp_path):
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", 250)
+    own.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = BatchTable(own, tmp_path, "id bigint")
+    for batch_id in range(9):
+        table.add(own.range(0, 500, 1, 1), batch_id)
+    assert len(list(tmp_path.glob("batch-8-*/*.parquet"))) == 200
+    assert sorted(row.id for row in table.read().collect()) == sorted([*range(500)] * 9)
