@@ -1,5 +1,6 @@
 """Questions to a lake's records, as ``cloakfeed.sources.lake.records`` gives them."""
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -11,15 +12,16 @@ from pyspark.sql.pandas.types import from_arrow_type
 from cloakfeed.functions.columns import if_any
 from cloakfeed.functions.documents import allow_repeated_keys, parse_object, string_value
 from cloakfeed.functions.text import is_visible
-from cloakfeed.operators.envelopes import POSITION, flat
+from cloakfeed.operators.envelopes import POSITION, decode, flat
 from cloakfeed.operators.skew import broadcast_if_small
-from cloakfeed.session import materialize, shuffle_partitions
+from cloakfeed.session import configured, materialize, shuffle_partitions
 from cloakfeed.sinks.lake import Lake
 from cloakfeed.sources.lake import file_path
 
 # The folders in which jobs keep their markers and lists. They hold no record.
 _BOOKKEEPING = ("_pending", "_committed", "_damaged", "_erased", "_not_cleared")
 _ENTRY = pa.struct({"folder": pa.string(), "file_name": pa.string(), "file_bytes": pa.int64()})
+_ENVELOPES_PER_TASK = 150_000
 
 
 def hourly_activity(records: DataFrame) -> DataFrame:
@@ -79,6 +81,23 @@ def reconcile(events: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def count_copies(lake: Lake, *names: str) -> DataFrame:
+    """For each combination of the flat values ``names`` in the lake, the number of its ``copies``. Nulls are equal.
+
+    Where few envelopes repeat, a task holds nearly all that it reads, which is many times their size on disk. So
+    more envelopes get more tasks on both sides of the shuffle. The result is computed at once, into the shared folder.
+    """
+    spark, lines = lake.spark, lake.read()
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(lines.count() / _ENVELOPES_PER_TASK))
+    small_shares = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, small_shares):
+        return materialize(decode(lines, descriptors=False).groupBy(*flat(*names)).agg(F.count("*").alias("copies")))
+
+
 def file_sizes(lake: Lake) -> DataFrame:
     """One row on the files as they lie there. A file of one envelope cannot be smaller, so it is never the largest."""
     files = lake.read().groupBy("folder", "file_name", "file_bytes").count()
